@@ -47,3 +47,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, name: str) -> str:
     """A fresh location below the checkpoint folder for one job's output."""
     return f"{checkpoint_dir(spark)}/textdex/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def ensure_checkpointing(spark: SparkSession) -> str:
+    """Point DataFrame.checkpoint() at the session's checkpoint folder when
+    the context has none yet; returns the folder."""
+    d = checkpoint_dir(spark)
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(f"{d}/rdd")
+    return d
