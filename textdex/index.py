@@ -40,6 +40,7 @@ class Index:
         self._postings = postings
         self._term_stats = term_stats
         self._corpus_stats = corpus_stats
+        self._cached: list[DataFrame] = []
 
     @classmethod
     def from_documents(cls, documents: DataFrame) -> Index:
@@ -85,6 +86,62 @@ class Index:
         token_rows = indexing.positioned_tokens(self.documents, fields)
         return indexing.postings_from_tokens(_narrow(token_rows, terms))
 
+    def narrowed(self, terms: Terms) -> Index:
+        """An index that holds only the postings of ``terms``, with the
+        collection-wide statistics intact.
+
+        For a saved index this is a filter (pushed into the scans). For a
+        derived index the documents are tokenized once: each document field
+        yields one length row plus the positions of the wanted terms, the
+        rows are aggregated in one shuffle on (field, term, doc_id), and the
+        result, small next to the corpus, is cached so that the postings,
+        term statistics and corpus statistics of one query share that single
+        pass. Call :meth:`release` to drop cached narrowings."""
+        if not self.derived:
+            return Index(
+                self.documents,
+                _narrow(self._postings, terms),
+                _narrow(self.term_stats, terms),
+                self.corpus_stats,
+            )
+        fields = indexing.tokenized_fields(self.documents)
+        marker = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("term")))
+        positioned = F.transform(F.col("tokens"), lambda t, i: F.struct(i.alias("pos"), t.alias("term")))
+        if isinstance(terms, DataFrame):
+            wanted = terms.select("field", "term").distinct().withColumn("_want", F.lit(True))
+            rows = (
+                fields.select("doc_id", "field", "dl", F.explode(F.concat(marker, positioned)).alias("t"))
+                .select("doc_id", "field", "dl", "t.pos", "t.term")
+                .join(wanted, ["field", "term"], "left")
+                .filter(F.col("pos").isNull() | F.col("_want"))
+            )
+        else:
+            want = F.array(*[F.lit(t) for t in sorted(set(terms or []))])
+            kept = F.filter(positioned, lambda x: F.array_contains(want, x["term"]))
+            rows = fields.select("doc_id", "field", "dl", F.explode(F.concat(marker, kept)).alias("t")).select(
+                "doc_id", "field", "dl", "t.pos", "t.term"
+            )
+        agg = (
+            rows.groupBy("field", "term", "doc_id", "dl")
+            .agg(F.count("pos").alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions"))
+            .persist()
+        )
+        self._cached.append(agg)
+        post = agg.filter(F.col("term").isNotNull()).select("field", "term", "doc_id", "tf", "positions", "dl")
+        lengths = agg.filter(F.col("term").isNull()).select("doc_id", "field", "dl")
+        return Index(
+            self.documents,
+            post,
+            indexing.term_stats(post),
+            indexing.corpus_stats_from_lengths(lengths),
+        )
+
+    def release(self) -> None:
+        """Unpersist the cached narrowings made by :meth:`narrowed`."""
+        for df in self._cached:
+            df.unpersist()
+        self._cached.clear()
+
     def term_stats_for(self, terms: Terms, fields: Sequence[str] = FIELDS) -> DataFrame:
         """Document frequencies of only the given terms."""
         if self._term_stats is not None:

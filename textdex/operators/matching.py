@@ -22,7 +22,7 @@ import datetime
 import re
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from textdex.functions.timefmt import instant_second
@@ -59,12 +59,12 @@ def _corpus(index: Index) -> DataFrame:
     return F.broadcast(index.corpus_stats.select("field", "n_docs", "avgdl"))
 
 
-def literal_idf(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str], terms_hint=None) -> DataFrame:
+def literal_idf(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """Sum of the idf of a literal's tokens per field: key_cols + field, idf.
-    Literals with a token absent from the field get no row."""
-    ts = index.term_stats_for(terms_hint if terms_hint is not None else lit_tokens.select("field", "term"))
+    Literals with a token absent from the field get no row. ``index``
+    should already be narrowed to the literal terms."""
     return (
-        lit_tokens.join(ts, ["field", "term"])
+        lit_tokens.join(index.term_stats, ["field", "term"])
         .join(_corpus(index), "field")
         .groupBy(*key_cols, "field", "n_tokens")
         .agg(F.sum(idf(F.col("n_docs"), F.col("df"))).alias("idf"), F.count(F.lit(1)).alias("_n"))
@@ -73,15 +73,35 @@ def literal_idf(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str], te
     )
 
 
-def literal_frequencies(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str], terms_hint=None) -> DataFrame:
-    """tf of each literal in each document field: key_cols + field, doc_id, dl, tf."""
-    post = index.postings_for(terms_hint if terms_hint is not None else lit_tokens.select("field", "term"))
-    joined = lit_tokens.join(post, ["field", "term"])
-    single = joined.filter(F.col("n_tokens") == 1).select(*key_cols, "field", "doc_id", "dl", "tf")
+def literal_frequencies(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+    """tf of each literal in each document field: key_cols + field, doc_id,
+    dl, tf. ``index`` should already be narrowed to the literal terms.
+
+    A phrase is driven by its rarest token: only the documents that hold
+    that token become candidates, and the position lists of the other
+    tokens are fetched for those candidates alone (a join on field, term and
+    doc_id), so a phrase made of common characters never multiplies every
+    posting of every one of its tokens."""
+    post = index.postings
+    joined_single = lit_tokens.filter(F.col("n_tokens") == 1).join(post, ["field", "term"])
+    single = joined_single.select(*key_cols, "field", "doc_id", "dl", "tf")
+
+    multi_toks = lit_tokens.filter(F.col("n_tokens") > 1).join(index.term_stats, ["field", "term"])
+    by_rarity = Window.partitionBy(*key_cols, "field").orderBy(F.col("df").asc(), F.col("token_pos").asc())
+    ranked = multi_toks.withColumn("_r", F.row_number().over(by_rarity))
+    driver = ranked.filter(F.col("_r") == 1).select(*key_cols, "field", "term", "token_pos", "n_tokens")
+    others = ranked.filter(F.col("_r") > 1).select(*key_cols, "field", "term", "token_pos")
+    cand = driver.join(post, ["field", "term"]).select(
+        *key_cols, "field", "doc_id", "dl", "n_tokens", F.struct("token_pos", "positions").alias("occ")
+    )
+    need = others.join(cand.select(*key_cols, "field", "doc_id", "dl", "n_tokens"), [*key_cols, "field"])
+    got = need.join(post.select("field", "term", "doc_id", "positions"), ["field", "term", "doc_id"]).select(
+        *key_cols, "field", "doc_id", "dl", "n_tokens", F.struct("token_pos", "positions").alias("occ")
+    )
     multi = (
-        joined.filter(F.col("n_tokens") > 1)
+        cand.unionByName(got)
         .groupBy(*key_cols, "field", "doc_id", "dl", "n_tokens")
-        .agg(F.collect_list(F.struct("token_pos", "positions")).alias("occ"))
+        .agg(F.collect_list("occ").alias("occ"))
         .filter(F.size("occ") == F.col("n_tokens"))
         .select(*key_cols, "field", "doc_id", "dl", F.size(phrase_starts(F.col("occ"))).cast("bigint").alias("tf"))
         .filter(F.col("tf") > 0)
@@ -92,8 +112,9 @@ def literal_frequencies(index: Index, lit_tokens: DataFrame, key_cols: Sequence[
 def score_literals(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str], terms_hint=None) -> DataFrame:
     """BM25 score of every literal in every field where it matches:
     key_cols + field, doc_id, tf, score."""
-    freqs = literal_frequencies(index, lit_tokens, key_cols, terms_hint)
-    idfs = literal_idf(index, lit_tokens, key_cols, terms_hint)
+    index = index.narrowed(terms_hint if terms_hint is not None else lit_tokens.select("field", "term"))
+    freqs = literal_frequencies(index, lit_tokens, key_cols)
+    idfs = literal_idf(index, lit_tokens, key_cols)
     return (
         freqs.join(idfs, [*key_cols, "field"])
         .join(_corpus(index), "field")
@@ -161,7 +182,8 @@ def match_phrase_prefix(index: Index, field: str, literal: str) -> DataFrame:
         [(0, field, i, t, k - 1) for i, t in enumerate(head)],
         "lit_id int, field string, token_pos int, term string, n_tokens int",
     )
-    exact = index.postings_for(head, [field]).filter(F.col("field") == field)
+    nx = index.narrowed(head)
+    exact = nx.postings.filter(F.col("field") == field)
     head_rows = lit_toks.join(exact, ["field", "term"]).select(
         "lit_id", "field", "doc_id", "dl", "token_pos", "positions"
     )
@@ -180,10 +202,10 @@ def match_phrase_prefix(index: Index, field: str, literal: str) -> DataFrame:
         .select("lit_id", "field", "doc_id", "dl", F.size(phrase_starts(F.col("occ"))).alias("tf"))
         .filter(F.col("tf") > 0)
     )
-    idfs = literal_idf(index, lit_toks, ["lit_id"], terms_hint=head)
+    idfs = literal_idf(nx, lit_toks, ["lit_id"])
     return (
         freqs.join(idfs, ["lit_id", "field"])
-        .join(_corpus(index), "field")
+        .join(_corpus(nx), "field")
         .select("doc_id", bm25(F.col("idf"), F.col("tf"), F.col("dl"), F.col("avgdl")).alias("score"))
     )
 
@@ -244,7 +266,8 @@ def match_proximity(index: Index, field: str, literal: str, slop: int) -> DataFr
         [(0, field, i, t, k) for i, t in enumerate(toks)],
         "lit_id int, field string, token_pos int, term string, n_tokens int",
     )
-    post = index.postings_for(toks, [field]).filter(F.col("field") == field)
+    index = index.narrowed(toks)
+    post = index.postings.filter(F.col("field") == field)
     grouped = (
         lit_toks.join(post, ["field", "term"])
         .groupBy("lit_id", "field", "doc_id", "dl")
@@ -261,7 +284,7 @@ def match_proximity(index: Index, field: str, literal: str, slop: int) -> DataFr
     freqs = grouped.select(
         "lit_id", "field", "doc_id", "dl", F.size(proximity_starts(F.col("cands"), slop)).alias("tf")
     ).filter(F.col("tf") > 0)
-    idfs = literal_idf(index, lit_toks, ["lit_id"], terms_hint=toks)
+    idfs = literal_idf(index, lit_toks, ["lit_id"])
     return (
         freqs.join(idfs, ["lit_id", "field"])
         .join(_corpus(index), "field")
