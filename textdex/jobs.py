@@ -19,7 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from textdex.functions.timefmt import format_create_at, format_stamp, ingest_time
+from textdex.functions.timefmt import format_create_at, format_stamp
 from textdex.index import Index
 from textdex.operators import combine as C
 from textdex.operators import indexing as I
@@ -30,6 +30,7 @@ from textdex.plans import collection as CO
 from textdex.plans import deletes as D
 from textdex.plans import search as S
 from textdex.plans import vocabulary as V
+from textdex.streaming import ingest as ST
 from textdex.session import work_path
 from textdex.sources import jsonl, push
 from textdex.sources.tables import read_documents, read_table, spread
@@ -357,41 +358,7 @@ def push_documents(spark, tables_dir, out=None):
     """Apply every accepted pushed request to the kb_docs collection, each
     request its own batch; redelivered requests count once."""
     coll = _collection_from_kb(spark, tables_dir, "push", out)
-    added = push_into(coll, read_table(spark, tables_dir, "push_batches"))
-    return added
-
-
-def push_into(coll: CO.Collection, batches: DataFrame) -> DataFrame:
-    """Append the accepted requests of a push log that the collection has
-    not committed yet; returns the added rows."""
-    docs = push.read_json_batches(batches)
-    done = coll.committed().select(F.col("batch_id"))
-    staged = docs.select(
-        "title",
-        "body",
-        F.col("request_id").alias("origin_id"),
-        F.col("element_index").alias("origin_pos"),
-        F.concat(F.lit("push-"), F.col("request_id").cast("string")).alias("batch_id"),
-    ).join(done, "batch_id", "left_anti")
-    first = coll.max_doc_id() + 1
-    rows = CO.assign_ids(staged, first).select(
-        "doc_id",
-        "title",
-        "body",
-        ingest_time().alias("create_at"),
-        "origin_id",
-        "origin_pos",
-        "batch_id",
-    )
-    written = coll.write_batches(rows)
-    return written.select(
-        F.col("origin_id").alias("request_id"),
-        F.col("origin_pos").alias("element_index"),
-        "doc_id",
-        "title",
-        "body",
-        "create_at",
-    )
+    return CO.append_pushed(coll, read_table(spark, tables_dir, "push_batches"))
 
 
 def delete_all(spark, tables_dir, out=None):
@@ -439,3 +406,53 @@ def lifecycle_check(spark, tables_dir, out=None):
 
 
 B_KEYWORD_SCHEMA = "query_id bigint, asked_at timestamp, args array<string>, combiner string, limit bigint"
+
+
+# -- streams ----------------------------------------------------------------
+
+
+def _stream_source(spark, tables_dir, name):
+    # A table stored as one file is streamed through a glob that matches it.
+    from textdex.sources.tables import TABLE_SCHEMAS, table_path
+
+    path = table_path(tables_dir, name)
+    return ST.read_stream(spark, path[:-1] + "[" + path[-1] + "]", TABLE_SCHEMAS[name])
+
+
+def stream_ingest(spark, tables_dir, out=None):
+    """The push log as a stream into a saved copy of the kb_docs collection;
+    returns the documents added, once drained."""
+    coll = _collection_from_kb(spark, tables_dir, "stream-ingest", out)
+    q = ST.ingest_stream(coll, _stream_source(spark, tables_dir, "push_batches"), coll.root + "-checkpoint", True)
+    q.awaitTermination()
+    return CO.pushed_rows(coll.documents(with_origin=True).filter(F.col("batch_id").startswith("push-")))
+
+
+def stream_search_requests(spark, tables_dir, out=None):
+    """Keyword requests as a stream against the kb_docs collection; returns
+    all hits written, once drained."""
+    coll = _collection_from_kb(spark, tables_dir, "stream-search", out)
+    hits = coll.root + "-hits"
+    q = ST.search_stream(
+        coll, _stream_source(spark, tables_dir, "keyword_requests"), hits, coll.root + "-checkpoint", True
+    )
+    q.awaitTermination()
+    return ST.read_search_output(spark, hits)
+
+
+def stream_delete_requests(spark, tables_dir, out=None):
+    """Deletion requests as a stream against a saved copy of kb_docs;
+    returns the remaining documents, once drained."""
+    coll = _collection_from_kb(spark, tables_dir, "stream-delete", out)
+    q = ST.delete_stream(coll, _stream_source(spark, tables_dir, "delete_requests"), coll.root + "-checkpoint", True)
+    q.awaitTermination()
+    return coll.documents()
+
+
+def stream_corpus_stats(spark, tables_dir, out=None):
+    """Running document frequencies of pushed documents; returns the table
+    published after the last micro-batch."""
+    root = _out(spark, "stream-stats", out)
+    q = ST.term_stats_stream(_stream_source(spark, tables_dir, "push_batches"), root + "/df", root + "/checkpoint", True)
+    q.awaitTermination()
+    return spark.read.schema("field string, term string, df bigint").parquet(root + "/df")

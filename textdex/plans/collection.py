@@ -2,18 +2,27 @@
 
 Layout below the collection root::
 
-    documents/batch_id=<b>/      doc_id, title, body, create_at (+ origin_id, origin_pos)
-    postings/batch_id=<b>/field=<f>/   term, doc_id, tf, positions, dl
-    term_stats/batch_id=<b>/     field, term, df
-    corpus_stats/batch_id=<b>/   field, n_docs, n_tokens
-    batches/batch_id=<b>/        batch_id, n_docs, max_doc_id, committed_at
-
-Every append is one batch. Its rows go to new ``batch_id`` partitions and
-its statistics are additive, so existing batches are never rewritten and
-readers sum the per-batch statistics. The ``batches`` row is written last:
-readers only see committed batches, which makes an append all or nothing.
-Partitions are written with dynamic overwrite, so rerunning a batch with the
-same id replaces it instead of doubling it.
+    documents/commit_id=<c>/      doc_id, title, body, create_at, batch_id (+ origin_id, origin_pos)
+    postings/commit_id=<c>/field=<f>/   term, doc_id, tf, positions, dl
+    term_stats/commit_id=<c>/     field, term, df
+    corpus_stats/commit_id=<c>/   field, n_docs, n_tokens
+    deletions/commit_id=<c>/      doc_id (tombstones of a deletion)
+    batches/commit_id=<c>/        batch_id, n_docs, max_doc_id, committed_at
+
+A batch is the unit a caller appends (an import, one pushed request); a
+commit is one write job and may hold many batches, so a push log with
+millions of requests still makes one directory per job, not per request.
+A commit's rows go to new ``commit_id`` partitions and its statistics are
+additive, so existing commits are never rewritten and readers sum the
+per-commit statistics. The ``batches`` rows are written last: readers only
+see committed work, which makes every batch all or nothing. Partitions are
+written with dynamic overwrite, so rerunning a commit with the same id
+replaces it instead of doubling it.
+
+Deleting in place (:meth:`Collection.delete_batch`) is append-only too: a
+deletion batch writes tombstones plus negative statistics deltas for the
+removed documents, so live statistics stay a plain sum over batches and a
+stream of deletions never rewrites the collection.
 
 Postings are sorted by (term, doc_id) within each file so that Parquet
 min/max statistics let a term lookup skip row groups.
@@ -40,9 +49,10 @@ from textdex.session import ensure_checkpointing
 DOC_FILE = T.StructType(
     [
         *schemas.DOCUMENTS.fields,
+        T.StructField("batch_id", T.StringType()),
         T.StructField("origin_id", T.LongType()),
         T.StructField("origin_pos", T.IntegerType()),
-        T.StructField("batch_id", T.StringType()),
+        T.StructField("commit_id", T.StringType()),
     ]
 )
 POSTINGS_FILE = T.StructType(
@@ -52,34 +62,38 @@ POSTINGS_FILE = T.StructType(
         T.StructField("tf", T.LongType()),
         T.StructField("positions", T.ArrayType(T.IntegerType())),
         T.StructField("dl", T.LongType()),
-        T.StructField("batch_id", T.StringType()),
+        T.StructField("commit_id", T.StringType()),
         T.StructField("field", T.StringType()),
     ]
 )
-TERM_STATS_FILE = T.StructType([*schemas.TERM_STATS.fields, T.StructField("batch_id", T.StringType())])
+TERM_STATS_FILE = T.StructType([*schemas.TERM_STATS.fields, T.StructField("commit_id", T.StringType())])
 CORPUS_FILE = T.StructType(
     [
         T.StructField("field", T.StringType()),
         T.StructField("n_docs", T.LongType()),
         T.StructField("n_tokens", T.LongType()),
-        T.StructField("batch_id", T.StringType()),
+        T.StructField("commit_id", T.StringType()),
     ]
 )
 BATCHES_FILE = T.StructType(
     [
+        T.StructField("batch_id", T.StringType()),
         T.StructField("n_docs", T.LongType()),
         T.StructField("max_doc_id", T.LongType()),
         T.StructField("committed_at", T.TimestampType()),
-        T.StructField("batch_id", T.StringType()),
+        T.StructField("commit_id", T.StringType()),
     ]
 )
 
+DELETIONS_FILE = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("commit_id", T.StringType())])
+
 TABLES = {
-    "documents": (DOC_FILE, ["batch_id"]),
-    "postings": (POSTINGS_FILE, ["batch_id", "field"]),
-    "term_stats": (TERM_STATS_FILE, ["batch_id"]),
-    "corpus_stats": (CORPUS_FILE, ["batch_id"]),
-    "batches": (BATCHES_FILE, ["batch_id"]),
+    "documents": (DOC_FILE, ["commit_id"]),
+    "postings": (POSTINGS_FILE, ["commit_id", "field"]),
+    "term_stats": (TERM_STATS_FILE, ["commit_id"]),
+    "corpus_stats": (CORPUS_FILE, ["commit_id"]),
+    "deletions": (DELETIONS_FILE, ["commit_id"]),
+    "batches": (BATCHES_FILE, ["commit_id"]),
 }
 
 
@@ -141,13 +155,23 @@ class Collection:
         return self._read("batches")
 
     def _live(self, table: str) -> DataFrame:
-        ids = self.committed().select("batch_id")
-        return self._read(table).join(ids, "batch_id", "left_semi")
+        ids = self.committed().select("commit_id")
+        rows = self._read(table).join(ids, "commit_id", "left_semi")
+        if table in ("documents", "postings"):
+            rows = rows.join(self.tombstones(), "doc_id", "left_anti")
+        return rows
+
+    def tombstones(self, excluding: str | None = None) -> DataFrame:
+        """doc_ids removed by committed deletion batches."""
+        ids = self.committed().select("commit_id")
+        if excluding is not None:
+            ids = ids.filter(F.col("commit_id") != excluding)
+        return self._read("deletions").join(ids, "commit_id", "left_semi").select("doc_id")
 
     def documents(self, with_origin: bool = False) -> DataFrame:
         cols = ["doc_id", "title", "body", "create_at"]
         if with_origin:
-            cols += ["origin_id", "origin_pos", "batch_id"]
+            cols += ["batch_id", "origin_id", "origin_pos", "commit_id"]
         return self._live("documents").select(*cols)
 
     def postings(self) -> DataFrame:
@@ -177,68 +201,129 @@ class Collection:
         """The collection as a searchable :class:`Index` over its saved tables."""
         return Index(self.documents(), self.postings(), self.term_stats(), self.corpus_stats())
 
-    def max_doc_id(self) -> int:
-        row = self.committed().agg(F.max("max_doc_id").alias("m")).first()
+    def max_doc_id(self, excluding_commit: str | None = None) -> int:
+        rows = self.committed()
+        if excluding_commit is not None:
+            rows = rows.filter(F.col("commit_id") != excluding_commit)
+        row = rows.agg(F.max("max_doc_id").alias("m")).first()
         return -1 if row is None or row["m"] is None else int(row["m"])
 
-    def committed_ids(self) -> DataFrame:
-        return self.committed().select("batch_id")
+    def committed_batches(self, excluding_commit: str | None = None) -> DataFrame:
+        """batch_id of every committed batch (optionally ignoring one commit)."""
+        rows = self.committed()
+        if excluding_commit is not None:
+            rows = rows.filter(F.col("commit_id") != excluding_commit)
+        return rows.select("batch_id")
 
     # -- writing ----------------------------------------------------------
-    def write_batches(self, docs: DataFrame) -> DataFrame:
-        """Store documents that already carry doc_id, create_at, origin_id,
-        origin_pos and batch_id, index them and commit their batches.
+    def write_batches(self, docs: DataFrame, commit_id: str | None = None) -> DataFrame:
+        """Store documents that already carry doc_id, create_at, batch_id,
+        origin_id and origin_pos as one commit, index them and commit their
+        batches.
 
         The staged rows are checkpointed first (to the session's checkpoint
         folder), so ids and stamps are evaluated once and nothing written
         below depends on tables this job is changing. Returns the stored rows."""
         ensure_checkpointing(self.spark)
-        staged = docs.select(*[f.name for f in DOC_FILE.fields]).checkpoint(eager=True)
-        _write(staged, self.path("documents"), ["batch_id"])
+        commit_id = commit_id or new_batch_id("commit")
+        staged = (
+            docs.withColumn("commit_id", F.lit(commit_id))
+            .select(*[f.name for f in DOC_FILE.fields])
+            .checkpoint(eager=True)
+        )
+        _write(staged, self.path("documents"), ["commit_id"])
         self._index_rows(staged)
-        commit = staged.groupBy("batch_id").agg(
+        commit = staged.groupBy("commit_id", "batch_id").agg(
             F.count(F.lit(1)).alias("n_docs"),
             F.max("doc_id").alias("max_doc_id"),
             F.current_timestamp().alias("committed_at"),
         )
-        _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), self.path("batches"), ["batch_id"])
+        _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), self.path("batches"), ["commit_id"])
         return staged
 
+    def delete_batch(self, doomed: DataFrame, commit_id: str) -> DataFrame:
+        """Remove the live documents whose doc_id is in ``doomed`` as one
+        deletion batch; returns the removed doc_ids.
+
+        Writes tombstones and negative df / n_docs / n_tokens deltas, then
+        commits. Documents already removed are skipped, so applying the same
+        deletions twice changes nothing, and rerunning ``commit_id`` replaces
+        its own earlier attempt."""
+        ensure_checkpointing(self.spark)
+        live = self._read("documents").join(
+            self.committed().filter(F.col("commit_id") != commit_id).select("commit_id"), "commit_id", "left_semi"
+        ).select("doc_id")
+        ids = (
+            doomed.select("doc_id")
+            .distinct()
+            .join(live, "doc_id", "left_semi")
+            .join(self.tombstones(excluding=commit_id), "doc_id", "left_anti")
+            .withColumn("commit_id", F.lit(commit_id))
+            .checkpoint(eager=True)
+        )
+        _write(ids, self.path("deletions"), ["commit_id"])
+        post = self._read("postings").join(ids.select("doc_id"), "doc_id", "left_semi")
+        ts = post.groupBy("field", "term").agg((-F.count(F.lit(1))).alias("df")).withColumn("commit_id", F.lit(commit_id))
+        _write(ts.select(*[f.name for f in TERM_STATS_FILE.fields]), self.path("term_stats"), ["commit_id"])
+        per_field = ids.agg(F.count(F.lit(1)).alias("n")).select(
+            F.explode(F.array(*[F.lit(f) for f in schemas.FIELDS])).alias("field"), "n"
+        )
+        toks = post.groupBy("field").agg(F.sum("tf").alias("t"))
+        cs = (
+            per_field.join(toks, "field", "left")
+            .select(
+                "field",
+                (-F.col("n")).cast("bigint").alias("n_docs"),
+                (-F.coalesce(F.col("t"), F.lit(0))).cast("bigint").alias("n_tokens"),
+                F.lit(commit_id).alias("commit_id"),
+            )
+        )
+        _write(cs, self.path("corpus_stats"), ["commit_id"])
+        commit = self.spark.createDataFrame([(commit_id,)], "commit_id string").select(
+            F.col("commit_id").alias("batch_id"),
+            F.lit(0).cast("bigint").alias("n_docs"),
+            F.lit(None).cast("bigint").alias("max_doc_id"),
+            F.current_timestamp().alias("committed_at"),
+            "commit_id",
+        )
+        _write(commit, self.path("batches"), ["commit_id"])
+        return ids.select("doc_id")
+
     def _index_rows(self, written: DataFrame) -> None:
         """Write postings, term_stats and corpus_stats for written documents."""
-        docs = written.select("doc_id", "title", "body", "batch_id")
+        docs = written.select("doc_id", "title", "body", "commit_id")
         parts = [F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in schemas.FIELDS]
-        rows = docs.select("doc_id", "batch_id", F.explode(F.array(*parts)).alias("f")).select(
-            "doc_id", "batch_id", F.col("f.field").alias("field"), F.col("f.text").alias("text")
+        rows = docs.select("doc_id", "commit_id", F.explode(F.array(*parts)).alias("f")).select(
+            "doc_id", "commit_id", F.col("f.field").alias("field"), F.col("f.text").alias("text")
         )
         tok = rows.select(
-            "doc_id", "batch_id", "field", tokens(F.coalesce(F.col("text"), F.lit(""))).alias("toks")
-        ).select("doc_id", "batch_id", "field", F.size("toks").cast("bigint").alias("dl"), "toks")
-        positioned = tok.select("doc_id", "batch_id", "field", "dl", F.posexplode("toks").alias("pos", "term"))
-        post = positioned.groupBy("batch_id", "field", "term", "doc_id", "dl").agg(
+            "doc_id", "commit_id", "field", tokens(F.coalesce(F.col("text"), F.lit(""))).alias("toks")
+        ).select("doc_id", "commit_id", "field", F.size("toks").cast("bigint").alias("dl"), "toks")
+        positioned = tok.select("doc_id", "commit_id", "field", "dl", F.posexplode("toks").alias("pos", "term"))
+        post = positioned.groupBy("commit_id", "field", "term", "doc_id", "dl").agg(
             F.count(F.lit(1)).alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions")
         )
-        self.write_postings(post, written.select("batch_id").distinct())
-        lengths = tok.select("doc_id", "batch_id", "field", "dl")
+        self.write_postings(post, written.select("commit_id").distinct())
+        lengths = tok.select("doc_id", "commit_id", "field", "dl")
         self.write_corpus_stats(lengths)
 
-    def write_postings(self, post: DataFrame, batch_ids: DataFrame) -> None:
-        """Write postings (with batch_id) and the per-batch term_stats derived
-        from the written files of ``batch_ids``."""
+    def write_postings(self, post: DataFrame, commit_ids: DataFrame) -> None:
+        """Write postings (with commit_id) and the per-batch term_stats derived
+        from the written files of ``commit_ids``."""
         ordered = post.select(*[f.name for f in POSTINGS_FILE.fields]).repartition(
-            "batch_id", "field", "term"
+            "commit_id", "field", "term"
         ).sortWithinPartitions("term", "doc_id")
-        _write(ordered, self.path("postings"), ["batch_id", "field"])
-        written = self._read("postings").join(batch_ids, "batch_id", "left_semi")
-        ts = written.groupBy("batch_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
-        _write(ts.select(*[f.name for f in TERM_STATS_FILE.fields]), self.path("term_stats"), ["batch_id"])
+        _write(ordered, self.path("postings"), ["commit_id", "field"])
+        written = self._read("postings").join(commit_ids, "commit_id", "left_semi")
+        ts = written.groupBy("commit_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
+        _write(ts.select(*[f.name for f in TERM_STATS_FILE.fields]), self.path("term_stats"), ["commit_id"])
 
     def write_corpus_stats(self, lengths: DataFrame) -> None:
-        """Per-batch n_docs and n_tokens from (doc_id, batch_id, field, dl)."""
-        cs = lengths.groupBy("batch_id", "field").agg(
+        """Per-batch n_docs and n_tokens from (doc_id, commit_id, field, dl)."""
+        cs = lengths.groupBy("commit_id", "field").agg(
             F.count(F.lit(1)).alias("n_docs"), F.sum("dl").cast("bigint").alias("n_tokens")
         )
-        _write(cs.select(*[f.name for f in CORPUS_FILE.fields]), self.path("corpus_stats"), ["batch_id"])
+        _write(cs.select(*[f.name for f in CORPUS_FILE.fields]), self.path("corpus_stats"), ["commit_id"])
 
 
 def new_batch_id(prefix: str = "batch") -> str:
@@ -262,9 +347,10 @@ def bulk_load(spark: SparkSession, root: str, docs: DataFrame, batch_id: str | N
 
 def append(coll: Collection, docs: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Append documents (title, body[, origin_id, origin_pos]) as one new
-    batch, stamped with one ingest time; duplicates are kept."""
+    batch (and commit), stamped with one ingest time; duplicates are kept.
+    Rerunning with the same ``batch_id`` replaces that batch."""
     batch_id = batch_id or new_batch_id()
-    first = coll.max_doc_id() + 1
+    first = coll.max_doc_id(excluding_commit=batch_id) + 1
     cols = docs.columns
     staged = assign_ids(docs, first).select(
         "doc_id",
@@ -275,8 +361,7 @@ def append(coll: Collection, docs: DataFrame, batch_id: str | None = None) -> Da
         (F.col("origin_pos") if "origin_pos" in cols else F.lit(None)).cast("int").alias("origin_pos"),
         F.lit(batch_id).alias("batch_id"),
     )
-    written = coll.write_batches(staged)
-    return written
+    return coll.write_batches(staged, batch_id)
 
 
 def import_documents(coll: Collection, docs: DataFrame, batch_id: str = "import") -> DataFrame:
@@ -291,7 +376,7 @@ def import_documents(coll: Collection, docs: DataFrame, batch_id: str = "import"
         F.lit(None).cast("int").alias("origin_pos"),
         F.lit(batch_id).alias("batch_id"),
     )
-    return coll.write_batches(staged)
+    return coll.write_batches(staged, batch_id)
 
 
 def reindex(coll: Collection) -> DataFrame:
@@ -318,27 +403,65 @@ def remove_documents(coll: Collection, doomed: DataFrame, out_root: str) -> Coll
     out = Collection.create(coll.spark, out_root)
     ids = doomed.select("doc_id").distinct()
     docs = coll.documents(with_origin=True).join(ids, "doc_id", "left_anti")
-    _write(docs.select(*[f.name for f in DOC_FILE.fields]), out.path("documents"), ["batch_id"])
+    _write(docs.select(*[f.name for f in DOC_FILE.fields]), out.path("documents"), ["commit_id"])
     kept_docs = out._read("documents")
     post = (
         coll._live("postings")
         .join(ids, "doc_id", "left_anti")
         .select(*[f.name for f in POSTINGS_FILE.fields])
     )
-    out.write_postings(post, kept_docs.select("batch_id").distinct())
-    per_field = kept_docs.select("doc_id", "batch_id").select(
-        "doc_id", "batch_id", F.explode(F.array(*[F.lit(f) for f in schemas.FIELDS])).alias("field")
+    out.write_postings(post, kept_docs.select("commit_id").distinct())
+    per_field = kept_docs.select("doc_id", "commit_id").select(
+        "doc_id", "commit_id", F.explode(F.array(*[F.lit(f) for f in schemas.FIELDS])).alias("field")
     )
     dl = out._read("postings").groupBy("doc_id", "field").agg(F.max("dl").alias("dl"))
     out.write_corpus_stats(
         per_field.join(dl, ["doc_id", "field"], "left").select(
-            "doc_id", "batch_id", "field", F.coalesce(F.col("dl"), F.lit(0)).cast("bigint").alias("dl")
+            "doc_id", "commit_id", "field", F.coalesce(F.col("dl"), F.lit(0)).cast("bigint").alias("dl")
         )
     )
-    commit = kept_docs.groupBy("batch_id").agg(
+    commit = kept_docs.groupBy("commit_id", "batch_id").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.max("doc_id").alias("max_doc_id"),
         F.current_timestamp().alias("committed_at"),
     )
-    _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), out.path("batches"), ["batch_id"])
+    _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), out.path("batches"), ["commit_id"])
     return out
+
+
+def append_pushed(coll: Collection, batches: DataFrame, commit_id: str | None = None) -> DataFrame:
+    """Append every accepted request of a push log that the collection has
+    not committed yet, each request as its own batch ``push-<request_id>``.
+
+    A rejected request adds nothing; a redelivered one (same request_id, in
+    this log or already committed) adds nothing again. Returns the added
+    rows: request_id, element_index, doc_id, title, body, create_at."""
+    from textdex.sources.push import read_json_batches
+
+    commit_id = commit_id or new_batch_id("push")
+    docs = read_json_batches(batches)
+    done = coll.committed_batches(excluding_commit=commit_id)
+    staged = docs.select(
+        "title",
+        "body",
+        F.col("request_id").alias("origin_id"),
+        F.col("element_index").alias("origin_pos"),
+        F.concat(F.lit("push-"), F.col("request_id").cast("string")).alias("batch_id"),
+    ).join(done, "batch_id", "left_anti")
+    rows = assign_ids(staged, coll.max_doc_id(excluding_commit=commit_id) + 1).select(
+        "doc_id", "title", "body", ingest_time().alias("create_at"), "batch_id", "origin_id", "origin_pos"
+    )
+    written = coll.write_batches(rows, commit_id)
+    return pushed_rows(written)
+
+
+def pushed_rows(docs: DataFrame) -> DataFrame:
+    """Documents with origin columns shown as pushed rows."""
+    return docs.select(
+        F.col("origin_id").alias("request_id"),
+        F.col("origin_pos").alias("element_index"),
+        "doc_id",
+        "title",
+        "body",
+        "create_at",
+    )
