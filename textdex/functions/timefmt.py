@@ -52,3 +52,11 @@ def instant_second(text: Column) -> Column:
 def second_of(ts: Column) -> Column:
     """A stored time truncated to its second."""
     return F.date_trunc("second", ts)
+
+
+# Reference SQL (DuckDB) for the rendered creation time of ``kb_docs``.
+FORMAT_CREATE_AT_SQL = r"""
+SELECT doc_id,
+       regexp_replace(strftime(timezone('UTC', create_at), '%Y-%m-%dT%H:%M:%S.%g'), '\.?0{1,3}$', '') || 'Z'
+         AS create_at
+FROM kb_docs"""

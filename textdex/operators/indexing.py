@@ -147,3 +147,47 @@ def bm25_score(postings_df: DataFrame, term_stats_df: DataFrame, corpus_stats_df
             bm25(idf(F.col("n_docs"), F.col("df")), F.col("tf"), F.col("dl"), F.col("avgdl")).alias("score"),
         )
     )
+
+
+# Reference SQL (DuckDB) for the index tables over a ``kb_docs`` view, used
+# by the tests to check the DataFrame versions.
+TOKENS_CTE = r"""
+fields AS (
+    SELECT doc_id, 'title' AS field, title AS text FROM kb_docs
+    UNION ALL
+    SELECT doc_id, 'body' AS field, body AS text FROM kb_docs
+),
+arrays AS (
+    SELECT doc_id, field, regexp_extract_all(text, '(?s)[A-Za-z0-9]+|\r\n|.') AS toks FROM fields
+),
+tokens AS (
+    SELECT doc_id, field, CAST(unnest(range(len(toks))) AS INTEGER) AS pos, unnest(toks) AS term FROM arrays
+)"""
+
+TOKENIZE_CORPUS_SQL = f"WITH {TOKENS_CTE} SELECT doc_id, field, pos, term FROM tokens"
+
+POSTINGS_SQL = f"""WITH {TOKENS_CTE}
+SELECT t.field, t.term, t.doc_id, count(*) AS tf, list(t.pos ORDER BY t.pos) AS positions, len(a.toks) AS dl
+FROM tokens t JOIN arrays a ON a.doc_id = t.doc_id AND a.field = t.field
+GROUP BY t.field, t.term, t.doc_id, len(a.toks)"""
+
+FIELD_LENGTHS_SQL = f"WITH {TOKENS_CTE} SELECT doc_id, field, CAST(len(toks) AS BIGINT) AS dl FROM arrays"
+
+TERM_STATS_SQL = f"""WITH {TOKENS_CTE}
+SELECT field, term, count(DISTINCT doc_id) AS df FROM tokens GROUP BY field, term"""
+
+CORPUS_STATS_SQL = f"""WITH {TOKENS_CTE}
+SELECT f.field, count(a.doc_id) AS n_docs, CAST(coalesce(sum(len(a.toks)), 0) AS BIGINT) AS n_tokens,
+       CASE WHEN count(a.doc_id) = 0 THEN NULL ELSE sum(len(a.toks)) * 1.0e0 / count(a.doc_id) END AS avgdl
+FROM (VALUES ('title'), ('body')) f(field) LEFT JOIN arrays a ON a.field = f.field
+GROUP BY f.field"""
+
+BM25_SCORE_SQL = f"""WITH {TOKENS_CTE},
+p AS (SELECT field, term, doc_id, count(*) AS tf FROM tokens GROUP BY ALL),
+dl AS (SELECT doc_id, field, len(toks) AS dl FROM arrays),
+cs AS (SELECT field, count(*) AS n, sum(dl) * 1.0e0 / count(*) AS avgdl FROM dl GROUP BY field),
+ts AS (SELECT field, term, count(*) AS df FROM p GROUP BY ALL)
+SELECT p.field, p.term, p.doc_id,
+       ln(1.0e0 + (cs.n - ts.df + 0.5e0) / (ts.df + 0.5e0)) * 2.2e0 * p.tf
+         / (p.tf + 1.2e0 * (0.25e0 + 0.75e0 * dl.dl / cs.avgdl)) AS score
+FROM p JOIN ts USING (field, term) JOIN cs USING (field) JOIN dl USING (doc_id, field)"""

@@ -14,10 +14,16 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str = "textdex") -> SparkSession:
-    """A local session with adaptive execution on and the web UI off."""
+def local_session(
+    cores: int | str = "*", shuffle_partitions: int = 8, app: str = "textdex", checkpoint: str | None = None
+) -> SparkSession:
+    """A local session with adaptive execution on and the web UI off.
+    ``checkpoint`` names the checkpoint folder (spark.checkpoint.dir)."""
+    builder = SparkSession.builder
+    if checkpoint:
+        builder = builder.config("spark.checkpoint.dir", checkpoint)
     return (
-        SparkSession.builder.master(f"local[{cores}]")
+        builder.master(f"local[{cores}]")
         .appName(app)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -33,12 +39,13 @@ def local_session(cores: int | str = "*", shuffle_partitions: int = 8, app: str
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir`` (or, failing
+    that, the context's checkpoint directory).
 
     Streaming checkpoints and intermediate tables go below it, so a lost
     executor or a restarted job finds them again. It must be set by the
     cluster (or by the caller, for a local run)."""
-    d = spark.conf.get("spark.checkpoint.dir", None)
+    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate data")
     return d.rstrip("/")
