@@ -182,6 +182,7 @@ class Collection:
             self._live("term_stats")
             .groupBy("field", "term")
             .agg(F.sum("df").cast("bigint").alias("df"))
+            .filter(F.col("df") > 0)
         )
 
     def corpus_stats(self) -> DataFrame:
