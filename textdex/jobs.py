@@ -38,6 +38,19 @@ from textdex.sources.tables import read_documents, read_table, spread
 DEFAULT_KEYS = ("常见问题", "with")
 DEFAULT_COMBINER = "OR"
 DEFAULT_LIMIT = 10
+DEFAULT_TITLE = "常见问题解答"
+DEFAULT_LITERAL = "常见问题"
+
+# Reference SQL (DuckDB, over views named like the tables) for the jobs with
+# their default parameters.
+SEARCH_TITLE_BODY_SQL = S.keyword_search_sql(DEFAULT_KEYS, DEFAULT_COMBINER, DEFAULT_LIMIT)
+FETCH_DOCUMENTS_SQL = SEARCH_TITLE_BODY_SQL
+TOP_K_SQL = f"SELECT rank, doc_id, score FROM ({SEARCH_TITLE_BODY_SQL})"
+COMBINE_OR_SQL = S.keyword_search_sql(DEFAULT_KEYS, "OR", None)
+COMBINE_AND_SQL = S.keyword_search_sql(DEFAULT_KEYS, "AND", None)
+SEARCH_TITLE_SQL = S.keyword_search_sql([DEFAULT_TITLE], "OR", DEFAULT_LIMIT, fields=("title",))
+MATCH_FIELDS_SQL = S.keyword_search_sql([DEFAULT_LITERAL], "OR", None)
+MATCH_ALL_SQL = "SELECT doc_id, 1.0e0 AS score FROM kb_docs"
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -132,7 +145,7 @@ def match_all(spark, tables_dir):
     return M.match_all(index(spark, tables_dir))
 
 
-def match_fields(spark, tables_dir, literal="常见问题", field=None):
+def match_fields(spark, tables_dir, literal=DEFAULT_LITERAL, field=None):
     return M.match_fields(index(spark, tables_dir), literal, field)
 
 
@@ -182,7 +195,7 @@ def search_title_body(spark, tables_dir, keys=DEFAULT_KEYS, combiner=DEFAULT_COM
     return S.search_title_body(index(spark, tables_dir), keys, combiner, limit)
 
 
-def search_title(spark, tables_dir, title="常见问题解答", limit=DEFAULT_LIMIT):
+def search_title(spark, tables_dir, title=DEFAULT_TITLE, limit=DEFAULT_LIMIT):
     return S.search_title(index(spark, tables_dir), title, limit)
 
 

@@ -154,19 +154,37 @@ class Collection:
     def committed(self) -> DataFrame:
         return self._read("batches")
 
-    def _live(self, table: str) -> DataFrame:
-        ids = self.committed().select("commit_id")
-        rows = self._read(table).join(ids, "commit_id", "left_semi")
-        if table in ("documents", "postings"):
-            rows = rows.join(self.tombstones(), "doc_id", "left_anti")
+    def snapshot(self) -> tuple[list[str], list[str]]:
+        """The committed commit ids, and those of them that delete.
+
+        Like a table format's manifest, this metadata (one row per write
+        job, not per document or request) is read once on the driver, so
+        every table read prunes to committed partitions at planning time
+        instead of joining against the commit log."""
+        rows = (
+            self.committed()
+            .groupBy("commit_id")
+            .agg(F.max(F.col("max_doc_id").isNull() & (F.col("batch_id") == F.col("commit_id"))).alias("d"))
+            .collect()
+        )
+        return sorted(r["commit_id"] for r in rows), sorted(r["commit_id"] for r in rows if r["d"])
+
+    def _live(self, table: str, excluding_commit: str | None = None) -> DataFrame:
+        commits, deleting = self.snapshot()
+        if excluding_commit is not None:
+            commits = [c for c in commits if c != excluding_commit]
+            deleting = [c for c in deleting if c != excluding_commit]
+        rows = self._read(table).filter(F.col("commit_id").isin(commits))
+        if table in ("documents", "postings") and deleting:
+            gone = self._read("deletions").filter(F.col("commit_id").isin(deleting)).select("doc_id")
+            rows = rows.join(gone, "doc_id", "left_anti")
         return rows
 
     def tombstones(self, excluding: str | None = None) -> DataFrame:
         """doc_ids removed by committed deletion batches."""
-        ids = self.committed().select("commit_id")
-        if excluding is not None:
-            ids = ids.filter(F.col("commit_id") != excluding)
-        return self._read("deletions").join(ids, "commit_id", "left_semi").select("doc_id")
+        _, deleting = self.snapshot()
+        deleting = [c for c in deleting if c != excluding]
+        return self._read("deletions").filter(F.col("commit_id").isin(deleting)).select("doc_id")
 
     def documents(self, with_origin: bool = False) -> DataFrame:
         cols = ["doc_id", "title", "body", "create_at"]
@@ -251,9 +269,7 @@ class Collection:
         deletions twice changes nothing, and rerunning ``commit_id`` replaces
         its own earlier attempt."""
         ensure_checkpointing(self.spark)
-        live = self._read("documents").join(
-            self.committed().filter(F.col("commit_id") != commit_id).select("commit_id"), "commit_id", "left_semi"
-        ).select("doc_id")
+        live = self._live("documents", excluding_commit=commit_id).select("doc_id")
         ids = (
             doomed.select("doc_id")
             .distinct()
@@ -291,7 +307,12 @@ class Collection:
         return ids.select("doc_id")
 
     def _index_rows(self, written: DataFrame) -> None:
-        """Write postings, term_stats and corpus_stats for written documents."""
+        """Write postings, term_stats and corpus_stats for written documents.
+
+        The documents are tokenized once: postings come from one shuffle on
+        (field, term, doc_id) after map-side partial aggregation, term_stats
+        are counted from the written postings, and corpus_stats take n_docs
+        from the documents and n_tokens from the postings."""
         docs = written.select("doc_id", "title", "body", "commit_id")
         parts = [F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in schemas.FIELDS]
         rows = docs.select("doc_id", "commit_id", F.explode(F.array(*parts)).alias("f")).select(
@@ -304,27 +325,42 @@ class Collection:
         post = positioned.groupBy("commit_id", "field", "term", "doc_id", "dl").agg(
             F.count(F.lit(1)).alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions")
         )
-        self.write_postings(post, written.select("commit_id").distinct())
-        lengths = tok.select("doc_id", "commit_id", "field", "dl")
-        self.write_corpus_stats(lengths)
-
-    def write_postings(self, post: DataFrame, commit_ids: DataFrame) -> None:
-        """Write postings (with commit_id) and the per-batch term_stats derived
-        from the written files of ``commit_ids``."""
-        ordered = post.select(*[f.name for f in POSTINGS_FILE.fields]).repartition(
-            "commit_id", "field", "term"
-        ).sortWithinPartitions("term", "doc_id")
+        commits = sorted(r[0] for r in written.select("commit_id").distinct().collect())
+        self.write_postings(post, commits)
+        self.write_corpus_stats(written, commits)
+
+    def write_postings(self, post: DataFrame, commits: list[str]) -> None:
+        """Write postings and the per-commit term_stats counted from them.
+
+        Rows stay where the postings aggregation put them (hashed on field,
+        term and doc_id, so no term lands in one task) and are sorted by
+        term within each file, which keeps Parquet row-group statistics
+        narrow for term lookups."""
+        ordered = post.select(*[f.name for f in POSTINGS_FILE.fields]).sortWithinPartitions("field", "term", "doc_id")
         _write(ordered, self.path("postings"), ["commit_id", "field"])
-        written = self._read("postings").join(commit_ids, "commit_id", "left_semi")
+        written = self._read("postings").filter(F.col("commit_id").isin(commits))
         ts = written.groupBy("commit_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
         _write(ts.select(*[f.name for f in TERM_STATS_FILE.fields]), self.path("term_stats"), ["commit_id"])
 
-    def write_corpus_stats(self, lengths: DataFrame) -> None:
-        """Per-batch n_docs and n_tokens from (doc_id, commit_id, field, dl)."""
-        cs = lengths.groupBy("commit_id", "field").agg(
-            F.count(F.lit(1)).alias("n_docs"), F.sum("dl").cast("bigint").alias("n_tokens")
+    def write_corpus_stats(self, docs: DataFrame, commits: list[str]) -> None:
+        """Per-commit n_docs (documents, empty fields included) and n_tokens
+        (sum of tf over the written postings) for both fields."""
+        n = docs.groupBy("commit_id").agg(F.count(F.lit(1)).alias("n_docs")).select(
+            "commit_id", "n_docs", F.explode(F.array(*[F.lit(f) for f in schemas.FIELDS])).alias("field")
+        )
+        t = (
+            self._read("postings")
+            .filter(F.col("commit_id").isin(commits))
+            .groupBy("commit_id", "field")
+            .agg(F.sum("tf").alias("n_tokens"))
         )
-        _write(cs.select(*[f.name for f in CORPUS_FILE.fields]), self.path("corpus_stats"), ["commit_id"])
+        cs = n.join(t, ["commit_id", "field"], "left").select(
+            "field",
+            F.col("n_docs").cast("bigint").alias("n_docs"),
+            F.coalesce(F.col("n_tokens"), F.lit(0)).cast("bigint").alias("n_tokens"),
+            "commit_id",
+        )
+        _write(cs, self.path("corpus_stats"), ["commit_id"])
 
 
 def new_batch_id(prefix: str = "batch") -> str:
@@ -397,12 +433,13 @@ def remove_documents(coll: Collection, doomed: DataFrame, out_root: str) -> Coll
     """Write the collection without the doc_ids in ``doomed`` to a new root.
 
     Postings of removed documents are dropped with an anti-join (nothing is
-    re-tokenized); term and corpus statistics are recomputed per batch from
+    re-tokenized); term and corpus statistics are recomputed per commit from
     what remains."""
     if out_root.rstrip("/") == coll.root:
         raise CollectionError("the remaining collection must go to a new location")
     out = Collection.create(coll.spark, out_root)
     ids = doomed.select("doc_id").distinct()
+    commits, _ = coll.snapshot()
     docs = coll.documents(with_origin=True).join(ids, "doc_id", "left_anti")
     _write(docs.select(*[f.name for f in DOC_FILE.fields]), out.path("documents"), ["commit_id"])
     kept_docs = out._read("documents")
@@ -411,16 +448,8 @@ def remove_documents(coll: Collection, doomed: DataFrame, out_root: str) -> Coll
         .join(ids, "doc_id", "left_anti")
         .select(*[f.name for f in POSTINGS_FILE.fields])
     )
-    out.write_postings(post, kept_docs.select("commit_id").distinct())
-    per_field = kept_docs.select("doc_id", "commit_id").select(
-        "doc_id", "commit_id", F.explode(F.array(*[F.lit(f) for f in schemas.FIELDS])).alias("field")
-    )
-    dl = out._read("postings").groupBy("doc_id", "field").agg(F.max("dl").alias("dl"))
-    out.write_corpus_stats(
-        per_field.join(dl, ["doc_id", "field"], "left").select(
-            "doc_id", "commit_id", "field", F.coalesce(F.col("dl"), F.lit(0)).cast("bigint").alias("dl")
-        )
-    )
+    out.write_postings(post, commits)
+    out.write_corpus_stats(kept_docs, commits)
     commit = kept_docs.groupBy("commit_id", "batch_id").agg(
         F.count(F.lit(1)).alias("n_docs"),
         F.max("doc_id").alias("max_doc_id"),
