@@ -98,12 +98,14 @@ class Index:
         term statistics and corpus statistics of one query share that single
         pass. Call :meth:`release` to drop cached narrowings."""
         if not self.derived:
-            return Index(
-                self.documents,
-                _narrow(self._postings, terms),
-                _narrow(self.term_stats, terms),
-                self.corpus_stats,
-            )
+            post = _narrow(self._postings, terms)
+            ts = _narrow(self.term_stats, terms)
+            cs = self.corpus_stats
+            if not isinstance(terms, DataFrame):
+                # A literal term list bounds these to a query's own terms:
+                # small enough to keep for the query's several branches.
+                post, ts, cs = (self._keep(d) for d in (post, ts, cs))
+            return Index(self.documents, post, ts, cs)
         fields = indexing.tokenized_fields(self.documents)
         marker = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("term")))
         positioned = F.transform(F.col("tokens"), lambda t, i: F.struct(i.alias("pos"), t.alias("term")))
@@ -121,21 +123,25 @@ class Index:
             rows = fields.select("doc_id", "field", "dl", F.explode(F.concat(marker, kept)).alias("t")).select(
                 "doc_id", "field", "dl", "t.pos", "t.term"
             )
-        agg = (
-            rows.groupBy("field", "term", "doc_id", "dl")
-            .agg(F.count("pos").alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions"))
-            .persist()
+        agg = self._keep(
+            rows.groupBy("field", "term", "doc_id", "dl").agg(
+                F.count("pos").alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions")
+            )
         )
-        self._cached.append(agg)
         post = agg.filter(F.col("term").isNotNull()).select("field", "term", "doc_id", "tf", "positions", "dl")
         lengths = agg.filter(F.col("term").isNull()).select("doc_id", "field", "dl")
         return Index(
             self.documents,
             post,
-            indexing.term_stats(post),
-            indexing.corpus_stats_from_lengths(lengths),
+            self._keep(indexing.term_stats(post)),
+            self._keep(indexing.corpus_stats_from_lengths(lengths)),
         )
 
+    def _keep(self, df: DataFrame) -> DataFrame:
+        kept = df.persist()
+        self._cached.append(kept)
+        return kept
+
     def release(self) -> None:
         """Unpersist the cached narrowings made by :meth:`narrowed`."""
         for df in self._cached:

@@ -17,8 +17,8 @@ Everything runs as one plan over a requests table ``(query_id, args, ...)``:
 4. one aggregate per (query_id, doc_id) adds the scores and counts the keys
    hit, and an AND request keeps documents hit by all of its keys.
 
-Single-request helpers build a one-row requests table and add the request's
-tokens as a literal scan filter.
+A single request builds its (tiny) literal table from the parameters on the
+driver instead, and adds the request's tokens as a literal scan filter.
 """
 
 from __future__ import annotations
@@ -37,47 +37,53 @@ COMBINERS = ("AND", "OR")
 
 
 def request_literals(requests: DataFrame, fields: Column | Sequence[str] = FIELDS) -> DataFrame:
-    """One row per (request, key, literal, searched field).
+    """One row per (request, key, literal, searched field), carrying the
+    request's key count and combiner so the AND test needs no later join.
 
-    ``requests`` needs query_id and args; ``fields`` is either a list of
-    field names or an array column naming each request's fields."""
+    ``requests`` needs query_id, args and combiner; ``fields`` is either a
+    list of field names or an array column naming each request's fields."""
     fcol = fields if isinstance(fields, Column) else F.array(*[F.lit(f) for f in fields])
     keys = requests.select(
-        "query_id", fcol.alias("_fields"), F.posexplode(F.col("args")).alias("key_pos", "key")
+        "query_id",
+        F.size("args").alias("n_keys"),
+        (F.col("combiner") == F.lit("AND")).alias("is_and"),
+        fcol.alias("_fields"),
+        F.posexplode(F.col("args")).alias("key_pos", "key"),
     )
     lits = keys.select(
-        "query_id", "_fields", "key_pos", F.posexplode(literals(F.col("key"))).alias("literal_pos", "literal")
+        "query_id",
+        "n_keys",
+        "is_and",
+        "_fields",
+        "key_pos",
+        F.posexplode(literals(F.col("key"))).alias("literal_pos", "literal"),
     )
     return lits.select(
-        "query_id", "key_pos", "literal_pos", "literal", F.explode("_fields").alias("field")
+        "query_id", "n_keys", "is_and", "key_pos", "literal_pos", "literal", F.explode("_fields").alias("field")
     )
 
 
-def literal_scores(index: Index, req_lits: DataFrame, terms_hint=None) -> DataFrame:
+def literal_scores(index: Index, req_lits: DataFrame, terms_hint=None, lit_tokens: DataFrame | None = None) -> DataFrame:
     """Score each distinct (literal, field) once: literal, field, doc_id, tf, score."""
-    distinct = req_lits.select("literal", "field").distinct()
-    toks = literal_tokens(distinct, ["literal", "field"])
-    return score_literals(index, toks, ["literal"], terms_hint=terms_hint)
+    if lit_tokens is None:
+        distinct = req_lits.select("literal", "field").distinct()
+        lit_tokens = literal_tokens(distinct, ["literal", "field"])
+    return score_literals(index, lit_tokens, ["literal"], terms_hint=terms_hint)
 
 
-def explain_rows(index: Index, req_lits: DataFrame, terms_hint=None) -> DataFrame:
-    """query_id, key_pos, literal_pos, field, doc_id, tf, score: one row per
-    literal that matches a document field."""
-    scored = literal_scores(index, req_lits, terms_hint)
+def explain_rows(index: Index, req_lits: DataFrame, terms_hint=None, lit_tokens: DataFrame | None = None) -> DataFrame:
+    """query_id, n_keys, is_and, key_pos, literal_pos, field, doc_id, tf,
+    score: one row per literal that matches a document field."""
+    scored = literal_scores(index, req_lits, terms_hint, lit_tokens)
     return req_lits.join(scored, ["literal", "field"]).select(
-        "query_id", "key_pos", "literal_pos", "field", "doc_id", "tf", "score"
+        "query_id", "n_keys", "is_and", "key_pos", "literal_pos", "field", "doc_id", "tf", "score"
     )
 
 
-def combine(explain: DataFrame, requests: DataFrame) -> DataFrame:
-    """Per request and document: score (sum) and whether it qualifies.
-
-    ``requests`` gives query_id, n_keys and is_and; it is attached to the
-    explain rows before the aggregate so the AND test needs no extra join
-    after it. Output: query_id, doc_id, score."""
-    shape = requests.select("query_id", "n_keys", "is_and")
-    rows = explain.join(shape, "query_id")
-    agg = rows.groupBy("query_id", "doc_id", "n_keys", "is_and").agg(
+def combine(explain: DataFrame) -> DataFrame:
+    """Per request and document: the summed score, keeping AND requests'
+    documents only when every key hit. Output: query_id, doc_id, score."""
+    agg = explain.groupBy("query_id", "doc_id", "n_keys", "is_and").agg(
         F.sum("score").alias("score"), F.size(F.collect_set("key_pos")).alias("_hit")
     )
     return agg.filter(~F.col("is_and") | (F.col("_hit") == F.col("n_keys"))).select("query_id", "doc_id", "score")
@@ -91,16 +97,7 @@ def keyword_matches(
 ) -> DataFrame:
     """Matches of a table of requests (query_id, args, combiner):
     query_id, doc_id, score. The combiner must already be valid."""
-    shaped = requests.select(
-        "query_id",
-        "args",
-        F.size("args").alias("n_keys"),
-        (F.col("combiner") == F.lit("AND")).alias("is_and"),
-        *([fields.alias("_f")] if isinstance(fields, Column) else []),
-    )
-    fsel = F.col("_f") if isinstance(fields, Column) else fields
-    req_lits = request_literals(shaped, fsel)
-    return combine(explain_rows(index, req_lits, terms_hint), shaped)
+    return combine(explain_rows(index, request_literals(requests, fields), terms_hint))
 
 
 # -- single requests --------------------------------------------------------
@@ -119,9 +116,42 @@ def keys_hint(keys: Sequence[str]) -> list[str]:
     return sorted({t for k in keys for lit in py_literals(k) for t in py_tokens(lit)})
 
 
+def single_literals(
+    index: Index, keys: Sequence[str], combiner: str, fields: Sequence[str] = FIELDS
+) -> tuple[DataFrame, DataFrame]:
+    """The request literals and literal tokens of one request, built from
+    its parameters on the driver (a handful of rows, no shuffle)."""
+    if combiner not in COMBINERS:
+        raise ValueError(f"combiner must be AND or OR, not {combiner!r}")
+    spark = index.sparkSession
+    n_keys, is_and = len(keys), combiner == "AND"
+    lit_rows, tok_rows, seen = [], [], set()
+    for k, key in enumerate(keys):
+        for j, lit in enumerate(py_literals(key or "")):
+            toks = py_tokens(lit)
+            for f in fields:
+                lit_rows.append((0, n_keys, is_and, k, j, lit, f))
+                if (lit, f) not in seen:
+                    seen.add((lit, f))
+                    tok_rows.extend((lit, f, len(toks), i, t) for i, t in enumerate(toks))
+    req_lits = spark.createDataFrame(
+        lit_rows,
+        "query_id bigint, n_keys int, is_and boolean, key_pos int, literal_pos int, literal string, field string",
+    )
+    lit_toks = spark.createDataFrame(
+        tok_rows, "literal string, field string, n_tokens int, token_pos int, term string"
+    )
+    return req_lits, lit_toks
+
+
+def single_explain(index: Index, keys: Sequence[str], combiner: str, fields: Sequence[str] = FIELDS) -> DataFrame:
+    """Explain rows of one request (see :func:`explain_rows`)."""
+    req_lits, lit_toks = single_literals(index, keys, combiner, fields)
+    return explain_rows(index, req_lits, keys_hint(keys), lit_toks)
+
+
 def _matches(index: Index, keys: Sequence[str], combiner: str, fields=FIELDS) -> DataFrame:
-    req = single_request(index, keys, combiner)
-    return keyword_matches(index, req, fields, terms_hint=keys_hint(keys)).select("doc_id", "score")
+    return combine(single_explain(index, keys, combiner, fields)).select("doc_id", "score")
 
 
 def combine_or(index: Index, keys: Sequence[str], fields: Sequence[str] = FIELDS) -> DataFrame:
@@ -142,12 +172,8 @@ def keyword_search_matches(index: Index, keys: Sequence[str], combiner: str) ->
 def explain_scores(index: Index, keys: Sequence[str], combiner: str = "OR") -> DataFrame:
     """The score of each matched document broken down by key, literal and
     field: doc_id, key_pos, literal_pos, field, tf, score."""
-    req = single_request(index, keys, combiner)
-    shaped = req.select(
-        "query_id", "args", F.size("args").alias("n_keys"), (F.col("combiner") == "AND").alias("is_and")
-    )
-    rows = explain_rows(index, request_literals(shaped), terms_hint=keys_hint(keys))
-    kept = combine(rows, shaped).select("query_id", "doc_id")
+    rows = single_explain(index, keys, combiner)
+    kept = combine(rows).select("query_id", "doc_id")
     return rows.join(kept, ["query_id", "doc_id"], "left_semi").select(
         "doc_id",
         F.col("key_pos").cast("int").alias("key_pos"),

@@ -73,18 +73,34 @@ def literal_idf(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str]) ->
     )
 
 
-def literal_frequencies(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str]) -> DataFrame:
+def literal_frequencies(
+    index: Index, lit_tokens: DataFrame, key_cols: Sequence[str], drive_by_rarity: bool = True
+) -> DataFrame:
     """tf of each literal in each document field: key_cols + field, doc_id,
     dl, tf. ``index`` should already be narrowed to the literal terms.
 
-    A phrase is driven by its rarest token: only the documents that hold
-    that token become candidates, and the position lists of the other
-    tokens are fetched for those candidates alone (a join on field, term and
-    doc_id), so a phrase made of common characters never multiplies every
-    posting of every one of its tokens."""
+    With ``drive_by_rarity`` (tables of literals) a phrase is driven by its
+    rarest token: only the documents that hold that token become
+    candidates, and the position lists of the other tokens are fetched for
+    those candidates alone (a join on field, term and doc_id), so a phrase
+    made of common characters never multiplies every posting of every one
+    of its tokens. Without it (the literals of one request, whose narrowed
+    postings are already small) all position lists are gathered in one
+    aggregate."""
     post = index.postings
     joined_single = lit_tokens.filter(F.col("n_tokens") == 1).join(post, ["field", "term"])
     single = joined_single.select(*key_cols, "field", "doc_id", "dl", "tf")
+    if not drive_by_rarity:
+        multi = (
+            lit_tokens.filter(F.col("n_tokens") > 1)
+            .join(post, ["field", "term"])
+            .groupBy(*key_cols, "field", "doc_id", "dl", "n_tokens")
+            .agg(F.collect_list(F.struct("token_pos", "positions")).alias("occ"))
+            .filter(F.size("occ") == F.col("n_tokens"))
+            .select(*key_cols, "field", "doc_id", "dl", F.size(phrase_starts(F.col("occ"))).cast("bigint").alias("tf"))
+            .filter(F.col("tf") > 0)
+        )
+        return single.unionByName(multi)
 
     multi_toks = lit_tokens.filter(F.col("n_tokens") > 1).join(index.term_stats, ["field", "term"])
     by_rarity = Window.partitionBy(*key_cols, "field").orderBy(F.col("df").asc(), F.col("token_pos").asc())
@@ -113,7 +129,7 @@ def score_literals(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str],
     """BM25 score of every literal in every field where it matches:
     key_cols + field, doc_id, tf, score."""
     index = index.narrowed(terms_hint if terms_hint is not None else lit_tokens.select("field", "term"))
-    freqs = literal_frequencies(index, lit_tokens, key_cols)
+    freqs = literal_frequencies(index, lit_tokens, key_cols, drive_by_rarity=terms_hint is None)
     idfs = literal_idf(index, lit_tokens, key_cols)
     return (
         freqs.join(idfs, [*key_cols, "field"])

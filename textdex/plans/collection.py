@@ -170,7 +170,7 @@ class Collection:
         return sorted(r["commit_id"] for r in rows), sorted(r["commit_id"] for r in rows if r["d"])
 
     def _live(self, table: str, excluding_commit: str | None = None) -> DataFrame:
-        commits, deleting = self.snapshot()
+        commits, deleting = getattr(self, "_pinned", None) or self.snapshot()
         if excluding_commit is not None:
             commits = [c for c in commits if c != excluding_commit]
             deleting = [c for c in deleting if c != excluding_commit]
@@ -217,8 +217,14 @@ class Collection:
         )
 
     def index(self) -> Index:
-        """The collection as a searchable :class:`Index` over its saved tables."""
-        return Index(self.documents(), self.postings(), self.term_stats(), self.corpus_stats())
+        """The collection as a searchable :class:`Index` over its saved tables,
+        pinned to the commits visible now."""
+        snap = self.snapshot()
+        self._pinned = snap
+        try:
+            return Index(self.documents(), self.postings(), self.term_stats(), self.corpus_stats())
+        finally:
+            self._pinned = None
 
     def max_doc_id(self, excluding_commit: str | None = None) -> int:
         rows = self.committed()

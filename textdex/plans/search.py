@@ -15,11 +15,10 @@ from pyspark.sql import functions as F
 from textdex.index import Index
 from textdex.operators.combine import (
     combine,
+    combine_or,
     exclude_matches,
-    explain_rows,
-    keys_hint,
-    keyword_matches,
-    request_literals,
+    keyword_search_matches,
+    single_explain,
     single_request,
 )
 from textdex.operators.matching import time_range_condition
@@ -43,9 +42,7 @@ def search_title_body(index: Index, keys: Sequence[str], combiner: str, limit: i
     single_request(index, [], combiner)  # validates the combiner
     if not keys:
         return _no_hits(index)
-    req = single_request(index, keys, combiner)
-    matches = keyword_matches(index, req, terms_hint=keys_hint(keys)).select("doc_id", "score")
-    return ranked(index, matches, limit)
+    return ranked(index, keyword_search_matches(index, keys, combiner), limit)
 
 
 def search_title(index: Index, title: str, limit: int) -> DataFrame:
@@ -53,9 +50,7 @@ def search_title(index: Index, title: str, limit: int) -> DataFrame:
     limit = check_limit(limit)
     if title is None or not title.strip(" \t\r\n"):
         return _no_hits(index)
-    req = single_request(index, [title], "OR")
-    matches = keyword_matches(index, req, ["title"], terms_hint=keys_hint([title])).select("doc_id", "score")
-    return ranked(index, matches, limit)
+    return ranked(index, combine_or(index, [title], ["title"]), limit)
 
 
 def search_in_time_range(
@@ -73,8 +68,7 @@ def search_in_time_range(
     if not keys:
         return _no_hits(index)
     cond = time_range_condition(t1, t2, True, False)
-    req = single_request(index, keys, combiner)
-    matches = keyword_matches(index, req, terms_hint=keys_hint(keys)).select("doc_id", "score")
+    matches = keyword_search_matches(index, keys, combiner)
     in_range = index.documents.filter(cond).select("doc_id")
     return ranked(index, matches.join(in_range, "doc_id", "left_semi"), limit)
 
@@ -92,15 +86,11 @@ def boosted_matches(index: Index, keys: Sequence[str], combiner: str, title_weig
     ``title_weight`` before adding; body scores keep weight 1."""
     if not title_weight > 0:
         raise ValueError("title weight must be > 0")
-    req = single_request(index, keys, combiner)
-    shaped = req.select(
-        "query_id", "args", F.size("args").alias("n_keys"), (F.col("combiner") == "AND").alias("is_and")
-    )
-    rows = explain_rows(index, request_literals(shaped), terms_hint=keys_hint(keys))
+    rows = single_explain(index, keys, combiner)
     weighted = rows.withColumn(
         "score", F.col("score") * F.when(F.col("field") == "title", F.lit(float(title_weight))).otherwise(F.lit(1.0))
     )
-    return combine(weighted, shaped).select("doc_id", "score")
+    return combine(weighted).select("doc_id", "score")
 
 
 def boosted_title_search(
