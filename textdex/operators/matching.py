@@ -107,21 +107,50 @@ def literal_frequencies(
     ranked = multi_toks.withColumn("_r", F.row_number().over(by_rarity))
     driver = ranked.filter(F.col("_r") == 1).select(*key_cols, "field", "term", "token_pos", "n_tokens")
     others = ranked.filter(F.col("_r") > 1).select(*key_cols, "field", "term", "token_pos")
+    # Each candidate carries the driver's start positions; every other
+    # token's positions are intersected with them as soon as they are
+    # fetched, so only the (usually tiny) surviving starts travel further.
     cand = driver.join(post, ["field", "term"]).select(
-        *key_cols, "field", "doc_id", "dl", "n_tokens", F.struct("token_pos", "positions").alias("occ")
+        *key_cols,
+        "field",
+        "doc_id",
+        "dl",
+        "n_tokens",
+        _shifted(F.struct(F.col("token_pos"), F.col("positions"))).alias("_starts"),
     )
-    need = others.join(cand.select(*key_cols, "field", "doc_id", "dl", "n_tokens"), [*key_cols, "field"])
-    got = need.join(post.select("field", "term", "doc_id", "positions"), ["field", "term", "doc_id"]).select(
-        *key_cols, "field", "doc_id", "dl", "n_tokens", F.struct("token_pos", "positions").alias("occ")
+    need = others.join(cand, [*key_cols, "field"])
+    got = (
+        need.join(post.select("field", "term", "doc_id", "positions"), ["field", "term", "doc_id"])
+        .select(
+            *key_cols,
+            "field",
+            "doc_id",
+            "dl",
+            "n_tokens",
+            F.array_intersect("_starts", _shifted(F.struct(F.col("token_pos"), F.col("positions")))).alias("_part"),
+        )
+        .filter(F.size("_part") > 0)
+    )
+    pairs = got.filter(F.col("n_tokens") == 2).select(
+        *key_cols, "field", "doc_id", "dl", F.size("_part").cast("bigint").alias("tf")
     )
-    multi = (
-        cand.unionByName(got)
+    longer = (
+        got.filter(F.col("n_tokens") > 2)
         .groupBy(*key_cols, "field", "doc_id", "dl", "n_tokens")
-        .agg(F.collect_list("occ").alias("occ"))
-        .filter(F.size("occ") == F.col("n_tokens"))
-        .select(*key_cols, "field", "doc_id", "dl", F.size(phrase_starts(F.col("occ"))).cast("bigint").alias("tf"))
+        .agg(F.collect_list("_part").alias("_parts"))
+        .filter(F.size("_parts") == F.col("n_tokens") - 1)
+        .select(
+            *key_cols,
+            "field",
+            "doc_id",
+            "dl",
+            F.size(
+                F.aggregate("_parts", F.element_at("_parts", 1), lambda acc, x: F.array_intersect(acc, x))
+            ).cast("bigint").alias("tf"),
+        )
         .filter(F.col("tf") > 0)
     )
+    multi = pairs.unionByName(longer)
     return single.unionByName(multi)
 
 
