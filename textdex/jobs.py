@@ -287,8 +287,12 @@ def json_reject_report(spark, tables_dir):
     return jsonl.json_reject_report(_lines(spark, tables_dir))
 
 
-def read_json_batches(spark, tables_dir):
-    return push.read_json_batches(read_table(spark, tables_dir, "push_batches"))
+def read_json_batches(spark, tables_dir, rejected_out=None):
+    """Documents of the accepted pushed requests; the ids of rejected
+    requests are listed (with the reason) in a side table."""
+    log = read_table(spark, tables_dir, "push_batches")
+    push.push_reject_report(log).write.mode("overwrite").parquet(_out(spark, "push-rejected", rejected_out))
+    return push.read_json_batches(log)
 
 
 def push_reject_report(spark, tables_dir):
@@ -317,8 +321,11 @@ def delete_documents(spark, tables_dir, out=None):
     new location, with its index; returns the remaining documents."""
     coll = _collection_from_kb(spark, tables_dir, "delete-source")
     reqs = read_table(spark, tables_dir, "delete_requests")
+    target = _out(spark, "delete-result", out)
+    # Skipped requests are listed next to the result.
+    D.invalid_delete_requests(reqs).write.mode("overwrite").parquet(target.rstrip("/") + "-invalid")
     doomed = D.delete_pairs(coll.index(), reqs)
-    remaining = CO.remove_documents(coll, doomed, _out(spark, "delete-result", out))
+    remaining = CO.remove_documents(coll, doomed, target)
     return remaining.documents()
 
 
@@ -371,7 +378,10 @@ def push_documents(spark, tables_dir, out=None):
     """Apply every accepted pushed request to the kb_docs collection, each
     request its own batch; redelivered requests count once."""
     coll = _collection_from_kb(spark, tables_dir, "push", out)
-    return CO.append_pushed(coll, read_table(spark, tables_dir, "push_batches"))
+    log = read_table(spark, tables_dir, "push_batches")
+    # Rejected requests are listed next to the collection.
+    push.push_reject_report(log).write.mode("overwrite").parquet(coll.root + "-rejected")
+    return CO.append_pushed(coll, log)
 
 
 def delete_all(spark, tables_dir, out=None):

@@ -241,22 +241,27 @@ class Collection:
         return rows.select("batch_id")
 
     # -- writing ----------------------------------------------------------
-    def write_batches(self, docs: DataFrame, commit_id: str | None = None) -> DataFrame:
+    def write_batches(self, docs: DataFrame, commit_id: str | None = None, stable: bool = False) -> DataFrame:
         """Store documents that already carry doc_id, create_at, batch_id,
         origin_id and origin_pos as one commit, index them and commit their
         batches.
 
-        The staged rows are checkpointed first (to the session's checkpoint
-        folder), so ids and stamps are evaluated once and nothing written
-        below depends on tables this job is changing. Returns the stored rows."""
-        ensure_checkpointing(self.spark)
+        Generated ids and stamps are checkpointed first (to the session's
+        checkpoint folder), so they are evaluated once and nothing written
+        below depends on tables this job is changing; ``stable`` rows (given
+        values from another table) are indexed from the written files.
+        Returns the stored rows."""
         commit_id = commit_id or new_batch_id("commit")
-        staged = (
-            docs.withColumn("commit_id", F.lit(commit_id))
-            .select(*[f.name for f in DOC_FILE.fields])
-            .checkpoint(eager=True)
-        )
-        _write(staged, self.path("documents"), ["commit_id"])
+        staged = docs.withColumn("commit_id", F.lit(commit_id)).select(*[f.name for f in DOC_FILE.fields])
+        if stable:
+            # Values are given, not generated: index straight from the
+            # written files instead of staging a copy.
+            _write(staged, self.path("documents"), ["commit_id"])
+            staged = self._read("documents").filter(F.col("commit_id") == commit_id)
+        else:
+            ensure_checkpointing(self.spark)
+            staged = staged.checkpoint(eager=True)
+            _write(staged, self.path("documents"), ["commit_id"])
         self._index_rows(staged)
         commit = staged.groupBy("commit_id", "batch_id").agg(
             F.count(F.lit(1)).alias("n_docs"),
@@ -419,7 +424,7 @@ def import_documents(coll: Collection, docs: DataFrame, batch_id: str = "import"
         F.lit(None).cast("int").alias("origin_pos"),
         F.lit(batch_id).alias("batch_id"),
     )
-    return coll.write_batches(staged, batch_id)
+    return coll.write_batches(staged, batch_id, stable=True)
 
 
 def reindex(coll: Collection) -> DataFrame:
