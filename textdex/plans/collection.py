@@ -256,12 +256,12 @@ class Collection:
         if stable:
             # Values are given, not generated: index straight from the
             # written files instead of staging a copy.
-            _write(staged, self.path("documents"), ["commit_id"])
+            _write(staged.sortWithinPartitions("doc_id"), self.path("documents"), ["commit_id"])
             staged = self._read("documents").filter(F.col("commit_id") == commit_id)
         else:
             ensure_checkpointing(self.spark)
             staged = staged.checkpoint(eager=True)
-            _write(staged, self.path("documents"), ["commit_id"])
+            _write(staged.sortWithinPartitions("doc_id"), self.path("documents"), ["commit_id"])
         self._index_rows(staged)
         commit = staged.groupBy("commit_id", "batch_id").agg(
             F.count(F.lit(1)).alias("n_docs"),
