@@ -135,3 +135,41 @@ def test_running_term_stats_equal_batch(spark, tables):
         F.monotonically_increasing_id().alias("doc_id"), "title", "body", F.lit(None).cast("timestamp").alias("create_at")
     )
     assert rows(got) == rows(Index.from_documents(docs).term_stats)
+
+
+def test_stream_search_equals_batch_after_restart(spark, tables):
+    from textdex.plans import batch as B
+
+    d = tables["odd"]
+    coll = CO.Collection.create(spark, fresh())
+    CO.import_documents(coll, read_table(spark, d, "kb_docs"))
+    reqs = read_table(spark, d, "keyword_requests")
+    src, out, ckpt = tempfile.mkdtemp(prefix="req-"), tempfile.mkdtemp(prefix="hits-"), tempfile.mkdtemp(prefix="ckpt-")
+    halves = reqs.randomSplit([1.0, 1.0], seed=3)
+    for i, part in enumerate(halves):
+        part.write.mode("overwrite").parquet(os.path.join(src, f"part{i}"))
+        q = ST.search_stream(coll, ST.read_stream(spark, os.path.join(src, "part*"), reqs.schema), out, ckpt, True)
+        q.awaitTermination()
+    streamed = ST.read_search_output(spark, out)
+    no_titles = spark.createDataFrame([], "query_id bigint, asked_at timestamp, title string, limit bigint")
+    batch = B.search_batch(coll.index(), reqs, no_titles)
+    cols = ["query_id", "rank", "doc_id", "score"]
+    assert rows(streamed.select(*cols)) == rows(batch.select(*cols))
+
+
+def test_stream_delete_equals_batch_delete(spark, tables):
+    d = tables["odd"]
+    docs = read_table(spark, d, "kb_docs")
+    reqs = read_table(spark, d, "delete_requests")
+    coll = CO.Collection.create(spark, fresh())
+    CO.import_documents(coll, docs)
+    src, ckpt = tempfile.mkdtemp(prefix="del-"), tempfile.mkdtemp(prefix="ckpt-")
+    for i, part in enumerate(reqs.randomSplit([1.0, 1.0], seed=5)):
+        part.write.mode("overwrite").parquet(os.path.join(src, f"part{i}"))
+        q = ST.delete_stream(coll, ST.read_stream(spark, os.path.join(src, "part*"), reqs.schema), ckpt, True)
+        q.awaitTermination()
+    once = CO.Collection.create(spark, fresh())
+    CO.import_documents(once, docs)
+    expected = CO.remove_documents(once, D.delete_pairs(once.index(), reqs), fresh()).documents()
+    assert rows(coll.documents()) == rows(expected)
+    same_index(coll, coll.documents())
