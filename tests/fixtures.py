@@ -1,5 +1,5 @@
-"""A small corpus written for the tests around the query words of the
-service's own examples (titles and bodies are made up)."""
+"""A small hand-written corpus; its titles and bodies are made up for the
+tests."""
 
 import datetime
 

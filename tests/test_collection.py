@@ -66,6 +66,7 @@ def test_delete_all_keeps_collection_usable(spark):
 def test_delete_by_title_and_second(spark):
     coll = CO.Collection.create(spark, fresh())
     CO.import_documents(coll, small_docs(spark))
+    # Made-up deletion requests: two that match, two invalid ones.
     reqs = spark.createDataFrame(
         [(1, None, "儿童", "2023-12-22T12:58:00Z"), (2, None, "儿童头痛", "2023-12-22T12:58:07.5Z"), (3, None, None, "x"),
          (4, None, "湿气", "yesterday")],

@@ -105,12 +105,12 @@ def literal_frequencies(
     multi_toks = lit_tokens.filter(F.col("n_tokens") > 1).join(index.term_stats, ["field", "term"])
     by_rarity = Window.partitionBy(*key_cols, "field").orderBy(F.col("df").asc(), F.col("token_pos").asc())
     ranked = multi_toks.withColumn("_r", F.row_number().over(by_rarity))
-    driver = ranked.filter(F.col("_r") == 1).select(*key_cols, "field", "term", "token_pos", "n_tokens")
+    anchor = ranked.filter(F.col("_r") == 1).select(*key_cols, "field", "term", "token_pos", "n_tokens")
     others = ranked.filter(F.col("_r") > 1).select(*key_cols, "field", "term", "token_pos")
-    # Each candidate carries the driver's start positions; every other
+    # Each candidate carries the anchor token's start positions; every other
     # token's positions are intersected with them as soon as they are
     # fetched, so only the (usually tiny) surviving starts travel further.
-    cand = driver.join(post, ["field", "term"]).select(
+    cand = anchor.join(post, ["field", "term"]).select(
         *key_cols,
         "field",
         "doc_id",
