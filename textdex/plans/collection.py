@@ -45,6 +45,7 @@ from textdex.functions.timefmt import ingest_time
 from textdex.functions.tokens import tokens
 from textdex.index import Index
 from textdex.session import ensure_checkpointing
+from textdex.sources.documents import normalize_documents, stamp_create_at
 
 DOC_FILE = T.StructType(
     [
@@ -400,11 +401,12 @@ def append(coll: Collection, docs: DataFrame, batch_id: str | None = None) -> Da
     batch_id = batch_id or new_batch_id()
     first = coll.max_doc_id(excluding_commit=batch_id) + 1
     cols = docs.columns
-    staged = assign_ids(docs, first).select(
+    clean = stamp_create_at(normalize_documents(docs, keep=("origin_id", "origin_pos")))
+    staged = assign_ids(clean, first).select(
         "doc_id",
-        F.coalesce(F.col("title"), F.lit("")).alias("title"),
-        F.coalesce(F.col("body"), F.lit("")).alias("body"),
-        ingest_time().alias("create_at"),
+        "title",
+        "body",
+        "create_at",
         (F.col("origin_id") if "origin_id" in cols else F.lit(None)).cast("bigint").alias("origin_id"),
         (F.col("origin_pos") if "origin_pos" in cols else F.lit(None)).cast("int").alias("origin_pos"),
         F.lit(batch_id).alias("batch_id"),
