@@ -51,6 +51,38 @@ COMBINE_AND_SQL = S.keyword_search_sql(DEFAULT_KEYS, "AND", None)
 SEARCH_TITLE_SQL = S.keyword_search_sql([DEFAULT_TITLE], "OR", DEFAULT_LIMIT, fields=("title",))
 MATCH_FIELDS_SQL = S.keyword_search_sql([DEFAULT_LITERAL], "OR", None)
 MATCH_ALL_SQL = "SELECT doc_id, 1.0e0 AS score FROM kb_docs"
+MATCH_TERM_SQL = S.keyword_search_sql(["with"], "OR", None, fields=("body",))
+MATCH_PHRASE_SQL = S.keyword_search_sql([DEFAULT_LITERAL], "OR", None, fields=("title",))
+MATCH_TERM_SET_SQL = (
+    f"WITH {I.TOKENS_CTE} SELECT DISTINCT doc_id, 1.0e0 AS score FROM tokens "
+    "WHERE field = 'title' AND term IN ('问', '答')"
+)
+MATCH_TERM_RANGE_SQL = (
+    f"WITH {I.TOKENS_CTE} SELECT DISTINCT doc_id, 1.0e0 AS score FROM tokens "
+    "WHERE field = 'title' AND term >= 'A' AND term < 'C'"
+)
+MATCH_TIME_SQL = (
+    "SELECT doc_id, 1.0e0 AS score FROM kb_docs "
+    "WHERE date_trunc('second', create_at) = TIMESTAMPTZ '2024-01-08 03:15:42+00'"
+)
+MATCH_TIME_RANGE_SQL = (
+    "SELECT doc_id, 1.0e0 AS score FROM kb_docs "
+    "WHERE date_trunc('second', create_at) >= TIMESTAMPTZ '2024-01-01 00:00:00+00' "
+    "AND date_trunc('second', create_at) < TIMESTAMPTZ '2024-01-08 00:00:00+00'"
+)
+TERM_PREFIX_SUGGEST_SQL = f"""WITH {I.TOKENS_CTE},
+df AS (SELECT term, count(DISTINCT doc_id) AS df FROM tokens WHERE field = 'title' AND starts_with(term, '常') GROUP BY term)
+SELECT CAST(row_number() OVER (ORDER BY df DESC, term) AS INTEGER) AS rank, term, df FROM df
+QUALIFY rank <= 10"""
+EXCLUDE_MATCHES_SQL = (
+    f"SELECT * FROM ({S.keyword_search_sql(['常见问题'], 'OR', None)}) "
+    f"WHERE doc_id NOT IN (SELECT doc_id FROM ({S.keyword_search_sql(['解答'], 'OR', None)}))"
+)
+COMBINE_REQUIRED_OPTIONAL_SQL = (
+    f"SELECT r.doc_id, r.score + coalesce(o.score, 0.0e0) AS score "
+    f"FROM ({S.keyword_search_sql(['常见问题'], 'AND', None)}) r "
+    f"LEFT JOIN ({S.keyword_search_sql(['with'], 'OR', None)}) o USING (doc_id)"
+)
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:

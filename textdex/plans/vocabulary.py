@@ -67,3 +67,24 @@ def tokenize_request_keys(keyword_requests: DataFrame) -> DataFrame:
         F.col("literal_pos").cast("int").alias("literal_pos"),
         F.posexplode(tokens(F.col("literal"))).alias("token_pos", "token"),
     ).select("query_id", "key_pos", "literal_pos", F.col("token_pos").cast("int").alias("token_pos"), "token")
+
+
+# Reference SQL (DuckDB, over a ``keyword_requests`` view) for the keys,
+# literals and tokens of keyword requests.
+TOKENIZE_REQUEST_KEYS_SQL = r"""
+WITH ok AS (
+    SELECT query_id, args FROM keyword_requests
+    WHERE args IS NOT NULL AND len(list_filter(args, lambda x: x IS NULL)) = 0
+),
+keys AS (SELECT query_id, CAST(unnest(range(len(args))) AS INTEGER) AS key_pos, unnest(args) AS key FROM ok),
+split AS (
+    SELECT query_id, key_pos, list_filter(regexp_split_to_array(key, '[ \t\r\n]+'), lambda x: x <> '') AS ls FROM keys
+),
+lits AS (
+    SELECT query_id, key_pos, CAST(unnest(range(len(ls))) AS INTEGER) AS literal_pos, unnest(ls) AS literal FROM split
+),
+toks AS (
+    SELECT query_id, key_pos, literal_pos, regexp_extract_all(literal, '(?s)[A-Za-z0-9]+|\r\n|.') AS tk FROM lits
+)
+SELECT query_id, key_pos, literal_pos, CAST(unnest(range(len(tk))) AS INTEGER) AS token_pos, unnest(tk) AS token
+FROM toks"""
