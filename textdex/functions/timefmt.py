@@ -49,11 +49,6 @@ def instant_second(text: Column) -> Column:
     return F.date_trunc("second", parse_instant(text))
 
 
-def second_of(ts: Column) -> Column:
-    """A stored time truncated to its second."""
-    return F.date_trunc("second", ts)
-
-
 # Reference SQL (DuckDB) for the rendered creation time of ``kb_docs``.
 FORMAT_CREATE_AT_SQL = r"""
 SELECT doc_id,
