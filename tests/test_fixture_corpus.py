@@ -105,3 +105,10 @@ def test_boosted_title_weight_one_is_plain(ix, spark):
     same = [(r["doc_id"], round(r["score"], 6)) for r in S.boosted_title_search(ix, ["儿童", "头痛"], "OR", 5, 1.0).collect()]
     assert plain == same
     assert small_docs(spark).count() == 9
+
+
+def test_blank_keys_match_nothing(ix):
+    assert S.search_title_body(ix, ["  "], "OR", 10).count() == 0
+    assert S.search_title_body(ix, ["\t", "儿童"], "AND", 10).count() == 0
+    assert [d for d, _ in scored(C.combine_or(ix, [" ", "儿童"]))] == [1, 9, 2]
+    assert S.search_title(ix, " \r\n", 3).count() == 0
