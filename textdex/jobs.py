@@ -86,10 +86,12 @@ COMBINE_REQUIRED_OPTIONAL_SQL = (
 
 
 def documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The kb_docs collection with its fixed schema, spread over at least one partition per core."""
     return read_documents(spark, tables_dir)
 
 
 def index(spark: SparkSession, tables_dir: str) -> Index:
+    """An index derived on the fly from the kb_docs collection."""
     return Index.from_documents(documents(spark, tables_dir))
 
 
@@ -142,42 +144,52 @@ def format_create_at_job(spark, tables_dir):
 
 
 def match_term(spark, tables_dir, field="body", token="with"):
+    """Documents whose field holds one exact, case-sensitive token, BM25 scored."""
     return M.match_term(index(spark, tables_dir), field, token)
 
 
 def match_phrase(spark, tables_dir, field="title", literal="常见问题"):
+    """Documents whose field holds a run of tokens at consecutive positions (a CJK word, words with spaces)."""
     return M.match_phrase(index(spark, tables_dir), field, literal)
 
 
 def match_proximity(spark, tables_dir, field="body", literal="with the", slop=2):
+    """Phrase match allowing a budget of position moves between the tokens."""
     return M.match_proximity(index(spark, tables_dir), field, literal, slop)
 
 
 def match_phrase_prefix(spark, tables_dir, field="body", literal="with th"):
+    """Phrase match whose last token may be any term starting with the typed text (type-ahead)."""
     return M.match_phrase_prefix(index(spark, tables_dir), field, literal)
 
 
 def match_term_set(spark, tables_dir, field="title", terms=("问", "答")):
+    """Documents whose field holds any token of a set, constant score."""
     return M.match_term_set(index(spark, tables_dir), field, terms)
 
 
 def match_term_range(spark, tables_dir, field="title", lo="A", hi="C", lo_inclusive=True, hi_inclusive=False):
+    """Documents whose field holds a token in a UTF-8 byte-order range, constant score."""
     return M.match_term_range(index(spark, tables_dir), field, lo, hi, lo_inclusive, hi_inclusive)
 
 
 def match_time(spark, tables_dir, ts="2024-01-08T03:15:42Z"):
+    """Documents created within the UTC second of an RFC 3339 instant."""
     return M.match_time(index(spark, tables_dir), ts)
 
 
 def match_time_range(spark, tables_dir, t1="2024-01-01T00:00:00Z", t2="2024-01-08T00:00:00Z"):
+    """Documents whose creation time in whole UTC seconds lies in a range."""
     return M.match_time_range(index(spark, tables_dir), t1, t2)
 
 
 def match_all(spark, tables_dir):
+    """Every document of the collection, constant score."""
     return M.match_all(index(spark, tables_dir))
 
 
 def match_fields(spark, tables_dir, literal=DEFAULT_LITERAL, field=None):
+    """One literal tried in title and body (or one named field), field scores added."""
     return M.match_fields(index(spark, tables_dir), literal, field)
 
 
@@ -185,37 +197,45 @@ def match_fields(spark, tables_dir, literal=DEFAULT_LITERAL, field=None):
 
 
 def combine_or(spark, tables_dir, keys: Sequence[str] = DEFAULT_KEYS):
+    """Union of plain keys over title and body; scores of matching keys add."""
     return C.combine_or(index(spark, tables_dir), keys)
 
 
 def combine_and(spark, tables_dir, keys: Sequence[str] = DEFAULT_KEYS):
+    """Intersection of plain keys over title and body; every key must match, scores add."""
     return C.combine_and(index(spark, tables_dir), keys)
 
 
 def exclude_matches(spark, tables_dir, keys=("常见问题",), combiner="OR", negative=("解答",)):
+    """Keyword matches minus documents matching any negative key, scores unchanged."""
     return C.exclude_matches(index(spark, tables_dir), keys, combiner, negative)
 
 
 def combine_required_optional(spark, tables_dir, required=("常见问题",), optional=("with",)):
+    """Required keys select documents; optional keys only add score."""
     return C.combine_required_optional(index(spark, tables_dir), required, optional)
 
 
 def boost_matches(spark, tables_dir, clauses=(("title", "常见问题", 2.0), ("body", "常见问题", 1.0))):
+    """Weighted OR of (field, literal, weight) clauses."""
     return C.boost_matches(index(spark, tables_dir), clauses)
 
 
 def top_k(spark, tables_dir, keys=DEFAULT_KEYS, combiner=DEFAULT_COMBINER, k=DEFAULT_LIMIT):
+    """The k best matches of a keyword query with a repeatable tie order."""
     ix = index(spark, tables_dir)
     return R.top_k(C.keyword_search_matches(ix, keys, combiner), k)
 
 
 def fetch_documents(spark, tables_dir, keys=DEFAULT_KEYS, combiner=DEFAULT_COMBINER, k=DEFAULT_LIMIT):
+    """Stored title, body and creation time attached to ranked hits, in rank order."""
     ix = index(spark, tables_dir)
     hits = R.top_k(C.keyword_search_matches(ix, keys, combiner), k)
     return R.fetch_documents(ix.documents, hits, max_hits=k)
 
 
 def explain_scores(spark, tables_dir, keys=DEFAULT_KEYS, combiner=DEFAULT_COMBINER):
+    """Each matched document's score broken down by key, literal and field."""
     return C.explain_scores(index(spark, tables_dir), keys, combiner)
 
 
@@ -228,6 +248,7 @@ def search_title_body(spark, tables_dir, keys=DEFAULT_KEYS, combiner=DEFAULT_COM
 
 
 def search_title(spark, tables_dir, title=DEFAULT_TITLE, limit=DEFAULT_LIMIT):
+    """Ranked search of titles only for one key."""
     return S.search_title(index(spark, tables_dir), title, limit)
 
 
@@ -240,18 +261,21 @@ def search_in_time_range(
     t1="2023-12-01T00:00:00Z",
     t2="2024-01-01T00:00:00Z",
 ):
+    """Ranked keyword search restricted to documents created in a time range."""
     return S.search_in_time_range(index(spark, tables_dir), keys, combiner, limit, t1, t2)
 
 
 def search_with_exclusion(
     spark, tables_dir, keys=DEFAULT_KEYS, combiner=DEFAULT_COMBINER, negative=("解答",), limit=DEFAULT_LIMIT
 ):
+    """Ranked keyword search that drops documents matching negative keys."""
     return S.search_with_exclusion(index(spark, tables_dir), keys, combiner, negative, limit)
 
 
 def boosted_title_search(
     spark, tables_dir, keys=DEFAULT_KEYS, combiner=DEFAULT_COMBINER, limit=DEFAULT_LIMIT, title_weight=2.0
 ):
+    """Ranked keyword search in which title matches weigh more than body matches."""
     return S.boosted_title_search(index(spark, tables_dir), keys, combiner, limit, title_weight)
 
 
@@ -263,44 +287,54 @@ def _requests(spark, tables_dir):
 
 
 def validate_search_requests(spark, tables_dir):
+    """Every search request with its route, validity and first failing check."""
     return B.validate_search_requests(*_requests(spark, tables_dir))
 
 
 def search_batch(spark, tables_dir):
+    """Hits of every valid keyword and title request, served in one job."""
     return B.search_batch(index(spark, tables_dir), *_requests(spark, tables_dir))
 
 
 def count_matches_batch(spark, tables_dir):
+    """Matches of every valid request before its limit applies."""
     return B.count_matches_batch(index(spark, tables_dir), *_requests(spark, tables_dir))
 
 
 def zero_hit_requests(spark, tables_dir):
+    """Valid requests that match nothing, to spot vocabulary gaps."""
     return B.zero_hit_requests(index(spark, tables_dir), *_requests(spark, tables_dir))
 
 
 def export_results_json(spark, tables_dir, out=None):
+    """A JSON success or failure envelope per request, written to a folder and read back."""
     results = B.export_results(index(spark, tables_dir), *_requests(spark, tables_dir))
     return B.write_export(results, _out(spark, "export", out))
 
 
 def approx_match_count(spark, tables_dir):
+    """Estimated number of matches of each valid keyword request."""
     kw, _ = _requests(spark, tables_dir)
     return B.approx_match_count(index(spark, tables_dir), kw)
 
 
 def tokenize_request_keys(spark, tables_dir):
+    """Keys, literals and tokens of each readable keyword request."""
     return V.tokenize_request_keys(read_table(spark, tables_dir, "keyword_requests"))
 
 
 def term_prefix_suggest(spark, tables_dir, prefix="常", k=10, field="title"):
+    """The most frequent title terms starting with a typed prefix."""
     return V.term_prefix_suggest(index(spark, tables_dir), prefix, k, field)
 
 
 def approx_vocabulary_size(spark, tables_dir):
+    """Estimated number of distinct terms per field."""
     return V.approx_vocabulary_size(documents(spark, tables_dir))
 
 
 def approx_frequent_terms(spark, tables_dir, phi=0.01):
+    """Terms held by at least a fraction phi of the documents, per field."""
     return V.approx_frequent_terms(index(spark, tables_dir), phi)
 
 
@@ -312,10 +346,12 @@ def _lines(spark, tables_dir):
 
 
 def read_jsonl(spark, tables_dir):
+    """Accepted import lines as (line_id, title, body) documents."""
     return jsonl.read_jsonl(_lines(spark, tables_dir))
 
 
 def json_reject_report(spark, tables_dir):
+    """Import lines that do not decode as one document object, with the reason."""
     return jsonl.json_reject_report(_lines(spark, tables_dir))
 
 
@@ -328,6 +364,7 @@ def read_json_batches(spark, tables_dir, rejected_out=None):
 
 
 def push_reject_report(spark, tables_dir):
+    """Pushed requests whose payload is rejected, with the reason."""
     return push.push_reject_report(read_table(spark, tables_dir, "push_batches"))
 
 
@@ -335,10 +372,12 @@ def push_reject_report(spark, tables_dir):
 
 
 def validate_delete_requests(spark, tables_dir):
+    """Each deletion request's validity and the UTC second it selects."""
     return D.validate_delete_requests(read_table(spark, tables_dir, "delete_requests"))
 
 
 def delete_preview(spark, tables_dir):
+    """The documents each valid deletion request would remove."""
     return D.delete_preview(index(spark, tables_dir), read_table(spark, tables_dir, "delete_requests"))
 
 
