@@ -106,39 +106,38 @@ def literal_frequencies(
     by_rarity = Window.partitionBy(*key_cols, "field").orderBy(F.col("df").asc(), F.col("token_pos").asc())
     ranked = multi_toks.withColumn("_r", F.row_number().over(by_rarity))
     anchor = ranked.filter(F.col("_r") == 1).select(*key_cols, "field", "term", "token_pos", "n_tokens")
-    others = ranked.filter(F.col("_r") > 1).select(*key_cols, "field", "term", "token_pos")
-    # Each candidate carries the anchor token's start positions; every other
-    # token's positions are intersected with them as soon as they are
-    # fetched, so only the (usually tiny) surviving starts travel further.
-    cand = anchor.join(post, ["field", "term"]).select(
-        *key_cols,
-        "field",
-        "doc_id",
-        "dl",
-        "n_tokens",
-        _shifted(F.struct(F.col("token_pos"), F.col("positions"))).alias("_starts"),
+    second = ranked.filter(F.col("_r") == 2).select(*key_cols, "field", "term", "token_pos")
+    rest = ranked.filter(F.col("_r") > 2).select(*key_cols, "field", "term", "token_pos")
+    positions = post.select("field", "term", "doc_id", "positions")
+    keep = [*key_cols, "field", "doc_id", "dl", "n_tokens"]
+
+    def shifted_cols() -> Column:
+        return _shifted(F.struct(F.col("token_pos"), F.col("positions")))
+
+    # Each candidate carries the anchor token's start positions. The second
+    # rarest token is intersected first, so only candidates where the two
+    # rarest tokens sit at the right distance fetch the remaining tokens;
+    # each of those is intersected with the surviving starts on arrival.
+    cand = anchor.join(post, ["field", "term"]).select(*keep, shifted_cols().alias("_starts"))
+    survivors = (
+        second.join(cand, [*key_cols, "field"])
+        .join(positions, ["field", "term", "doc_id"])
+        .select(*keep, F.array_intersect("_starts", shifted_cols()).alias("_starts"))
+        .filter(F.size("_starts") > 0)
+    )
+    pairs = survivors.filter(F.col("n_tokens") == 2).select(
+        *key_cols, "field", "doc_id", "dl", F.size("_starts").cast("bigint").alias("tf")
     )
-    need = others.join(cand, [*key_cols, "field"])
     got = (
-        need.join(post.select("field", "term", "doc_id", "positions"), ["field", "term", "doc_id"])
-        .select(
-            *key_cols,
-            "field",
-            "doc_id",
-            "dl",
-            "n_tokens",
-            F.array_intersect("_starts", _shifted(F.struct(F.col("token_pos"), F.col("positions")))).alias("_part"),
-        )
+        rest.join(survivors.filter(F.col("n_tokens") > 2), [*key_cols, "field"])
+        .join(positions, ["field", "term", "doc_id"])
+        .select(*keep, F.array_intersect("_starts", shifted_cols()).alias("_part"))
         .filter(F.size("_part") > 0)
     )
-    pairs = got.filter(F.col("n_tokens") == 2).select(
-        *key_cols, "field", "doc_id", "dl", F.size("_part").cast("bigint").alias("tf")
-    )
     longer = (
-        got.filter(F.col("n_tokens") > 2)
-        .groupBy(*key_cols, "field", "doc_id", "dl", "n_tokens")
+        got.groupBy(*keep)
         .agg(F.collect_list("_part").alias("_parts"))
-        .filter(F.size("_parts") == F.col("n_tokens") - 1)
+        .filter(F.size("_parts") == F.col("n_tokens") - 2)
         .select(
             *key_cols,
             "field",
