@@ -9,6 +9,7 @@ for running on one machine.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -43,9 +44,13 @@ def checkpoint_dir(spark: SparkSession) -> str:
     that, the context's checkpoint directory).
 
     Streaming checkpoints and intermediate tables go below it, so a lost
-    executor or a restarted job finds them again. It must be set by the
-    cluster (or by the caller, for a local run)."""
-    d = spark.sparkContext.getConf().get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    executor or a restarted job finds them again. A cluster must set it; a
+    session on one machine gets a fresh temporary folder if it has none."""
+    sc = spark.sparkContext
+    d = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not d and sc.master.startswith("local") and not sc.master.startswith("local-cluster"):
+        d = tempfile.mkdtemp(prefix="textdex-")  # one machine: any folder is shared
+        sc.setCheckpointDir(d)
     if not d:
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for intermediate data")
     return d.rstrip("/")

@@ -21,7 +21,10 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one input table with its explicit schema; fails if it is missing."""
+    """Read one input table with its explicit schema; fails if it is missing.
+
+    All times are UTC, so the session is set to that zone."""
+    spark.conf.set("spark.sql.session.timeZone", "UTC")
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
