@@ -18,7 +18,7 @@ import os
 import random
 import zlib
 from collections import defaultdict
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -45,13 +45,12 @@ ELITE = 500
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def byte_tokenizer(ranks_file: str, special: str = "<|endoftext|>") -> Callable[[str], list[int]]:
+def byte_coding(ranks_file: str, special: str = "<|endoftext|>") -> tiktoken.Encoding:
     """A tokenizer from a file of ranked byte strings. The special string has
-    the id after the last rank, wherever it occurs."""
+    the id after the last rank."""
     with open(ranks_file, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    coding = tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={special: len(ranks)})
-    return lambda text: coding.encode(text, allowed_special="all")
+    return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={special: len(ranks)})
 
 
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
@@ -65,12 +64,12 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
     """
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_tokenizer(ranks_file)
+        coding = byte_coding(ranks_file)
         row = random.SystemRandom().getrandbits(63)
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*encode(text or ""), end_id], dtype="<u4")
+                ids = np.array([*coding.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
                 first = (len(ids) - 1) % capacity + 1
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):
