@@ -57,7 +57,7 @@ def count_section_tokens(docs: DataFrame, ranks_file: str, sections: str | None
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         coding = byte_coding(ranks_file)
-        widths = np.array([len(t) for t in coding.token_byte_values()] + [len("<|endoftext|>")], dtype=np.int64)
+        widths = np.array([len(coding.decode_single_token_bytes(i)) for i in range(coding.n_vocab)], dtype=np.int64)
         for batch in batches:
             columns: list[list] = [[], [], [], [], []]
             for doc_id, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
