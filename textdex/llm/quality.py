@@ -66,7 +66,8 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     facts = stored(counted.select(_place().alias("place"), *facts), "text-features")
     groups = stored(_groups(facts), "text-groups")
     estimates = _estimates(facts.join(groups, "place").drop("place"))
-    known = groups.join(estimates, "group").drop("group")
+    # Stored tables have a known size: Spark sends these few rows to the texts instead of dealing the texts by source.
+    known = stored(groups.join(estimates, "group").drop("group"), "text-estimates")
 
     judged = add_statistics(docs.drop("base_failed", "distance", "kept")).withColumn("_place", _place())
     for name, (f, _) in features().items():
@@ -121,7 +122,7 @@ def _estimates(facts: DataFrame) -> DataFrame:
         return stored(found, "text-estimates")
 
     # Start from the texts that are extreme in no single feature.
-    ranges = facts.groupBy("group").agg(*[F.percentile_approx(c, [0.1, 0.9], 1000).alias(f"_{c}") for c in names])
+    ranges = stored(facts.groupBy("group").agg(*[F.percentile_approx(c, [0.1, 0.9], 1000).alias(f"_{c}") for c in names]), "text-ranges")
     ordinary = F.lit(True)
     for c in names:
         ordinary &= F.col(c).between(F.col(f"_{c}")[0], F.col(f"_{c}")[1])
@@ -129,7 +130,7 @@ def _estimates(facts: DataFrame) -> DataFrame:
     for _ in range(STEPS):
         # A group without any such text starts from all it has.
         far = facts.join(estimates, "group", "left").withColumn("_far", F.coalesce(_squared_distance(names), F.lit(0.0)))
-        core = far.groupBy("group").agg(F.percentile_approx("_far", CORE, 1000).alias("_most"))
+        core = stored(far.groupBy("group").agg(F.percentile_approx("_far", CORE, 1000).alias("_most")), "text-cores")
         estimates = estimate(far.join(core, "group").where("_far <= _most"))
     return estimates
 
