@@ -118,13 +118,15 @@ class NearestExamples:
 
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and similarities of the ``k`` nearest examples that share
-        a term; equally near ones by position."""
+        a term. A block that can at best equal the last of them stays closed,
+        so which of equally near examples are found is up to the order of
+        blocks, the same in every run."""
         query = np.zeros(len(self.idf))
         query[terms] = weights
         bounds = weights @ self.peaks[terms]
         best, near = np.zeros(0, np.int64), np.zeros(0)
         for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(near) == k and bounds[block] < near[-1] - 1e-12):
+            if bounds[block] <= 0 or (len(near) == k and bounds[block] <= near[-1] + 1e-12):
                 break
             a, b = self.bounds[block], self.bounds[block + 1]
             first = block * BLOCK
@@ -148,10 +150,14 @@ class NearestExamples:
         votes, evidence = np.full(size, self.blank_vote), [[] for _ in range(size)]
         if len(self.labels):
             weights = self._weigh(rows, terms, counts)
+            seen: dict[bytes, tuple[float, list[int]]] = {}  # many texts have the same few terms
             for i, (a, b) in enumerate(zip(*_bounds_of(rows, size))):
                 if a < b:
-                    votes[i], best = self._vote(terms[a:b], weights[a:b])
-                    evidence[i] = self.ids[best[:3]].tolist()
+                    vector = terms[a:b].tobytes() + counts[a:b].tobytes()
+                    if vector not in seen:
+                        vote, best = self._vote(terms[a:b], weights[a:b])
+                        seen[vector] = vote, self.ids[best[:3]].tolist()
+                    votes[i], evidence[i] = seen[vector]
         return np.interp(votes, *self.knots), evidence
 
 
