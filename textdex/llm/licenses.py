@@ -113,8 +113,8 @@ def find_licenses(
     columns pass through.
 
     Sentences count whether they are wrapped over lines or stand on a line
-    without a full stop: the text is cut at sentence ends alone and at line
-    ends too. ``license`` is that of the first rule that holds, null if none
+    without a full stop: the text is cut once at sentence ends and blank lines,
+    and once at line ends too. ``license`` is that of the first rule that holds, null if none
     does. Null and empty texts have no sentences.
     """
     known = {normal(_inner_ends(s)): name for name, group in sentences.items() for s in group}
@@ -123,7 +123,7 @@ def find_licenses(
         raise ValueError(f"these sentences have none of the words that texts are searched for: {unmarked}")
     marked = F.lower("text").rlike("|".join(MARKERS))
     none = F.array().cast("array<string>")
-    whole = F.when(marked, sentence_ids("text", SENTENCE_END, known)).otherwise(none)
+    whole = F.when(marked, sentence_ids("text", rf"{SENTENCE_END}|\n\s*\n", known)).otherwise(none)
     lines = F.when(marked, sentence_ids("text", rf"{SENTENCE_END}|[\r\n]+", known)).otherwise(none)
     docs = docs.withColumn("_whole", F.coalesce(whole, none)).withColumn("_lines", F.coalesce(lines, none))
     first = F.lit(None).cast("string")

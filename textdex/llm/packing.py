@@ -216,7 +216,7 @@ def _from_fillings(lengths: list[int], capacity: int, elite: list[list[int]], ev
         by_length[lengths[i]].append(i)
     fixed = []
     for filling in rng.sample(elite, len(elite)):
-        if all(len(by_length[x]) >= filling.count(x) for x in filling):
+        while all(len(by_length[x]) >= filling.count(x) for x in filling):
             fixed.append([by_length[x].pop() for x in filling])
     rest = [i for pieces in by_length.values() for i in pieces]
     rng.shuffle(rest)
