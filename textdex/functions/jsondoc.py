@@ -57,6 +57,18 @@ def _single_value(text: Column) -> tuple[Column, Column]:
     return F.coalesce(parsed, F.lit(False)), F.try_element_at(items, F.lit(1))
 
 
+# An escaped surrogate, which stands for a character only next to its other half.
+_PAIR = r"\\u[dD][89abAB][0-9a-fA-F]{2}\\u[dD][c-fC-F][0-9a-fA-F]{2}"
+_HALF = r"\\u[dD][89a-fA-F][0-9a-fA-F]{2}"
+
+
+def _half_character(text: Column) -> Column:
+    """Whether a JSON text escapes half of a surrogate pair, which is no
+    character and cannot be stored."""
+    plain = F.replace(text, F.lit("\\\\"), F.lit("__"))  # an escaped backslash starts no escape
+    return F.coalesce(F.regexp_replace(plain, _PAIR, "").rlike(_HALF), F.lit(False))
+
+
 def _kind(v: Column) -> Column:
     return F.schema_of_variant(v)
 
@@ -101,6 +113,8 @@ _WS = re.compile(r"[ \t\r\n]*")
 
 def _one_value(text: str):
     """The single JSON value of a text, or raise ValueError."""
+    if re.search(_HALF, re.sub(_PAIR, "", text.replace("\\\\", "__"))):
+        raise ValueError("half a surrogate pair")
     decoder = json.JSONDecoder(object_pairs_hook=_Obj, parse_constant=_no_constant)
     start = _WS.match(text).end()
     value, end = decoder.raw_decode(text, start)
@@ -207,7 +221,7 @@ def decode_lines(df: DataFrame, text_col: str = "line") -> DataFrame:
     py = staged.filter(~F.col("_parsed") & F.col("_keys").isNotNull())
     v = F.col("_value")
     reason = (
-        F.when(~F.col("_parsed") | ~_is_object(v), F.lit(NOT_OBJECT))
+        F.when(~F.col("_parsed") | ~_is_object(v) | _half_character(text), F.lit(NOT_OBJECT))
         .when(_repeats_doc_key(F.col("_keys")), F.lit(DUPLICATE_FIELD))
         .when(~_fields_ok(v), F.lit(BAD_TYPE))
     )
@@ -240,7 +254,7 @@ def decode_payloads(df: DataFrame, text_col: str = "payload") -> DataFrame:
     elems = F.try_variant_get(v, "$", "array<variant>")
     is_array = F.coalesce(_kind(v).startswith("ARRAY<"), F.lit(False))
     good = F.forall(elems, lambda e: _is_object(e) & _fields_ok(e))
-    reason = F.when(~F.col("_parsed") | ~is_array, F.lit(NOT_ARRAY)).when(
+    reason = F.when(~F.col("_parsed") | ~is_array | _half_character(text), F.lit(NOT_ARRAY)).when(
         ~F.coalesce(good, F.lit(False)), F.lit(BAD_ELEMENT)
     )
     docs = F.transform(elems, lambda e: F.struct(_field(e, "title").alias("title"), _field(e, "body").alias("body")))

@@ -11,8 +11,11 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Accepted instant shape: date, `T` or `t`, time, optional fraction, then `Z`,
-# `z` or a +HH:MM / -HH:MM offset.
-RFC3339_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
+# `z` or an offset of up to 23:59. The whole text must have it.
+INSTANT = (
+    r"([0-9]{4}-[0-9]{2}-[0-9]{2}[Tt][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]+)?)"
+    r"(?:[Zz]|([+-])([01][0-9]|2[0-3]):([0-5][0-9]))"
+)
 
 
 def _utc_wall(ts: Column) -> Column:
@@ -40,8 +43,15 @@ def ingest_time() -> Column:
 def parse_instant(text: Column) -> Column:
     """Timestamp of an RFC 3339 instant, or null when the text has any other
     shape or names an impossible date."""
-    shaped = F.coalesce(text.rlike(RFC3339_PATTERN), F.lit(False))
-    return F.when(shaped, F.try_to_timestamp(F.upper(text))).otherwise(F.lit(None).cast("timestamp"))
+    pattern = rf"^{INSTANT}\z"
+    wall = F.try_to_timestamp(F.concat(F.upper(F.regexp_extract(text, pattern, 1)), F.lit("Z")))
+    # Spark's own parser takes offsets up to 18:00 only.
+    minutes = F.try_to_number(F.regexp_extract(text, pattern, 3), F.lit("99")) * 60 + F.try_to_number(
+        F.regexp_extract(text, pattern, 4), F.lit("99")
+    )
+    ahead = F.when(F.regexp_extract(text, pattern, 2) == "-", -minutes).otherwise(minutes)
+    offset = F.make_dt_interval(F.lit(0), F.lit(0), F.coalesce(ahead, F.lit(0)).cast("int"))
+    return F.when(text.rlike(pattern), wall - offset)
 
 
 def instant_second(text: Column) -> Column:

@@ -40,7 +40,6 @@ class Index:
         self._postings = postings
         self._term_stats = term_stats
         self._corpus_stats = corpus_stats
-        self._cached: list[DataFrame] = []
 
     @classmethod
     def from_documents(cls, documents: DataFrame) -> Index:
@@ -66,7 +65,7 @@ class Index:
     def term_stats(self) -> DataFrame:
         if self._term_stats is not None:
             return self._term_stats
-        return indexing.term_stats(self.postings)
+        return indexing.document_frequencies(self.documents)
 
     @property
     def corpus_stats(self) -> DataFrame:
@@ -93,19 +92,11 @@ class Index:
         For a saved index this is a filter (pushed into the scans). For a
         derived index the documents are tokenized once: each document field
         yields one length row plus the positions of the wanted terms, the
-        rows are aggregated in one shuffle on (field, term, doc_id), and the
-        result, small next to the corpus, is cached so that the postings,
-        term statistics and corpus statistics of one query share that single
-        pass. Call :meth:`release` to drop cached narrowings."""
+        rows are aggregated in one shuffle on (field, term, doc_id), which the
+        postings, term statistics and corpus statistics of one query can
+        share. Nothing is cached, so nothing has to be released."""
         if not self.derived:
-            post = _narrow(self._postings, terms)
-            ts = _narrow(self.term_stats, terms)
-            cs = self.corpus_stats
-            if not isinstance(terms, DataFrame):
-                # A literal term list bounds these to a query's own terms:
-                # small enough to keep for the query's several branches.
-                post, ts, cs = (self._keep(d) for d in (post, ts, cs))
-            return Index(self.documents, post, ts, cs)
+            return Index(self.documents, _narrow(self._postings, terms), _narrow(self.term_stats, terms), self.corpus_stats)
         fields = indexing.tokenized_fields(self.documents)
         marker = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("term")))
         positioned = F.transform(F.col("tokens"), lambda t, i: F.struct(i.alias("pos"), t.alias("term")))
@@ -123,30 +114,12 @@ class Index:
             rows = fields.select("doc_id", "field", "dl", F.explode(F.concat(marker, kept)).alias("t")).select(
                 "doc_id", "field", "dl", "t.pos", "t.term"
             )
-        agg = self._keep(
-            rows.groupBy("field", "term", "doc_id", "dl").agg(
-                F.count("pos").alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions")
-            )
+        agg = rows.groupBy("field", "term", "doc_id", "dl").agg(
+            F.count("pos").alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions")
         )
         post = agg.filter(F.col("term").isNotNull()).select("field", "term", "doc_id", "tf", "positions", "dl")
         lengths = agg.filter(F.col("term").isNull()).select("doc_id", "field", "dl")
-        return Index(
-            self.documents,
-            post,
-            self._keep(indexing.term_stats(post)),
-            self._keep(indexing.corpus_stats_from_lengths(lengths)),
-        )
-
-    def _keep(self, df: DataFrame) -> DataFrame:
-        kept = df.persist()
-        self._cached.append(kept)
-        return kept
-
-    def release(self) -> None:
-        """Unpersist the cached narrowings made by :meth:`narrowed`."""
-        for df in self._cached:
-            df.unpersist()
-        self._cached.clear()
+        return Index(self.documents, post, indexing.term_stats(post), indexing.corpus_stats_from_lengths(lengths))
 
     def term_stats_for(self, terms: Terms, fields: Sequence[str] = FIELDS) -> DataFrame:
         """Document frequencies of only the given terms."""

@@ -33,7 +33,9 @@ from textdex.plans import vocabulary as V
 from textdex.streaming import ingest as ST
 from textdex.session import work_path
 from textdex.sources import jsonl, push
-from textdex.sources.tables import read_documents, read_table, spread
+from textdex.sources.documents import stamp_create_at as stamp_documents
+from textdex.sources.documents import titled_texts
+from textdex.sources.tables import read_documents, read_table, spread, table_path
 
 DEFAULT_KEYS = ("常见问题", "with")
 DEFAULT_COMBINER = "OR"
@@ -400,6 +402,21 @@ def delete_documents(spark, tables_dir, out=None):
     return remaining.documents()
 
 
+def normalize_documents(spark, tables_dir):
+    """The plain texts of ``documents`` as titled documents, ready to index."""
+    return titled_texts(spark.read.schema("doc_id bigint, text string").parquet(table_path(tables_dir, "documents")))
+
+
+def stamp_create_at(spark, tables_dir):
+    """The ingest stamp of every pushed document, taken from the time its
+    request was received, as a timestamp and as the text a later delete takes."""
+    pushes = read_table(spark, tables_dir, "push_batches")
+    received = pushes.groupBy("request_id").agg(F.min("received_at").alias("received_at"))
+    docs = push.read_json_batches(pushes).select("request_id", "element_index").join(received, "request_id")
+    stamped = stamp_documents(docs, F.date_trunc("millisecond", F.col("received_at")))
+    return stamped.select("request_id", "element_index", "create_at", format_stamp(F.col("create_at")).alias("stamp"))
+
+
 # -- collections ------------------------------------------------------------
 
 

@@ -84,6 +84,13 @@ def term_stats(postings_df: DataFrame) -> DataFrame:
     return postings_df.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
 
 
+def document_frequencies(documents: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
+    """:func:`term_stats` straight from the documents: each field gives its
+    different tokens, so one shuffle of partial counts is all it takes."""
+    terms = tokenized_fields(documents, fields).select("field", F.explode(F.array_distinct("tokens")).alias("term"))
+    return terms.groupBy("field", "term").agg(F.count(F.lit(1)).alias("df"))
+
+
 def corpus_stats_from_lengths(lengths: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
     """n_docs, n_tokens and avgdl for every field, present even when the
     collection is empty. One global aggregate, so exactly one row reaches the

@@ -25,17 +25,12 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textdex.functions.timefmt import instant_second
+from textdex.functions.timefmt import INSTANT, instant_second
 from textdex.functions.tokens import py_tokens, tokens
 from textdex.index import Index
 from textdex.operators.indexing import bm25, idf
 from textdex.schemas import FIELDS, MATCHES
 
-_INSTANT = re.compile(
-    r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[Tt]([0-9]{2}):([0-9]{2}):([0-9]{2})(\.[0-9]+)?([Zz]|[+-][0-9]{2}:[0-9]{2})$"
-)
-
-
 def literal_tokens(lits: DataFrame, key_cols: Sequence[str], literal_col: str = "literal") -> DataFrame:
     """Tokenize literals: key_cols + token_pos, term, n_tokens."""
     return (
@@ -371,12 +366,11 @@ def match_term_range(
 
 def check_instant(ts: str) -> None:
     """Raise ValueError unless ts is an RFC 3339 instant naming a real time."""
-    m = _INSTANT.match(ts or "")
+    m = re.fullmatch(INSTANT, ts or "")
     if not m:
         raise ValueError(f"not an RFC 3339 instant: {ts!r}")
-    y, mo, d, h, mi, sec = (int(g) for g in m.groups()[:6])
     try:
-        datetime.datetime(y, mo, d, h, mi, sec)
+        datetime.datetime.strptime(m[1][:19].upper(), "%Y-%m-%dT%H:%M:%S")
     except ValueError as err:
         raise ValueError(f"not a valid instant: {ts!r}") from err
 

@@ -15,9 +15,10 @@ millions of requests still makes one directory per job, not per request.
 A commit's rows go to new ``commit_id`` partitions and its statistics are
 additive, so existing commits are never rewritten and readers sum the
 per-commit statistics. The ``batches`` rows are written last: readers only
-see committed work, which makes every batch all or nothing. Partitions are
-written with dynamic overwrite, so rerunning a commit with the same id
-replaces it instead of doubling it.
+see committed work, which makes every batch all or nothing. Each attempt at
+a commit writes under an id of its own, ``<commit>@<attempt>``; the attempt
+committed last is the one that counts. So rerunning a commit replaces it as a
+whole, and what a failed attempt left behind is never read.
 
 Deleting in place (:meth:`Collection.delete_batch`) is append-only too: a
 deletion batch writes tombstones plus negative statistics deltas for the
@@ -36,7 +37,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -102,6 +103,15 @@ class CollectionError(RuntimeError):
     """No collection at a path, or a write that would break one."""
 
 
+def _attempt(commit_id: str) -> str:
+    return f"{commit_id}@{uuid.uuid4().hex[:12]}"
+
+
+def _commit_of(attempt: str = "commit_id") -> Column:
+    """The commit that an attempt belongs to."""
+    return F.substring_index(attempt, "@", 1)
+
+
 def _write(df: DataFrame, path: str, partition_by: list[str], replace_all: bool = False) -> None:
     writer = df.write.mode("overwrite").partitionBy(*partition_by)
     if not replace_all:
@@ -153,7 +163,10 @@ class Collection:
 
     # -- reading ----------------------------------------------------------
     def committed(self) -> DataFrame:
-        return self._read("batches")
+        """The batches of the attempts that count."""
+        rows = self._read("batches")
+        last = rows.groupBy(_commit_of()).agg(F.max(F.struct("committed_at", "commit_id")).alias("last"))
+        return rows.join(last.select("last.commit_id"), "commit_id", "left_semi")
 
     def snapshot(self) -> tuple[list[str], list[str]]:
         """The committed commit ids, and those of them that delete.
@@ -165,28 +178,19 @@ class Collection:
         rows = (
             self.committed()
             .groupBy("commit_id")
-            .agg(F.max(F.col("max_doc_id").isNull() & (F.col("batch_id") == F.col("commit_id"))).alias("d"))
+            .agg(F.max(F.col("max_doc_id").isNull() & (F.col("batch_id") == _commit_of())).alias("d"))
             .collect()
         )
         return sorted(r["commit_id"] for r in rows), sorted(r["commit_id"] for r in rows if r["d"])
 
-    def _live(self, table: str, excluding_commit: str | None = None) -> DataFrame:
+    def _live(self, table: str) -> DataFrame:
         commits, deleting = getattr(self, "_pinned", None) or self.snapshot()
-        if excluding_commit is not None:
-            commits = [c for c in commits if c != excluding_commit]
-            deleting = [c for c in deleting if c != excluding_commit]
         rows = self._read(table).filter(F.col("commit_id").isin(commits))
         if table in ("documents", "postings") and deleting:
             gone = self._read("deletions").filter(F.col("commit_id").isin(deleting)).select("doc_id")
             rows = rows.join(gone, "doc_id", "left_anti")
         return rows
 
-    def tombstones(self, excluding: str | None = None) -> DataFrame:
-        """doc_ids removed by committed deletion batches."""
-        _, deleting = self.snapshot()
-        deleting = [c for c in deleting if c != excluding]
-        return self._read("deletions").filter(F.col("commit_id").isin(deleting)).select("doc_id")
-
     def documents(self, with_origin: bool = False) -> DataFrame:
         cols = ["doc_id", "title", "body", "create_at"]
         if with_origin:
@@ -227,18 +231,16 @@ class Collection:
         finally:
             self._pinned = None
 
-    def max_doc_id(self, excluding_commit: str | None = None) -> int:
-        rows = self.committed()
-        if excluding_commit is not None:
-            rows = rows.filter(F.col("commit_id") != excluding_commit)
-        row = rows.agg(F.max("max_doc_id").alias("m")).first()
+    def max_doc_id(self) -> int:
+        """The highest doc_id ever committed, replaced attempts included."""
+        row = self._read("batches").agg(F.max("max_doc_id").alias("m")).first()
         return -1 if row is None or row["m"] is None else int(row["m"])
 
     def committed_batches(self, excluding_commit: str | None = None) -> DataFrame:
         """batch_id of every committed batch (optionally ignoring one commit)."""
         rows = self.committed()
         if excluding_commit is not None:
-            rows = rows.filter(F.col("commit_id") != excluding_commit)
+            rows = rows.filter(_commit_of() != excluding_commit)
         return rows.select("batch_id")
 
     # -- writing ----------------------------------------------------------
@@ -252,7 +254,8 @@ class Collection:
         below depends on tables this job is changing; ``stable`` rows (given
         values from another table) are indexed from the written files.
         Returns the stored rows."""
-        commit_id = commit_id or new_batch_id("commit")
+        name = commit_id or new_batch_id("commit")
+        commit_id = _attempt(name)
         staged = docs.withColumn("commit_id", F.lit(commit_id)).select(*[f.name for f in DOC_FILE.fields])
         if stable:
             # Values are given, not generated: index straight from the
@@ -263,6 +266,9 @@ class Collection:
             ensure_checkpointing(self.spark)
             staged = staged.checkpoint(eager=True)
             _write(staged.sortWithinPartitions("doc_id"), self.path("documents"), ["commit_id"])
+        if staged.isEmpty():
+            self._commit_without_documents(name, commit_id)
+            return staged
         self._index_rows(staged)
         commit = staged.groupBy("commit_id", "batch_id").agg(
             F.count(F.lit(1)).alias("n_docs"),
@@ -272,51 +278,38 @@ class Collection:
         _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), self.path("batches"), ["commit_id"])
         return staged
 
+    def _commit_without_documents(self, name: str, commit_id: str) -> None:
+        commit = self.spark.createDataFrame([(name, 0, None, commit_id)], "batch_id string, n_docs bigint, max_doc_id bigint, commit_id string")
+        commit = commit.withColumn("committed_at", F.current_timestamp())
+        _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), self.path("batches"), ["commit_id"])
+
     def delete_batch(self, doomed: DataFrame, commit_id: str) -> DataFrame:
         """Remove the live documents whose doc_id is in ``doomed`` as one
         deletion batch; returns the removed doc_ids.
 
-        Writes tombstones and negative df / n_docs / n_tokens deltas, then
-        commits. Documents already removed are skipped, so applying the same
-        deletions twice changes nothing, and rerunning ``commit_id`` replaces
-        its own earlier attempt."""
+        Writes tombstones and negative df / n_docs / n_tokens deltas, counted
+        from the removed documents alone, then commits. Documents already
+        removed are skipped. A commit that is already there is not applied
+        again: a replay returns what it removed the first time."""
+        done = [c for c in self.snapshot()[0] if c.partition("@")[0] == commit_id]
+        if done:
+            return self._read("deletions").filter(F.col("commit_id").isin(done)).select("doc_id")
         ensure_checkpointing(self.spark)
-        live = self._live("documents", excluding_commit=commit_id).select("doc_id")
-        ids = (
-            doomed.select("doc_id")
-            .distinct()
-            .join(live, "doc_id", "left_semi")
-            .join(self.tombstones(excluding=commit_id), "doc_id", "left_anti")
-            .withColumn("commit_id", F.lit(commit_id))
-            .checkpoint(eager=True)
-        )
-        _write(ids, self.path("deletions"), ["commit_id"])
-        post = self._read("postings").join(ids.select("doc_id"), "doc_id", "left_semi")
-        ts = post.groupBy("field", "term").agg((-F.count(F.lit(1))).alias("df")).withColumn("commit_id", F.lit(commit_id))
+        attempt = _attempt(commit_id)
+        removed = self.documents().join(doomed.select("doc_id").distinct(), "doc_id", "left_semi")
+        removed = removed.withColumn("commit_id", F.lit(attempt)).checkpoint(eager=True)
+        _write(removed.select("doc_id", "commit_id"), self.path("deletions"), ["commit_id"])
+        parts = [F.struct(F.lit(f).alias("field"), tokens(F.coalesce(f, F.lit(""))).alias("toks")) for f in schemas.FIELDS]
+        fields = removed.select("commit_id", F.inline(F.array(*parts)))
+        ts = fields.select("commit_id", "field", F.explode(F.array_distinct("toks")).alias("term"))
+        ts = ts.groupBy("commit_id", "field", "term").agg((-F.count(F.lit(1))).alias("df"))
         _write(ts.select(*[f.name for f in TERM_STATS_FILE.fields]), self.path("term_stats"), ["commit_id"])
-        per_field = ids.agg(F.count(F.lit(1)).alias("n")).select(
-            F.explode(F.array(*[F.lit(f) for f in schemas.FIELDS])).alias("field"), "n"
-        )
-        toks = post.groupBy("field").agg(F.sum("tf").alias("t"))
-        cs = (
-            per_field.join(toks, "field", "left")
-            .select(
-                "field",
-                (-F.col("n")).cast("bigint").alias("n_docs"),
-                (-F.coalesce(F.col("t"), F.lit(0))).cast("bigint").alias("n_tokens"),
-                F.lit(commit_id).alias("commit_id"),
-            )
-        )
-        _write(cs, self.path("corpus_stats"), ["commit_id"])
-        commit = self.spark.createDataFrame([(commit_id,)], "commit_id string").select(
-            F.col("commit_id").alias("batch_id"),
-            F.lit(0).cast("bigint").alias("n_docs"),
-            F.lit(None).cast("bigint").alias("max_doc_id"),
-            F.current_timestamp().alias("committed_at"),
-            "commit_id",
+        cs = fields.groupBy("commit_id", "field").agg(
+            (-F.count(F.lit(1))).alias("n_docs"), (-F.sum(F.size("toks"))).cast("bigint").alias("n_tokens")
         )
-        _write(commit, self.path("batches"), ["commit_id"])
-        return ids.select("doc_id")
+        _write(cs.select(*[f.name for f in CORPUS_FILE.fields]), self.path("corpus_stats"), ["commit_id"])
+        self._commit_without_documents(commit_id, attempt)
+        return removed.select("doc_id")
 
     def _index_rows(self, written: DataFrame) -> None:
         """Write postings, term_stats and corpus_stats for written documents.
@@ -389,7 +382,7 @@ def bulk_load(spark: SparkSession, root: str, docs: DataFrame, batch_id: str | N
     """Create a collection at ``root`` (replacing one that is there) and
     load ``docs`` (title, body[, origin_id]) as one stamped batch.
 
-    Fails unless the stored count equals the input count."""
+    Returns the stored rows, for the caller to compare their count."""
     coll = Collection.create(spark, root)
     return append(coll, docs, batch_id)
 
@@ -399,7 +392,7 @@ def append(coll: Collection, docs: DataFrame, batch_id: str | None = None) -> Da
     batch (and commit), stamped with one ingest time; duplicates are kept.
     Rerunning with the same ``batch_id`` replaces that batch."""
     batch_id = batch_id or new_batch_id()
-    first = coll.max_doc_id(excluding_commit=batch_id) + 1
+    first = coll.max_doc_id() + 1
     cols = docs.columns
     clean = stamp_create_at(normalize_documents(docs, keep=("origin_id", "origin_pos")))
     staged = assign_ids(clean, first).select(
@@ -463,10 +456,14 @@ def remove_documents(coll: Collection, doomed: DataFrame, out_root: str) -> Coll
     )
     out.write_postings(post, commits)
     out.write_corpus_stats(kept_docs, commits)
-    commit = kept_docs.groupBy("commit_id", "batch_id").agg(
-        F.count(F.lit(1)).alias("n_docs"),
-        F.max("doc_id").alias("max_doc_id"),
-        F.current_timestamp().alias("committed_at"),
+    # Batches stay listed when all their documents are gone, so that none is taken in again and no id is used twice.
+    left = kept_docs.groupBy("commit_id", "batch_id").agg(F.count(F.lit(1)).alias("n_docs"))
+    commit = (
+        coll.committed()
+        .filter(F.col("max_doc_id").isNotNull())
+        .drop("n_docs")
+        .join(left, ["commit_id", "batch_id"], "left")
+        .withColumn("n_docs", F.coalesce("n_docs", F.lit(0).cast("bigint")))
     )
     _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), out.path("batches"), ["commit_id"])
     return out
@@ -491,7 +488,7 @@ def append_pushed(coll: Collection, batches: DataFrame, commit_id: str | None =
         F.col("element_index").alias("origin_pos"),
         F.concat(F.lit("push-"), F.col("request_id").cast("string")).alias("batch_id"),
     ).join(done, "batch_id", "left_anti")
-    rows = assign_ids(staged, coll.max_doc_id(excluding_commit=commit_id) + 1).select(
+    rows = assign_ids(staged, coll.max_doc_id() + 1).select(
         "doc_id", "title", "body", ingest_time().alias("create_at"), "batch_id", "origin_id", "origin_pos"
     )
     written = coll.write_batches(rows, commit_id)

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from textdex.functions.timefmt import format_create_at, instant_second
+from textdex.functions.tokens import literals, tokens
 from textdex.index import Index
-from textdex.operators.combine import keyword_matches
 
 
 def validate_delete_requests(requests: DataFrame) -> DataFrame:
@@ -35,25 +35,34 @@ def invalid_delete_requests(requests: DataFrame) -> DataFrame:
 
 
 def delete_pairs(index: Index, requests: DataFrame) -> DataFrame:
-    """(request_id, doc_id) for every valid request and each document it removes."""
+    """(request_id, doc_id) for every valid request and each document it removes.
+
+    Requests and documents meet on the second and the first token of one of
+    the key's literals; only then is the title searched for the whole literal.
+    Equal requests are resolved once."""
     checked = validate_delete_requests(requests).filter(F.col("valid"))
     reqs = requests.join(checked, "request_id").select("request_id", "title", "second")
-    as_search = reqs.select(
-        F.col("request_id").alias("query_id"),
-        F.array("title").alias("args"),
-        F.lit("OR").alias("combiner"),
-        F.array(F.lit("title")).alias("fields"),
+    wanted = (
+        reqs.select("title", "second")
+        .distinct()
+        .select("title", "second", F.explode(literals(F.col("title"))).alias("literal"))
+        .withColumn("phrase", tokens(F.col("literal")))
+        .withColumn("first", F.element_at("phrase", 1))
     )
-    matched = keyword_matches(index, as_search, F.col("fields")).select(
-        F.col("query_id").alias("request_id"), "doc_id"
+    named = index.documents.select(
+        "doc_id", F.date_trunc("second", F.col("create_at")).alias("second"), tokens(F.col("title")).alias("words")
     )
-    stamps = index.documents.select("doc_id", F.date_trunc("second", F.col("create_at")).alias("_sec"))
-    return (
-        matched.join(reqs.select("request_id", "second"), "request_id")
-        .join(stamps, "doc_id")
-        .filter(F.col("_sec") == F.col("second"))
-        .select("request_id", "doc_id")
+    named = named.join(wanted.select("second").distinct(), "second", "left_semi")
+    named = named.select("doc_id", "second", "words", F.explode(F.array_distinct("words")).alias("first"))
+    starts = F.sequence(F.lit(1), F.size("words") - F.size("phrase") + 1)
+    holds = F.exists(starts, lambda i: F.slice("words", i, F.size("phrase")) == F.col("phrase"))
+    found = (
+        named.join(wanted, ["second", "first"])
+        .where((F.size("words") >= F.size("phrase")) & F.when(F.size("words") >= F.size("phrase"), holds))
+        .select("title", "second", "doc_id")
+        .distinct()
     )
+    return reqs.join(found, ["title", "second"]).select("request_id", "doc_id")
 
 
 def delete_preview(index: Index, requests: DataFrame) -> DataFrame:

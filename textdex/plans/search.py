@@ -30,28 +30,9 @@ def _no_hits(index: Index) -> DataFrame:
     return index.sparkSession.createDataFrame([], HITS)
 
 
-# Largest hit list whose doc ids are resolved on the driver and pushed into
-# the document scan as a literal filter.
-PUSHED_IDS = 10_000
-
-
 def ranked(index: Index, matches: DataFrame, limit: int) -> DataFrame:
-    """top_k then fetch_documents.
-
-    For a saved collection and a limit of at most :data:`PUSHED_IDS`, the k
-    hits are computed first and their doc ids become a literal ``IN``
-    filter on the document scan: with documents stored sorted by doc_id,
-    Parquet statistics skip every row group without a hit, so a search
-    reads the text of its hits only, not of the whole collection."""
-    hits = top_k(matches, limit)
-    docs = index.documents
-    if not index.derived and limit <= PUSHED_IDS:
-        rows = hits.collect()
-        if not rows:
-            return _no_hits(index)
-        hits = index.sparkSession.createDataFrame(rows, hits.schema)
-        docs = docs.filter(F.col("doc_id").isin([r["doc_id"] for r in rows]))
-    return fetch_documents(docs, hits, max_hits=limit)
+    """top_k then fetch_documents: stored texts are read for the hits only."""
+    return fetch_documents(index.documents, top_k(matches, limit), max_hits=limit)
 
 
 def search_title_body(index: Index, keys: Sequence[str], combiner: str, limit: int) -> DataFrame:
