@@ -114,11 +114,11 @@ class Index:
             rows = fields.select("doc_id", "field", "dl", F.explode(F.concat(marker, kept)).alias("t")).select(
                 "doc_id", "field", "dl", "t.pos", "t.term"
             )
-        agg = rows.groupBy("field", "term", "doc_id", "dl").agg(
-            F.count("pos").alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions")
-        )
-        post = agg.filter(F.col("term").isNotNull()).select("field", "term", "doc_id", "tf", "positions", "dl")
-        lengths = agg.filter(F.col("term").isNull()).select("doc_id", "field", "dl")
+        # Told apart by their positions alone, the parts below need the same shuffle, which Spark then runs once.
+        agg = rows.groupBy("field", "term", "doc_id", "dl").agg(F.array_sort(F.collect_list("pos")).alias("positions"))
+        held = F.size("positions")
+        post = agg.filter(held > 0).select("field", "term", "doc_id", held.cast("bigint").alias("tf"), "positions", "dl")
+        lengths = agg.filter(held == 0).select("doc_id", "field", "dl")
         return Index(self.documents, post, indexing.term_stats(post), indexing.corpus_stats_from_lengths(lengths))
 
     def term_stats_for(self, terms: Terms, fields: Sequence[str] = FIELDS) -> DataFrame:
