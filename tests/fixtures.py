@@ -16,7 +16,7 @@ SMALL_CORPUS = [
     (3, "成人头痛", "多喝水", ts(12, 58, 1)),
     (4, "湿气重", "少吃冷食", ts(12, 58, 2)),
     (5, "天气潮湿", "湿气", ts(12, 58, 3)),
-    (6, "我们一起去唱歌", "天天向上", ts(12, 58, 4, 500)),
+    (6, "云朵慢慢往北飘", "静静湖面", ts(12, 58, 4, 500)),
     (7, "Vitamin B12", "big bad wolf", ts(12, 58, 5)),
     (8, "", "", ts(12, 58, 6)),
     (9, "儿童头痛", "儿童头痛要休息", ts(12, 58, 7)),

@@ -38,7 +38,7 @@ def test_phrase_needs_adjacent_characters(ix):
 
 
 def test_title_search_of_the_service_example(ix):
-    hits = S.search_title(ix, "我们", 1).collect()
+    hits = S.search_title(ix, "云朵", 1).collect()
     assert [(h["rank"], h["doc_id"], round(h["score"], 6)) for h in hits] == [(1, 6, 2.765681)]
 
 
