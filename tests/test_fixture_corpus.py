@@ -43,7 +43,7 @@ def test_title_search_of_the_service_example(ix):
 
 
 def test_terms_are_exact(ix):
-    assert scored(M.match_term(ix, "body", "天")) == [(6, 2.60854)]
+    assert scored(M.match_term(ix, "body", "静")) == [(6, 2.60854)]
     assert scored(C.combine_or(ix, ["Vitamin"])) == [(7, 2.049567)]
     assert scored(C.combine_or(ix, ["vitamin", "B"])) == []
 
@@ -61,7 +61,7 @@ def test_proximity_and_prefix(ix):
 
 
 def test_constant_score_matches(ix):
-    assert ids(M.match_term_set(ix, "title", ["湿", "歌", "湿"])) == [4, 5, 6]
+    assert ids(M.match_term_set(ix, "title", ["湿", "飘", "湿"])) == [4, 5, 6]
     assert ids(M.match_term_range(ix, "title", "A", "C")) == [7]
     assert ids(M.match_time(ix, "2023-12-22T12:58:00Z")) == [1, 2]
     assert ids(M.match_time(ix, "2023-12-22t20:58:00.999+08:00")) == [1, 2]
