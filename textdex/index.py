@@ -85,7 +85,7 @@ class Index:
         token_rows = indexing.positioned_tokens(self.documents, fields)
         return indexing.postings_from_tokens(_narrow(token_rows, terms))
 
-    def narrowed(self, terms: Terms) -> Index:
+    def narrowed(self, terms: Sequence[str]) -> Index:
         """An index that holds only the postings of ``terms``, with the
         collection-wide statistics intact.
 
@@ -100,20 +100,11 @@ class Index:
         fields = indexing.tokenized_fields(self.documents)
         marker = F.array(F.struct(F.lit(None).cast("int").alias("pos"), F.lit(None).cast("string").alias("term")))
         positioned = F.transform(F.col("tokens"), lambda t, i: F.struct(i.alias("pos"), t.alias("term")))
-        if isinstance(terms, DataFrame):
-            wanted = terms.select("field", "term").distinct().withColumn("_want", F.lit(True))
-            rows = (
-                fields.select("doc_id", "field", "dl", F.explode(F.concat(marker, positioned)).alias("t"))
-                .select("doc_id", "field", "dl", "t.pos", "t.term")
-                .join(wanted, ["field", "term"], "left")
-                .filter(F.col("pos").isNull() | F.col("_want"))
-            )
-        else:
-            want = F.array(*[F.lit(t) for t in sorted(set(terms or []))])
-            kept = F.filter(positioned, lambda x: F.array_contains(want, x["term"]))
-            rows = fields.select("doc_id", "field", "dl", F.explode(F.concat(marker, kept)).alias("t")).select(
-                "doc_id", "field", "dl", "t.pos", "t.term"
-            )
+        want = F.array(*[F.lit(t) for t in sorted(set(terms))])
+        kept = F.filter(positioned, lambda x: F.array_contains(want, x["term"]))
+        rows = fields.select("doc_id", "field", "dl", F.explode(F.concat(marker, kept)).alias("t")).select(
+            "doc_id", "field", "dl", "t.pos", "t.term"
+        )
         # Told apart by their positions alone, the parts below need the same shuffle, which Spark then runs once.
         agg = rows.groupBy("field", "term", "doc_id", "dl").agg(F.array_sort(F.collect_list("pos")).alias("positions"))
         held = F.size("positions")
@@ -128,7 +119,9 @@ class Index:
             if set(fields) != set(FIELDS):
                 base = base.filter(F.col("field").isin(list(fields)))
             return _narrow(base, terms)
-        return indexing.term_stats(self.postings_for(terms, fields))
+        held = indexing.tokenized_fields(self.documents, fields)
+        held = held.select("field", F.explode(F.array_distinct("tokens")).alias("term"))
+        return indexing.term_stats(_narrow(held, terms))
 
 
 def _narrow(df: DataFrame, terms: Terms) -> DataFrame:

@@ -308,6 +308,11 @@ def zero_hit_requests(spark, tables_dir):
     return B.zero_hit_requests(index(spark, tables_dir), *_requests(spark, tables_dir))
 
 
+def document_exposure(spark, tables_dir):
+    """How many requests return each document and its best rank, to find documents that users never see."""
+    return B.document_exposure(index(spark, tables_dir), *_requests(spark, tables_dir))
+
+
 def export_results_json(spark, tables_dir, out=None):
     """A JSON success or failure envelope per request, written to a folder and read back."""
     results = B.export_results(index(spark, tables_dir), *_requests(spark, tables_dir))

@@ -11,7 +11,7 @@ Everything runs as one plan over a requests table ``(query_id, args, ...)``:
 
 1. requests explode into (query_id, key_pos, literal_pos, literal, field);
 2. the distinct (literal, field) pairs of all requests are scored once with
-   :func:`~textdex.operators.matching.score_literals`, so repeated requests
+   :func:`~textdex.operators.phrases.score_phrases`, so repeated requests
    and shared words cost nothing extra;
 3. the per-literal scores join back to the requests, giving the explain rows;
 4. one aggregate per (query_id, doc_id) adds the scores and counts the keys
@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from textdex.functions.tokens import literals, py_literals, py_tokens
 from textdex.index import Index
 from textdex.operators.matching import literal_tokens, score_literals
+from textdex.operators.phrases import score_phrases
 from textdex.schemas import FIELDS
 
 COMBINERS = ("AND", "OR")
@@ -63,23 +64,22 @@ def request_literals(requests: DataFrame, fields: Column | Sequence[str] = FIELD
     )
 
 
-def literal_scores(index: Index, req_lits: DataFrame, terms_hint=None, lit_tokens: DataFrame | None = None) -> DataFrame:
-    """Score each distinct (literal, field) once: literal, field, doc_id, tf, score."""
-    if lit_tokens is None:
-        distinct = req_lits.select("literal", "field").distinct()
-        lit_tokens = literal_tokens(distinct, ["literal", "field"])
-    return score_literals(index, lit_tokens, ["literal"], terms_hint=terms_hint)
-
-
-def explain_rows(index: Index, req_lits: DataFrame, terms_hint=None, lit_tokens: DataFrame | None = None) -> DataFrame:
+def explain_rows(req_lits: DataFrame, scored: DataFrame) -> DataFrame:
     """query_id, n_keys, is_and, key_pos, literal_pos, field, doc_id, tf,
-    score: one row per literal that matches a document field."""
-    scored = literal_scores(index, req_lits, terms_hint, lit_tokens)
+    score: one row per request literal that matches a document field, given
+    the scores of each distinct (literal, field)."""
     return req_lits.join(scored, ["literal", "field"]).select(
         "query_id", "n_keys", "is_and", "key_pos", "literal_pos", "field", "doc_id", "tf", "score"
     )
 
 
+def explain_requests(index: Index, requests: DataFrame, fields: Column | Sequence[str] = FIELDS) -> DataFrame:
+    """:func:`explain_rows` of a table of requests (query_id, args, combiner)."""
+    req_lits = request_literals(requests, fields)
+    phrases = req_lits.select("field", F.col("literal").alias("phrase"), F.lit(False).alias("open_end")).distinct()
+    return explain_rows(req_lits, score_phrases(index, phrases).withColumnRenamed("phrase", "literal"))
+
+
 def combine(explain: DataFrame) -> DataFrame:
     """Per request and document: the summed score, keeping AND requests'
     documents only when every key hit. Output: query_id, doc_id, score."""
@@ -89,15 +89,10 @@ def combine(explain: DataFrame) -> DataFrame:
     return agg.filter(~F.col("is_and") | (F.col("_hit") == F.col("n_keys"))).select("query_id", "doc_id", "score")
 
 
-def keyword_matches(
-    index: Index,
-    requests: DataFrame,
-    fields: Column | Sequence[str] = FIELDS,
-    terms_hint=None,
-) -> DataFrame:
+def keyword_matches(index: Index, requests: DataFrame, fields: Column | Sequence[str] = FIELDS) -> DataFrame:
     """Matches of a table of requests (query_id, args, combiner):
     query_id, doc_id, score. The combiner must already be valid."""
-    return combine(explain_rows(index, request_literals(requests, fields), terms_hint))
+    return combine(explain_requests(index, requests, fields))
 
 
 # -- single requests --------------------------------------------------------
@@ -147,7 +142,7 @@ def single_literals(
 def single_explain(index: Index, keys: Sequence[str], combiner: str, fields: Sequence[str] = FIELDS) -> DataFrame:
     """Explain rows of one request (see :func:`explain_rows`)."""
     req_lits, lit_toks = single_literals(index, keys, combiner, fields)
-    return explain_rows(index, req_lits, keys_hint(keys), lit_toks)
+    return explain_rows(req_lits, score_literals(index, lit_toks, ["literal"], keys_hint(keys)))
 
 
 def _matches(index: Index, keys: Sequence[str], combiner: str, fields=FIELDS) -> DataFrame:
@@ -226,7 +221,7 @@ def boost_matches(index: Index, clauses: Sequence[tuple[str, str, float]]) -> Da
     cl = spark.createDataFrame(rows, "clause int, field string, literal string, weight double")
     toks = literal_tokens(cl, ["clause", "field", "weight"])
     hint = sorted({t for _, _, lit, _ in rows for t in py_tokens(lit)})
-    scored = score_literals(index, toks.drop("weight"), ["clause"], terms_hint=hint)
+    scored = score_literals(index, toks.drop("weight"), ["clause"], hint)
     return (
         scored.join(F.broadcast(cl.select("clause", "weight")), "clause")
         .groupBy("doc_id")

@@ -2,11 +2,12 @@
 
 Each returns ``matches``: one row per document, ``doc_id`` and ``score``.
 
-The engine under all literal matching is :func:`score_literals`. It takes a
-table of literals (any id columns plus ``field``, ``token_pos``, ``term`` and
+The engine under the literals of one request is :func:`score_literals`
+(:mod:`textdex.operators.phrases` serves whole tables of them). It takes the
+literals' tokens (any id columns plus ``field``, ``token_pos``, ``term`` and
 ``n_tokens``) and scores every literal in every document field in one plan:
 
-* the index is narrowed to the literal terms first (scan filter or semi-join);
+* the index is narrowed to the literal terms first, by a filter on the scan;
 * a one-token literal is a term match and needs no further shuffle;
 * a longer literal is a phrase: its tokens' position arrays are gathered per
   (literal, field, document), shifted by their offset in the literal and
@@ -68,91 +69,27 @@ def literal_idf(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str]) ->
     )
 
 
-def literal_frequencies(
-    index: Index, lit_tokens: DataFrame, key_cols: Sequence[str], drive_by_rarity: bool = True
-) -> DataFrame:
+def literal_frequencies(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str]) -> DataFrame:
     """tf of each literal in each document field: key_cols + field, doc_id,
-    dl, tf. ``index`` should already be narrowed to the literal terms.
-
-    With ``drive_by_rarity`` (tables of literals) a phrase is driven by its
-    rarest token: only the documents that hold that token become
-    candidates, and the position lists of the other tokens are fetched for
-    those candidates alone (a join on field, term and doc_id), so a phrase
-    made of common characters never multiplies every posting of every one
-    of its tokens. Without it (the literals of one request, whose narrowed
-    postings are already small) all position lists are gathered in one
-    aggregate."""
-    post = index.postings
-    joined_single = lit_tokens.filter(F.col("n_tokens") == 1).join(post, ["field", "term"])
-    single = joined_single.select(*key_cols, "field", "doc_id", "dl", "tf")
-    if not drive_by_rarity:
-        multi = (
-            lit_tokens.filter(F.col("n_tokens") > 1)
-            .join(post, ["field", "term"])
-            .groupBy(*key_cols, "field", "doc_id", "dl", "n_tokens")
-            .agg(F.collect_list(F.struct("token_pos", "positions")).alias("occ"))
-            .filter(F.size("occ") == F.col("n_tokens"))
-            .select(*key_cols, "field", "doc_id", "dl", F.size(phrase_starts(F.col("occ"))).cast("bigint").alias("tf"))
-            .filter(F.col("tf") > 0)
-        )
-        return single.unionByName(multi)
-
-    multi_toks = lit_tokens.filter(F.col("n_tokens") > 1).join(index.term_stats, ["field", "term"])
-    by_rarity = Window.partitionBy(*key_cols, "field").orderBy(F.col("df").asc(), F.col("token_pos").asc())
-    ranked = multi_toks.withColumn("_r", F.row_number().over(by_rarity))
-    anchor = ranked.filter(F.col("_r") == 1).select(*key_cols, "field", "term", "token_pos", "n_tokens")
-    second = ranked.filter(F.col("_r") == 2).select(*key_cols, "field", "term", "token_pos")
-    rest = ranked.filter(F.col("_r") > 2).select(*key_cols, "field", "term", "token_pos")
-    positions = post.select("field", "term", "doc_id", "positions")
-    keep = [*key_cols, "field", "doc_id", "dl", "n_tokens"]
-
-    def shifted_cols() -> Column:
-        return _shifted(F.struct(F.col("token_pos"), F.col("positions")))
-
-    # Each candidate carries the anchor token's start positions. The second
-    # rarest token is intersected first, so only candidates where the two
-    # rarest tokens sit at the right distance fetch the remaining tokens;
-    # each of those is intersected with the surviving starts on arrival.
-    cand = anchor.join(post, ["field", "term"]).select(*keep, shifted_cols().alias("_starts"))
-    survivors = (
-        second.join(cand, [*key_cols, "field"])
-        .join(positions, ["field", "term", "doc_id"])
-        .select(*keep, F.array_intersect("_starts", shifted_cols()).alias("_starts"))
-        .filter(F.size("_starts") > 0)
-    )
-    pairs = survivors.filter(F.col("n_tokens") == 2).select(
-        *key_cols, "field", "doc_id", "dl", F.size("_starts").cast("bigint").alias("tf")
-    )
-    got = (
-        rest.join(survivors.filter(F.col("n_tokens") > 2), [*key_cols, "field"])
-        .join(positions, ["field", "term", "doc_id"])
-        .select(*keep, F.array_intersect("_starts", shifted_cols()).alias("_part"))
-        .filter(F.size("_part") > 0)
-    )
-    longer = (
-        got.groupBy(*keep)
-        .agg(F.collect_list("_part").alias("_parts"))
-        .filter(F.size("_parts") == F.col("n_tokens") - 2)
-        .select(
-            *key_cols,
-            "field",
-            "doc_id",
-            "dl",
-            F.size(
-                F.aggregate("_parts", F.element_at("_parts", 1), lambda acc, x: F.array_intersect(acc, x))
-            ).cast("bigint").alias("tf"),
-        )
+    dl, tf. ``index`` should already be narrowed to the literal terms."""
+    held = lit_tokens.join(index.postings, ["field", "term"])
+    single = held.filter(F.col("n_tokens") == 1).select(*key_cols, "field", "doc_id", "dl", "tf")
+    multi = (
+        held.filter(F.col("n_tokens") > 1)
+        .groupBy(*key_cols, "field", "doc_id", "dl", "n_tokens")
+        .agg(F.collect_list(F.struct("token_pos", "positions")).alias("occ"))
+        .filter(F.size("occ") == F.col("n_tokens"))
+        .select(*key_cols, "field", "doc_id", "dl", F.size(phrase_starts(F.col("occ"))).cast("bigint").alias("tf"))
         .filter(F.col("tf") > 0)
     )
-    multi = pairs.unionByName(longer)
     return single.unionByName(multi)
 
 
-def score_literals(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str], terms_hint=None) -> DataFrame:
+def score_literals(index: Index, lit_tokens: DataFrame, key_cols: Sequence[str], terms: Sequence[str]) -> DataFrame:
     """BM25 score of every literal in every field where it matches:
-    key_cols + field, doc_id, tf, score."""
-    index = index.narrowed(terms_hint if terms_hint is not None else lit_tokens.select("field", "term"))
-    freqs = literal_frequencies(index, lit_tokens, key_cols, drive_by_rarity=terms_hint is None)
+    key_cols + field, doc_id, tf, score. ``terms`` are the literals' tokens."""
+    index = index.narrowed(terms)
+    freqs = literal_frequencies(index, lit_tokens, key_cols)
     idfs = literal_idf(index, lit_tokens, key_cols)
     return (
         freqs.join(idfs, [*key_cols, "field"])
@@ -185,7 +122,7 @@ def match_literal(index: Index, literal: str, fields: Iterable[str] = FIELDS) ->
     if not toks:
         return _empty(index)
     lit_toks = _literal_frame(index, literal, fields)
-    scored = score_literals(index, lit_toks, ["lit_id"], terms_hint=toks)
+    scored = score_literals(index, lit_toks, ["lit_id"], toks)
     return scored.groupBy("doc_id").agg(F.sum("score").alias("score"))
 
 

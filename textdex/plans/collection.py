@@ -25,8 +25,8 @@ deletion batch writes tombstones plus negative statistics deltas for the
 removed documents, so live statistics stay a plain sum over batches and a
 stream of deletions never rewrites the collection.
 
-Postings are sorted by (term, doc_id) within each file so that Parquet
-min/max statistics let a term lookup skip row groups.
+Postings are stored by ranges of (term, doc_id), so that Parquet min/max
+statistics let a term lookup skip files and row groups.
 
 Documents get their index built from the written rows (read back), so doc
 ids and stamps are evaluated exactly once. A job never overwrites a path it
@@ -337,11 +337,11 @@ class Collection:
     def write_postings(self, post: DataFrame, commits: list[str]) -> None:
         """Write postings and the per-commit term_stats counted from them.
 
-        Rows stay where the postings aggregation put them (hashed on field,
-        term and doc_id, so no term lands in one task) and are sorted by
-        term within each file, which keeps Parquet row-group statistics
-        narrow for term lookups."""
-        ordered = post.select(*[f.name for f in POSTINGS_FILE.fields]).sortWithinPartitions("field", "term", "doc_id")
+        Each file holds one range of (term, doc_id), so that a term lookup
+        opens only the files with that term, and a frequent term spreads over
+        several files."""
+        by = ["commit_id", "field", "term", "doc_id"]
+        ordered = post.select(*[f.name for f in POSTINGS_FILE.fields]).repartitionByRange(*by).sortWithinPartitions(*by)
         _write(ordered, self.path("postings"), ["commit_id", "field"])
         written = self._read("postings").filter(F.col("commit_id").isin(commits))
         ts = written.groupBy("commit_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
