@@ -3,7 +3,7 @@
 Each job takes a SparkSession and the folder holding the input tables
 (``kb_docs.parquet``, ``doc_lines.parquet``, ``push_batches.parquet``,
 ``keyword_requests.parquet``, ``title_requests.parquet``,
-``delete_requests.parquet``) and returns a DataFrame. ``kb_docs`` is the
+``delete_requests.parquet``, ``form_requests.parquet``) and returns a DataFrame. ``kb_docs`` is the
 stored collection; jobs that search it derive the index from it on the fly.
 Jobs that write (collections, exports) put their output in a fresh folder
 below the session's ``spark.checkpoint.dir``, or below ``out`` when given.
@@ -28,6 +28,7 @@ from textdex.operators import ranking as R
 from textdex.plans import batch as B
 from textdex.plans import collection as CO
 from textdex.plans import deletes as D
+from textdex.plans import forms as FO
 from textdex.plans import search as S
 from textdex.plans import vocabulary as V
 from textdex.streaming import ingest as ST
@@ -313,6 +314,15 @@ def document_exposure(spark, tables_dir):
     return B.document_exposure(index(spark, tables_dir), *_requests(spark, tables_dir))
 
 
+def search_forms(spark, tables_dir, rejected_out=None):
+    """Hits of every valid structured request; the ids of invalid ones are
+    listed with the reason in a side table."""
+    requests = read_table(spark, tables_dir, "form_requests")
+    rejected = FO.validate_form_requests(requests).where("reason IS NOT NULL").select("query_id", "reason")
+    rejected.write.mode("overwrite").parquet(_out(spark, "forms-rejected", rejected_out))
+    return FO.search_forms(index(spark, tables_dir), requests)
+
+
 def export_results_json(spark, tables_dir, out=None):
     """A JSON success or failure envelope per request, written to a folder and read back."""
     results = B.export_results(index(spark, tables_dir), *_requests(spark, tables_dir))
@@ -524,6 +534,26 @@ def lifecycle_check(spark, tables_dir, out=None):
 B_KEYWORD_SCHEMA = "query_id bigint, asked_at timestamp, args array<string>, combiner string, limit bigint"
 
 
+def restore_collection_at(spark, tables_dir, at="2024-02-15T00:00:00Z", out=None):
+    """The collection as it stood at an instant, written with its index to a
+    new location from the logs of added, pushed and deleted documents."""
+    logs = (read_table(spark, tables_dir, name) for name in ("kb_docs", "push_batches", "delete_requests"))
+    return CO.restore(spark, _out(spark, "restored", out), at, *logs).documents()
+
+
+def import_jsonl_files(spark, folder, out=None):
+    """Import a folder of JSON-lines files into a new collection; returns each
+    document with its file and line."""
+    return CO.import_line_files(spark, _out(spark, "imported", out), folder)
+
+
+def export_jsonl_files(spark, tables_dir, out=None):
+    """Write the kb_docs collection as JSON-lines files; returns them read back."""
+    folder = _out(spark, "jsonl", out)
+    jsonl.write_jsonl(documents(spark, tables_dir), folder)
+    return spark.read.schema("title string, body string, create_at string").option("lineSep", "\n").json(folder)
+
+
 # -- streams ----------------------------------------------------------------
 
 

@@ -42,11 +42,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from textdex import schemas
-from textdex.functions.timefmt import ingest_time
+from textdex.functions.timefmt import ingest_time, parse_instant
 from textdex.functions.tokens import tokens
 from textdex.index import Index
+from textdex.operators.matching import check_instant
+from textdex.plans.deletes import delete_pairs
 from textdex.session import ensure_checkpointing
 from textdex.sources.documents import normalize_documents, stamp_create_at
+from textdex.sources.jsonl import read_jsonl, read_line_files
+from textdex.sources.push import read_json_batches
 
 DOC_FILE = T.StructType(
     [
@@ -422,6 +426,56 @@ def import_documents(coll: Collection, docs: DataFrame, batch_id: str = "import"
     return coll.write_batches(staged, batch_id, stable=True)
 
 
+def import_line_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
+    """Create a collection at ``root`` (replacing one that is there) from all
+    JSON-lines files of a folder, as one batch; fail unless every accepted
+    line is stored. Returns file_name, line_no, doc_id, title and body. Lines
+    keep their doc_id when the same folder is imported again."""
+    lines = read_line_files(spark, folder)
+    accepted = read_jsonl(lines)
+    coll = Collection.create(spark, root)
+    stamped = stamp_create_at(accepted.withColumnRenamed("line_id", "doc_id"))
+    import_documents(coll, stamped)
+    stored, expected = coll.documents(), accepted.count()
+    if (n := stored.count()) != expected:
+        raise CollectionError(f"stored {n} documents, expected {expected}")
+    places = lines.select(F.col("line_id").alias("doc_id"), "file_name", "line_no")
+    return stored.join(places, "doc_id").select("file_name", "line_no", "doc_id", "title", "body")
+
+
+def restore(
+    spark: SparkSession, root: str, at: str, added: DataFrame, pushes: DataFrame, deletes: DataFrame
+) -> Collection:
+    """Write the collection as it stood at the instant ``at`` to a new root.
+
+    ``added`` holds documents by their creation time, ``pushes`` the pushed
+    requests and ``deletes`` the deletion requests, which remove only what was
+    there when they were asked. Events after ``at`` don't count."""
+    check_instant(at)
+    until = parse_instant(F.lit(at))
+    ensure_checkpointing(spark)
+    received = pushes.groupBy("request_id").agg(F.min("received_at").alias("since")).where(F.col("since") <= until)
+    pushed = read_json_batches(pushes).join(received, "request_id")
+    top = added.agg(F.max("doc_id")).first()[0]
+    pushed = assign_ids(pushed, 0 if top is None else top + 1)
+    docs = added.where(F.col("create_at") <= until).withColumn("since", F.col("create_at"))
+    docs = docs.unionByName(
+        stamp_create_at(pushed, F.date_trunc("millisecond", "since")).select("doc_id", "title", "body", "create_at", "since")
+    ).checkpoint()
+    # Of equal deletions the latest removes all that the earlier ones do.
+    asked = deletes.where(F.col("asked_at") <= until).groupBy("title", "ts")
+    asked = asked.agg(F.max("asked_at").alias("asked_at"), F.min("request_id").alias("request_id"))
+    removed = (
+        delete_pairs(Index.from_documents(docs), asked)
+        .join(asked.select("request_id", "asked_at"), "request_id")
+        .join(docs.select("doc_id", "since"), "doc_id")
+        .where("since <= asked_at")
+    )
+    coll = Collection.create(spark, root)
+    import_documents(coll, docs.join(removed, "doc_id", "left_anti"), "restore")
+    return coll
+
+
 def reindex(coll: Collection) -> DataFrame:
     """Rebuild postings, term_stats and corpus_stats from the stored
     documents, replacing earlier ones; returns corpus_stats read back.
@@ -476,8 +530,6 @@ def append_pushed(coll: Collection, batches: DataFrame, commit_id: str | None =
     A rejected request adds nothing; a redelivered one (same request_id, in
     this log or already committed) adds nothing again. Returns the added
     rows: request_id, element_index, doc_id, title, body, create_at."""
-    from textdex.sources.push import read_json_batches
-
     commit_id = commit_id or new_batch_id("push")
     docs = read_json_batches(batches)
     done = coll.committed_batches(excluding_commit=commit_id)

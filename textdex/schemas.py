@@ -75,6 +75,12 @@ TITLE_REQUESTS = T.StructType(
     ]
 )
 
+FORM_REQUESTS = (
+    "query_id bigint, asked_at timestamp, groups array<struct<occur: string, boost: double, clauses: array<struct<"
+    "occur: string, boost: double, form: string, field: string, text: string, terms: array<string>, "
+    "lo: string, hi: string, bounds: string, slop: bigint>>>>, limit bigint"
+)
+
 DELETE_REQUESTS = T.StructType(
     [
         T.StructField("request_id", T.LongType()),

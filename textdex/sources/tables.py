@@ -12,6 +12,7 @@ TABLE_SCHEMAS = {
     "push_batches": schemas.PUSH_BATCHES,
     "keyword_requests": schemas.KEYWORD_REQUESTS,
     "title_requests": schemas.TITLE_REQUESTS,
+    "form_requests": schemas.FORM_REQUESTS,
     "delete_requests": schemas.DELETE_REQUESTS,
 }
 
