@@ -165,7 +165,8 @@ def test_chat_windows_read_back(spark):
         rows += [(conv, turn, role, say()) for turn, role in enumerate(roles)]
     rows += [(50, t, "assistant", "word " * 30) for t in range(600)] + [(51, 0, None, None), (51, None, "user", "last"), (52, 0, "user", "x" * 9000)]
     turns = spark.createDataFrame([(*r, "extra") for r in rows], "conv_id long, turn int, role string, text string, window string")
-    windows = chat.chat_windows(turns, budget=300, history=60)
+    turns = turns.selectExpr("*", "ceil(octet_length(text) / 3) + 4 AS n")  # 54 for each turn of the long one
+    windows = chat.chat_windows(turns, budget=300, history=60, tokens="n")
     said = collections.defaultdict(list)
     for conv, turn, role, text in sorted(rows, key=lambda r: (r[0], r[1] is None, r[1] or 0)):
         said[conv].append((role or "", text or ""))
@@ -182,3 +183,34 @@ def test_chat_windows_read_back(spark):
     long = windows.where("conv_id = 50").orderBy("window").collect()
     assert all(w.n_repeated >= 1 for w in long[1:]) and len(long) > 50
     assert chat.read_back(chat.chat_windows(turns.limit(0))).collect() == []
+
+
+def test_chat_windows_keep_to_the_budget_in_real_tokens(spark):
+    """Made-up turns in scripts that take many tokens a character."""
+    pieces = ["漢字仮名交じり文", "Съешь же ещё этих булок ", "ภาษาไทยเขียนติดกัน", "한국어 문장입니다 ", "plain words ", "🙂🙃", "</s>"]
+    rng = random.Random(9)
+    say = lambda: "".join(rng.choice(pieces) for _ in range(rng.randint(1, 12)))
+    rows = [(c, t, ("system", "user", "assistant")[t and 2 - t % 2], say()) for c in range(20) for t in range(21)]
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    size = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    formatted = turns.withColumn("formatted", chat.formatted_turn("role", "text")).collect()
+    exact = spark.createDataFrame([(*r[:4], size(r.formatted)) for r in formatted], turns.schema.add("n", "long"))
+    number = {}
+    for name, windows in {"bytes": chat.chat_windows(turns, 1000, 100), "exact": chat.chat_windows(exact, 1000, 100, tokens="n")}.items():
+        found = windows.collect()
+        assert max(size(w.formatted) for w in found) <= 1000
+        assert sum(w.n_turns for w in found) == len(rows)
+        number[name] = len(found)
+    assert number["exact"] < number["bytes"]
+
+
+def test_answers_keep_their_questions(spark):
+    """Made-up turns: the questions are longer than the history, and some
+    exchanges have more bytes than the budget."""
+    rows = [(1, t, ("user", "assistant")[t % 2], ("why " * 30, "since " * 60)[t % 2]) for t in range(40)]
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    for budget in (600, 500):
+        windows = chat.chat_windows(turns, budget, history=50).collect()
+        assert all(w.formatted.startswith("<|turn|>user") for w in windows if w.loss)
+    assert max(len(w.formatted) for w in chat.chat_windows(turns, 600, history=50).collect()) <= 600

@@ -15,8 +15,6 @@ tokenizer might take for control tokens.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -37,17 +35,22 @@ def unescape(text: str | Column) -> Column:
     return F.regexp_replace(text, rf"({FIRST})\\(\\*)(?={REST})", r"$1$2")
 
 
-def rough_tokens(text: Column) -> Column:
-    """A turn's tokens, estimated as a token for each three UTF-8 bytes, and
-    four for the marks around it."""
-    return F.ceil(F.octet_length(text) / 3) + 4
+def formatted_turn(role: str | Column, text: str | Column) -> Column:
+    """A turn as windows hold it, with its marks."""
+    return F.concat(F.lit(TURN), escape(role), F.lit(TEXT), escape(text), F.lit(END))
+
+
+def most_tokens(role: str | Column, text: str | Column) -> Column:
+    """The most tokens that a turn and its marks can take: a token of a
+    byte-level vocabulary holds at least one UTF-8 byte."""
+    return F.octet_length(formatted_turn(role, text)).cast("long")
 
 
 def chat_windows(
     turns: DataFrame,
     budget: int = 2048,
     history: int = 256,
-    count_tokens: Callable[[Column], Column] = rough_tokens,
+    tokens: str | None = None,
 ) -> DataFrame:
     """Format conversations ``(conv_id, turn, role, text)`` as windows:
     ``(conv_id, window, formatted, n_repeated, n_turns, loss)``.
@@ -59,14 +62,25 @@ def chat_windows(
     start (from 0) and length in characters of each text to learn from: those
     of the window's own assistant turns.
 
+    ``tokens`` names a column with the exact tokens of each
+    :func:`formatted_turn`. Without it, or where it is null, every UTF-8 byte
+    counts as a token. That holds for every text and byte-level vocabulary,
+    but fills windows to a fraction only, so give exact counts for training.
+
     ``budget`` covers the system turn (a conversation's first, if its role is
-    ``system``), up to ``history`` tokens of turns before the window, and its
-    own turns. Only a turn that is too long by itself, or a system turn that
-    leaves no room, exceeds it.
+    ``system``), turns before the window, and its own turns. Of those before,
+    the last ``history`` tokens are repeated, and the last turn even if it is
+    longer; what does not fit is left out. Only a turn that does not fit
+    together with the system turn exceeds the budget. Where bytes are counted,
+    so can an answer with its question and the system turn: few texts take a
+    token for each byte, so the question stays.
     """
     empty = F.lit("")
-    turns = turns.select("conv_id", "turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"))
-    turns = turns.withColumn("tokens", count_tokens(F.col("text")).cast("long"))
+    given = F.lit(None).cast("long") if tokens is None else F.col(tokens).cast("long")
+    turns = turns.select(
+        "conv_id", "turn", F.coalesce("role", empty).alias("role"), F.coalesce("text", empty).alias("text"), given.alias("tokens")
+    )
+    turns = turns.withColumn("tokens", F.coalesce("tokens", most_tokens("role", "text")))
     placed = stored(_running_sums(turns), "chat-turns")
 
     first = placed.where((F.col("place") == 0) & (F.col("role") == "system"))
@@ -74,25 +88,36 @@ def chat_windows(
     room = F.greatest(F.lit(budget - history) - F.coalesce("system_tokens", F.lit(0)), F.lit(history + 1))
     is_system = (F.col("place") == 0) & F.col("system_tokens").isNotNull()
     start = F.col("before") - F.coalesce("system_tokens", F.lit(0))
+    # A question and its answer stay together, if both fit.
+    together = F.col("question") + F.col("tokens") + F.col("answer") <= F.col("room")
+    end = start + F.col("tokens") + F.when(together, F.col("answer")).otherwise(0)
+    start = start - F.when(together, F.col("question")).otherwise(0)
     # Of the turns that lie within one stretch of `room` tokens, all fit in a window; a turn
     # across the border of two stretches is a window between theirs.
     stretch = F.floor(start / F.col("room"))
-    across = (F.floor((start + F.col("tokens") - 1) / F.col("room")) > stretch).cast("long")
+    across = (F.floor((end - 1) / F.col("room")) > stretch).cast("long")
     own = (
         placed.join(system, F.col("conv_id").eqNullSafe(F.col("of")), "left")
         .withColumn("room", room)
         .withColumn("window", F.when(is_system, F.lit(0)).otherwise(2 * stretch + across))
-        .select("conv_id", "turn", "place", "role", "text", "tokens", "before", "window", is_system.alias("is_system"))
+        .select("conv_id", "turn", "place", "role", "text", "tokens", "before", "window", "system_tokens", "room", "answer", is_system.alias("is_system"))
+    )
+    free = F.lit(budget) - F.coalesce(F.max("system_tokens"), F.lit(0)) - F.sum("tokens")
+    starts = own.where("not is_system").groupBy("conv_id", "window").agg(
+        F.min("before").alias("window_start"), F.min("place").alias("window_place"), free.alias("free")
     )
-    starts = own.where("not is_system").groupBy("conv_id", "window").agg(F.min("before").alias("window_start"))
-    starts = starts.select(F.col("conv_id").alias("of"), F.col("window").alias("to"), "window_start")
-    # History reaches back less than one stretch, so a turn can serve the next three windows.
-    later = own.where("not is_system").withColumn("to_window", F.explode(F.sequence(F.col("window") + 1, F.col("window") + 3)))
+    starts = starts.select(F.col("conv_id").alias("of"), F.col("window").alias("to"), "window_start", "window_place", "free")
+    # What is repeated reaches back less than two stretches, so a turn can serve the next four windows.
+    later = own.where("not is_system").withColumn("to_window", F.explode(F.sequence(F.col("window") + 1, F.col("window") + 4)))
+    back = F.col("window_start") - F.col("before")
+    fits = back <= F.col("free")
+    is_last = F.col("place") == F.col("window_place") - 1
+    asked = F.lit(tokens is None) & is_last & (F.col("answer") > 0) & (back <= F.col("room"))
     repeated = later.join(
         starts,
         F.col("conv_id").eqNullSafe(F.col("of"))
         & (F.col("to_window") == F.col("to"))
-        & (F.col("window_start") - F.col("before") <= history),
+        & ((fits & ((back <= history) | is_last)) | asked),
     )
     prompts = own.where("is_system").join(starts.where("to > 0"), F.col("conv_id").eqNullSafe(F.col("of")))
     columns = ["conv_id", "window", "place", "role", "text", "own"]
@@ -105,8 +130,9 @@ def chat_windows(
 
 
 def _running_sums(turns: DataFrame) -> DataFrame:
-    """Add each turn's ``place`` in its conversation and the tokens ``before``
-    it. Sums over stretches of turns come first, so that a conversation with a
+    """Add each turn's ``place`` in its conversation, the tokens ``before`` it,
+    and those of the ``question`` it answers or the ``answer`` it gets, 0 if
+    there is none or it lies in another stretch of turns. Sums over stretches of turns come first, so that a conversation with a
     great part of all turns is spread over many tasks."""
     turns = turns.withColumn("part", F.coalesce(F.floor(F.col("turn") / TURNS_ADDED), F.lit(1 << 62)))
     sums = turns.groupBy("conv_id", "part").agg(F.sum("tokens").alias("_tokens"), F.count("*").alias("_turns"))
@@ -118,13 +144,18 @@ def _running_sums(turns: DataFrame) -> DataFrame:
         F.coalesce(F.sum("_turns").over(earlier), F.lit(0)).alias("turns_before"),
     )
     inside = Window.partitionBy("conv_id", "part").orderBy(F.col("turn").asc_nulls_last(), "role", "text")
+    answers, asks = F.col("role") == "assistant", ~F.col("role").isin("assistant", "system")
+    question = F.when(answers & F.lag(asks).over(inside), F.lag("tokens").over(inside)).otherwise(0)
+    answer = F.when(asks & F.lead(answers).over(inside), F.lead("tokens").over(inside)).otherwise(0)
     before = F.coalesce(F.sum("tokens").over(inside.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     return (
         turns.withColumn("_place", F.row_number().over(inside) - 1)
         .withColumn("_before", before)
+        .withColumn("question", question)
+        .withColumn("answer", answer)
         .join(sums, F.col("conv_id").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
         .select(
-            "conv_id", "turn", "role", "text", "tokens",
+            "conv_id", "turn", "role", "text", "tokens", "question", "answer",
             (F.col("_place") + F.col("turns_before")).alias("place"),
             (F.col("_before") + F.col("tokens_before")).alias("before"),
         )
