@@ -116,6 +116,14 @@ def test_url_rules_and_terms(spark):
     assert {r.extra for r in found} == {"kept"} and url_filter.filter_urls(pages.limit(0)).collect() == []
 
 
+def test_hosts_of_one_topic_are_blocked(spark):
+    blocked = ["adult-x.example.net", "spam-farm.example.org", "online-casino.example.org", "cheap-pills.example.org", "sexo.example.org"]
+    ordinary = ["farm.example.org", "news.example.org", "free-software.example.org", "essex.example.org", "track-and-field.example.org"]
+    urls = [f"http://{h}/de/1?utm_source=feed" for h in blocked + ordinary] + ["http://tools.example.org/free/download", "http://bank.example.org/credit/loans"]
+    pages = spark.createDataFrame([(u,) for u in urls], "url string")
+    assert {r.host for r in url_filter.filter_urls(pages).collect() if r.verdict == "block"} == set(blocked)
+
+
 def test_licenses(spark):
     grant, notice = licenses.SENTENCES["mit-grant"][0], licenses.SENTENCES["mit-notice"][0]
     bsd = [licenses.SENTENCES[k][0] for k in ("bsd-use", "bsd-source", "bsd-binary", "bsd-names")]

@@ -18,12 +18,33 @@ from pyspark.sql import types as T
 
 from textdex.llm.tables import read_table
 
-#: Terms of sites that are never wanted.
-STRICT_TERMS = "casino casinos gambling hardcore jackpot porn porno pornstar viagra cialis xxx warez".split()
+#: Terms of sites that are never wanted: adult content, gambling, pirated software, drugs sold by spam.
+STRICT_TERMS = (
+    "adult anal bangbros bdsm bigtits blowjob blowjobs bondage bukkake camgirl camgirls camsex chaturbate creampie"
+    " cuckold cumshot cumshots deepthroat dildo dildos erotic erotica erotik erotika erotique erotico erotismo"
+    " gangbang gloryhole handjob hardcore hentai hookers livesex milf milfs nsfw nudes"
+    " onlyfans orgy playboy porn porno pornhub pornos pornstar pornstars pornografia redtube rule34 sexcam sexcams"
+    " sexchat sexo sexshop sextape sextoys sexvideo sexvideos shemale softcore striptease threesome upskirt"
+    " voyeur webcamsex xhamster xnxx xvideos xxx youporn порно эротика 色情 アダルト 야동"
+    " baccarat blackjack bookmaker bookmakers casino casinos gambling jackpot jackpots kasino kazino onlinecasino"
+    " sportsbook sportsbetting togel казино 赌场 博彩 カジノ 카지노"
+    " crackz keygen keygens nulled serialz warez"
+    " cialis kamagra levitra viagra"
+).split()
 #: Terms that are suspicious together.
 SOFT_TERMS = (
-    "ads adult bet bets betting bonus cheap click crack deals discount free hot keygen loan loans lottery"
-    " nude pills pharmacy poker promo replica serial sexy slots torrent track win winner"
+    "ads adsense adserver backlink backlinks clickbait doorway farm linkfarm"
+    " popunder spam spammer spammy splog"
+    " click fetish masturbation naked nudist orgasm phentermine track tramadol xanax"
+    " babe babes bikini boobs cam cams cock dick escort escorts fuck fucking hot lingerie nude pussy"
+    " sex sexe sexy stripper tits webcam"
+    " bet bets betting bingo gamble gambler lotto lottery poker roulette slot slots wager win winner winners"
+    " apuestas paris-sportifs scommesse sportwetten tragamonedas wetten"
+    " bargain bonus cheap cheapest coupon coupons deal deals discount discounts free freebie giveaway gratis kostenlos"
+    " gratuit promo promos prize prizes replica replicas"
+    " loan loans millionaire payday"
+    " painkillers pharmacy pill pills potency steroids weightloss"
+    " crack cracks hack hacks pirate pirated serial torrent torrents"
 ).split()
 #: Different soft terms that block a URL.
 SOFT_LIMIT = 2
