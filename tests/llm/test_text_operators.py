@@ -141,7 +141,27 @@ def test_licenses(spark):
     ]
     docs = spark.createDataFrame([(i, t, "old") for i, (t, _) in enumerate(cases)], "doc_id int, text string, license string")
     found = {r.doc_id: r.license for r in licenses.find_licenses(docs).collect()}
-    assert found == {i: name for i, (_, name) in enumerate(cases)}
+    assert found == {i: name and [name] for i, (_, name) in enumerate(cases)}
+
+
+def test_all_licenses_of_a_text(spark):
+    bsd = [licenses.SENTENCES[k][0] for k in ("bsd-use", "bsd-source", "bsd-binary", "bsd-names")]
+    two, three = ". ".join(bsd[:3]) + ". ", ". ".join(bsd) + ". "
+    gnu = "This {} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License as" \
+          " published by the Free Software Foundation; either version {} of the License, or (at your option) any later version.\n"
+    cases = [
+        ("Released under the MIT License.\nThe texts: Licensed under CC BY-NC 4.0.", ["MIT", "CC-BY-NC-4.0"]),
+        ("# SPDX-License-Identifier: (MIT OR Apache-2.0)\n", ["MIT", "Apache-2.0"]),
+        (two + three, ["BSD-3-Clause", "BSD-2-Clause"]),
+        (two.replace(". ", ".\n") + bsd[3].replace(" nor ", "\nnor ") + ".", ["BSD-3-Clause"]),
+        (gnu.format("program", "", 2) + gnu.format("library", "Lesser ", 2.1), ["GPL-2.0-or-later", "LGPL-2.1-or-later"]),
+        ("GNU GENERAL PUBLIC LICENSE\n  Version 2, June 1991\n\nTerms.\n\n" + gnu.format("program", "", 2), ["GPL-2.0"]),
+        ("    Apache License\n  Version 2.0, January 2004\n  http://www.apache.org/licenses/\n\nTerms", ["Apache-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("SPDX-License-Identifier: MPL-2.0\nSPDX-License-Identifier: ISC\nSPDX-License-Identifier: CC0-1.0", ["ISC", "MPL-2.0", "CC0-1.0"]),
+    ]
+    docs = spark.createDataFrame([(i, t) for i, (t, _) in enumerate(cases)], "doc_id int, text string")
+    assert {r.doc_id: r.license for r in licenses.find_licenses(docs).collect()} == {i: n for i, (_, n) in enumerate(cases)}
 
 
 def test_section_tokens_equal_offsets(spark):

@@ -2,8 +2,8 @@
 
 Every sentence of a text is normalised and looked up among the known sentences
 of licences and notices. What is left of a text is a short sequence of
-sentence identifiers. Rules are tried in order: the first whose identifiers
-all occur, in the rule's order, names the licence.
+sentence identifiers. A rule holds if its identifiers all occur, in the rule's
+order. A text has every licence whose rule holds.
 """
 
 from __future__ import annotations
@@ -16,14 +16,38 @@ from pyspark.sql import functions as F
 
 from textdex.llm.tables import read_table
 
+
+
+def _named(spdx: str, *names: str) -> list[str]:
+    """Sentences that put a work under a licence by its identifier or name."""
+    openings = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "This project is licensed under",
+                "This software is licensed under")
+    return [f"SPDX-License-Identifier: {spdx}", *(f"{o} {n}" for o in openings for n in (spdx, *names))]
+
+
+def _gnu_terms(license: str, version: str = "") -> str:
+    return (
+        f"you can redistribute it and/or modify it under the terms of the GNU {license}{version} as published by the"
+        " Free Software Foundation"
+    )
+
+
+_LATER = "either version {} of the License, or (at your option) any later version"
+
 #: Known sentences by identifier.
 SENTENCES = {
     "apache-2": [
         "Licensed under the Apache License, Version 2.0",
         "Licensed under the Apache License, Version 2.0 (the \"License\")",
         "Released under the Apache License, Version 2.0",
-        "SPDX-License-Identifier: Apache-2.0",
+        *_named("Apache-2.0", "the Apache License 2.0", "the Apache 2.0 License"),
     ],
+    "apache-2-text": ["Apache License Version 2.0, January 2004", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/"],
+    "agpl-3": _named("AGPL-3.0-only", "the GNU Affero General Public License, version 3"),
+    "agpl-3-later": [f"{_gnu_terms('Affero General Public License')}, {_LATER.format(3)}"],
+    "agpl-3-or-later": _named("AGPL-3.0-or-later"),
+    "agpl-3-text": ["GNU AFFERO GENERAL PUBLIC LICENSE Version 3, 19 November 2007"],
+    "agpl-terms": [_gnu_terms("Affero General Public License")],
     "bsd-use": [
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that"
         " the following conditions are met",
@@ -36,32 +60,72 @@ SENTENCES = {
         " following disclaimer in the documentation and/or other materials provided with the distribution",
     ],
     "bsd-names": [
-        "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote"
-        " products derived from this software without specific prior written permission",
+        f"Neither the name of the {owner} nor the names of its contributors may be used to endorse or promote"
+        " products derived from this software without specific prior written permission"
+        for owner in ("copyright holder", "copyright holders", "University", "author", "project")
     ],
     "cc-by-4": [
-        "Licensed under CC BY 4.0",
+        *_named("CC-BY-4.0"),
         "This work is licensed under a Creative Commons Attribution 4.0 International License",
     ],
     "cc-by-nc-4": [
-        "Licensed under CC BY-NC 4.0",
+        *_named("CC-BY-NC-4.0"),
         "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License",
     ],
     "cc-by-sa-4": [
-        "Licensed under CC BY-SA 4.0",
+        *_named("CC-BY-SA-4.0"),
         "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License",
     ],
-    "gpl-3": [
-        "This work is licensed under the GNU General Public License, version 3",
-        "Licensed under the GNU General Public License, version 3",
-        "SPDX-License-Identifier: GPL-3.0-only",
+    "cc-by-nc-nd-4": [
+        *_named("CC-BY-NC-ND-4.0"),
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 International License",
+    ],
+    "cc-by-nc-sa-4": [
+        *_named("CC-BY-NC-SA-4.0"),
+        "This work is licensed under a Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License",
+    ],
+    "cc-by-nd-4": [
+        *_named("CC-BY-ND-4.0"),
+        "This work is licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License",
     ],
+    "cc0": [*_named("CC0-1.0", "CC0"), "CC0 1.0 Universal", "Creative Commons Legal Code CC0 1.0 Universal"],
+    "gpl-2": [*_named("GPL-2.0-only", "the GNU General Public License, version 2"), _gnu_terms("General Public License", " version 2")],
+    "gpl-2-or-later": _named("GPL-2.0-or-later"),
+    "gpl-2-text": ["GNU GENERAL PUBLIC LICENSE Version 2, June 1991"],
+    "gpl-3": _named("GPL-3.0-only", "the GNU General Public License, version 3"),
+    "gpl-3-or-later": _named("GPL-3.0-or-later"),
+    "gpl-3-text": ["GNU GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "gpl-terms": [_gnu_terms("General Public License")],
     "gpl-free": ["This program is free software"],
     "gpl-3-later": [
         "you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the"
         " Free Software Foundation, either version 3 of the License, or (at your option) any later version",
     ],
-    "mit": ["Released under the MIT License", "Licensed under the MIT License", "SPDX-License-Identifier: MIT"],
+    "isc": _named("ISC", "the ISC License"),
+    "isc-grant": [
+        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies",
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted,"
+        " provided that the above copyright notice and this permission notice appear in all copies",
+    ],
+    "later-2": [_LATER.format(2)],
+    "later-2.1": [_LATER.format(2.1)],
+    "later-3": [_LATER.format(3)],
+    "lgpl-2.1": _named("LGPL-2.1-only", "the GNU Lesser General Public License, version 2.1"),
+    "lgpl-2.1-or-later": _named("LGPL-2.1-or-later"),
+    "lgpl-2.1-text": ["GNU LESSER GENERAL PUBLIC LICENSE Version 2.1, February 1999"],
+    "lgpl-3": _named("LGPL-3.0-only", "the GNU Lesser General Public License, version 3"),
+    "lgpl-3-later": [f"{_gnu_terms('Lesser General Public License')}, {_LATER.format(3)}"],
+    "lgpl-3-or-later": _named("LGPL-3.0-or-later"),
+    "lgpl-3-text": ["GNU LESSER GENERAL PUBLIC LICENSE Version 3, 29 June 2007"],
+    "lgpl-terms": [_gnu_terms("Lesser General Public License")],
+    "mit": _named("MIT", "the MIT License"),
+    "mpl-2": [
+        *_named("MPL-2.0", "the Mozilla Public License 2.0", "the Mozilla Public License, version 2.0"),
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+    ],
+    "mpl-2-text": ["Mozilla Public License Version 2.0", "Mozilla Public License, version 2.0"],
+    "unlicense": [*_named("Unlicense", "the Unlicense"), "This is free and unencumbered software released into the public domain"],
     "mit-grant": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated"
         " documentation files (the \"Software\"), to deal in the Software without restriction, including without"
@@ -73,25 +137,63 @@ SENTENCES = {
     ],
 }
 
-#: Licence and the identifiers it needs, the more specific rules first.
+#: Licence and the identifiers it needs; those joined by a comma follow each other directly. The full
+#: texts of the GNU licences end with a model notice, which is no notice of its own.
 RULES = (
     ("BSD-3-Clause", ("bsd-use", "bsd-source", "bsd-binary", "bsd-names")),
     ("BSD-2-Clause", ("bsd-use", "bsd-source", "bsd-binary")),
     ("MIT", ("mit-grant", "mit-notice")),
+    ("MIT", ("mit",)),
+    ("ISC", ("isc-grant",)),
+    ("ISC", ("isc",)),
+    ("Apache-2.0", ("apache-2",)),
+    ("Apache-2.0", ("apache-2-text",)),
+    ("MPL-2.0", ("mpl-2",)),
+    ("MPL-2.0", ("mpl-2-text",)),
+    ("GPL-2.0", ("gpl-2-text", "gpl-terms,later-2")),
+    ("GPL-2.0", ("gpl-2-text",)),
+    ("GPL-2.0-or-later", ("gpl-terms,later-2",)),
+    ("GPL-2.0-or-later", ("gpl-2-or-later",)),
+    ("GPL-2.0-only", ("gpl-2",)),
+    ("GPL-3.0", ("gpl-3-text", "gpl-free", "gpl-3-later")),
+    ("GPL-3.0", ("gpl-3-text",)),
     ("GPL-3.0-or-later", ("gpl-free", "gpl-3-later")),
+    ("GPL-3.0-or-later", ("gpl-terms,later-3",)),
+    ("GPL-3.0-or-later", ("gpl-3-or-later",)),
     ("GPL-3.0-only", ("gpl-3",)),
-    ("Apache-2.0", ("apache-2",)),
-    ("MIT", ("mit",)),
+    ("LGPL-2.1", ("lgpl-2.1-text", "lgpl-terms,later-2.1")),
+    ("LGPL-2.1", ("lgpl-2.1-text",)),
+    ("LGPL-2.1-or-later", ("lgpl-terms,later-2.1",)),
+    ("LGPL-2.1-or-later", ("lgpl-2.1-or-later",)),
+    ("LGPL-2.1-only", ("lgpl-2.1",)),
+    ("LGPL-3.0", ("lgpl-3-text",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-later",)),
+    ("LGPL-3.0-or-later", ("lgpl-terms,later-3",)),
+    ("LGPL-3.0-or-later", ("lgpl-3-or-later",)),
+    ("LGPL-3.0-only", ("lgpl-3",)),
+    ("AGPL-3.0", ("agpl-3-text", "agpl-3-later")),
+    ("AGPL-3.0", ("agpl-3-text",)),
+    ("AGPL-3.0-or-later", ("agpl-3-later",)),
+    ("AGPL-3.0-or-later", ("agpl-terms,later-3",)),
+    ("AGPL-3.0-or-later", ("agpl-3-or-later",)),
+    ("AGPL-3.0-only", ("agpl-3",)),
+    ("Unlicense", ("unlicense",)),
+    ("CC0-1.0", ("cc0",)),
+    ("CC-BY-NC-ND-4.0", ("cc-by-nc-nd-4",)),
+    ("CC-BY-NC-SA-4.0", ("cc-by-nc-sa-4",)),
     ("CC-BY-NC-4.0", ("cc-by-nc-4",)),
+    ("CC-BY-ND-4.0", ("cc-by-nd-4",)),
     ("CC-BY-SA-4.0", ("cc-by-sa-4",)),
     ("CC-BY-4.0", ("cc-by-4",)),
 )
 
 #: A text without any of these words holds none of the sentences.
-MARKERS = ("licen", "permission", "redistribut", "copyright", "free software")
+MARKERS = ("licen", "permission", "redistribut", "copyright", "free software", "cc0", "unencumbered", "released under", "distributed under")
 
 #: Sentences end at these characters, if white space follows.
 SENTENCE_END = r"[.!?:;]+(?=\s|$)"
+#: What joins the licences of one SPDX line.
+SPDX_JOINT = r"\s(?:OR|AND)\s(?<=SPDX-License-Identifier:[^\n]{0,200})"
 
 
 def normal(sentence: str) -> str:
@@ -114,8 +216,10 @@ def find_licenses(
 
     Sentences count whether they are wrapped over lines or stand on a line
     without a full stop: the text is cut once at sentence ends and blank lines,
-    and once at line ends too. ``license`` is that of the first rule that holds, null if none
-    does. Null and empty texts have no sentences.
+    and once at line ends too. ``license`` lists the licences of all rules that
+    hold, in the order of the rules, null if none does. Sentences that make up
+    one licence do not also count for another that needs only some of them.
+    Null and empty texts have no sentences.
     """
     known = {normal(_inner_ends(s)): name for name, group in sentences.items() for s in group}
     unmarked = [s for group in sentences.values() for s in group if not any(m in s.lower() for m in MARKERS)]
@@ -123,18 +227,33 @@ def find_licenses(
         raise ValueError(f"these sentences have none of the words that texts are searched for: {unmarked}")
     marked = F.lower("text").rlike("|".join(MARKERS))
     none = F.array().cast("array<string>")
-    whole = F.when(marked, sentence_ids("text", rf"{SENTENCE_END}|\n\s*\n", known)).otherwise(none)
-    lines = F.when(marked, sentence_ids("text", rf"{SENTENCE_END}|[\r\n]+", known)).otherwise(none)
+    text = F.regexp_replace("text", SPDX_JOINT, ";\n")
+    whole = F.when(marked, sentence_ids(text, rf"{SENTENCE_END}|\n\s*\n", known)).otherwise(none)
+    lines = F.when(marked, sentence_ids(text, rf"{SENTENCE_END}|[\r\n]+", known)).otherwise(none)
     docs = docs.withColumn("_whole", F.coalesce(whole, none)).withColumn("_lines", F.coalesce(lines, none))
-    first = F.lit(None).cast("string")
-    for license, ids in reversed(rules):
-        pattern = "(?s)," + "(?:.*,)?".join(f"{re.escape(i)}," for i in ids)
-        holds = F.lit(False)
+    names = []
+    for license, ids in rules:
+        larger = [other for _, other in rules if set(ids) < set(other)]
+        holds, covered = F.lit(False), F.lit(False)
         for column in ("_whole", "_lines"):
-            holds = holds | F.concat(F.lit(","), F.array_join(column, ","), F.lit(",")).rlike(pattern)
-        first = F.when(holds, F.lit(license)).otherwise(first)
+            found = F.concat(F.lit(","), F.array_join(column, ","), F.lit(","))
+            rest = found
+            for other in larger:
+                rest = F.regexp_replace(rest, _pattern(other), "," + "".join(f"${i}" for i in range(1, len(other))))
+            here = rest.rlike(_pattern(ids))
+            holds = holds | here
+            for other in larger:  # wrapped lines can hide a part of the larger licence from one of the cuts
+                covered = covered | (found.rlike(_pattern(other)) & ~here)
+        names.append(F.when(holds & ~covered, F.lit(license)))
+    some = (F.size("_whole") > 0) | (F.size("_lines") > 0)  # few texts need the rules at all
+    named = F.when(some, F.nullif(F.array_distinct(F.array_compact(F.array(*names))), none))
     most = F.when(F.size("_whole") > F.size("_lines"), F.col("_whole")).otherwise(F.col("_lines"))
-    return docs.withColumn("license", first).withColumn("license_sentences", most).drop("_whole", "_lines")
+    return docs.withColumn("license", named).withColumn("license_sentences", most).drop("_whole", "_lines")
+
+
+def _pattern(ids: Sequence[str]) -> str:
+    """Matches a rule's identifiers in a text's; the groups are what lies between them."""
+    return "(?s)," + "((?:.*?,)??)".join(f"{re.escape(i)}," for i in ids)
 
 
 def _inner_ends(sentence: str) -> str:
