@@ -2,6 +2,7 @@
 as a rebuild from the documents it should hold. All texts are made up."""
 
 import datetime
+import glob
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from textdex import jobs
 from textdex.functions.jsondoc import decode_lines, decode_payloads
 from textdex.functions.timefmt import instant_second
 from textdex.operators import matching as M
+from textdex.operators import ranking
 from textdex.plans import collection as CO
 from textdex.plans import deletes as D
 from textdex.plans import search as S
@@ -71,6 +73,78 @@ def test_deleted_requests_do_not_come_back(spark):
     same_index(left, left.documents())
 
 
+PUSH = "request_id long, received_at timestamp, payload string"
+
+
+def test_batch_names_are_taken_whole(spark):
+    coll = CO.Collection.create(spark, fresh())
+    names = ["import@monday", "import@tuesday", "import", "a/b=c d%20"]
+    for name in names:
+        CO.append(coll, titled(spark, name, "x"), name)
+    assert coll.documents().count() == 2 * len(names)
+    CO.append(coll, titled(spark, "again"), "import@monday")
+    assert coll.documents().count() == 2 * len(names) - 1
+    same_index(coll, coll.documents())
+
+
+def test_any_order_of_append_delete_and_rerun_equals_a_rebuild(spark):
+    coll = CO.Collection.create(spark, fresh())
+    CO.append(coll, titled(spark, "one", "two", "three"), "a")
+    CO.append(coll, titled(spark, "other"), "b")
+    coll.delete_batch(coll.documents().where("title = 'two'"), "d1")
+    same_index(coll, coll.documents())
+    CO.append(coll, titled(spark, "one", "two", "three"), "a")
+    assert sorted(r.title for r in coll.documents().collect()) == ["one", "other", "three", "two"]
+    same_index(coll, coll.documents())
+    coll.delete_batch(coll.documents().where("title IN ('one', 'other')"), "d2")
+    CO.reindex(coll)
+    same_index(coll, coll.documents())
+    CO.append(coll, titled(spark, "new"), "a")
+    coll.delete_batch(coll.documents().where("title = 'none'"), "d3")
+    assert [r.title for r in coll.documents().collect()] == ["new"]
+    same_index(coll, coll.documents())
+    left = CO.remove_documents(coll, coll.documents().limit(0), fresh())
+    CO.append(left, titled(spark, "newer"), "a")
+    assert [r.title for r in left.documents().collect()] == ["newer"]
+    same_index(left, left.documents())
+    stored = spark.read.parquet(coll.path("term_stats")).agg(F.min("df")).first()[0]
+    assert stored > 0
+
+
+def test_given_ids_come_back_when_their_import_is_repeated(spark):
+    coll = CO.Collection.create(spark, fresh())
+    docs = titled(spark, "one", "two").selectExpr("hash(title) AS doc_id", "*", "TIMESTAMP'2024-01-01' AS create_at")
+    CO.import_documents(coll, docs)
+    coll.delete_batch(coll.documents().where("title = 'two'"), "d")
+    CO.import_documents(coll, docs)
+    assert coll.documents().count() == 2
+    same_index(coll, coll.documents())
+
+
+def test_a_replayed_push_stays_deleted(spark):
+    coll = CO.Collection.create(spark, fresh())
+    pushes = spark.createDataFrame([(i, datetime.datetime(2024, 1, 1), f'[{{"title":"{t}"}}]') for i, t in enumerate("ab")], PUSH)
+    CO.append_pushed(coll, pushes, "epoch-0")
+    coll.delete_batch(coll.documents().where("title = 'b'"), "d")
+    for name in ("epoch-0", "epoch-1"):  # the same micro-batch, then a later one
+        CO.append_pushed(coll, pushes, name)
+        assert [r.title for r in coll.documents().collect()] == ["a"]
+        same_index(coll, coll.documents())
+
+
+def test_a_search_opens_only_the_partitions_of_its_hits(spark, monkeypatch):
+    """All other stored documents are made unreadable first."""
+    monkeypatch.setattr(ranking, "ID_RANGE", 10)
+    coll = CO.Collection.create(spark, fresh())
+    docs = spark.range(200).selectExpr("id AS doc_id", "if(id IN (42, 137), 'rare', 'common') AS title", "'text' AS body", "TIMESTAMP'2024-01-01' AS create_at")
+    CO.import_documents(coll, docs)
+    for file in glob.glob(f"{coll.root}/documents/*/*/*.parquet"):
+        if not {"part=4", "part=13"} & set(file.split("/")):
+            with open(file, "wb") as broken:
+                broken.write(b"unreadable")
+    assert [r.doc_id for r in S.search_title(coll.index(), "rare", 10).collect()] == [42, 137]
+
+
 def test_searches_cache_nothing_and_stay_lazy(spark, tables):
     ix = jobs.index(spark, tables["small"])
     jvm = spark.sparkContext._jsc.getPersistentRDDs

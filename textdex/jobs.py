@@ -571,7 +571,7 @@ def stream_ingest(spark, tables_dir, out=None):
     coll = _collection_from_kb(spark, tables_dir, "stream-ingest", out)
     q = ST.ingest_stream(coll, _stream_source(spark, tables_dir, "push_batches"), coll.root + "-checkpoint", True)
     q.awaitTermination()
-    return CO.pushed_rows(coll.documents(with_origin=True).filter(F.col("batch_id").startswith("push-")))
+    return CO.pushed_rows(coll.documents(with_origin=True).where("origin_pos IS NOT NULL"))
 
 
 def stream_search_requests(spark, tables_dir, out=None):

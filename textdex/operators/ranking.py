@@ -17,6 +17,15 @@ from textdex.functions.timefmt import format_create_at
 BROADCAST_HITS = 100_000
 
 
+#: Ids that share a partition of stored documents. Saved collections rely on it.
+ID_RANGE = 1_000_000
+
+
+def id_range() -> Column:
+    """The partition of the column doc_id, rounded down also below zero."""
+    return F.expr(f"(doc_id - pmod(doc_id, {ID_RANGE}L)) div {ID_RANGE}L")
+
+
 def rank_order() -> list[Column]:
     return [F.round(F.col("score"), 6).desc(), F.col("doc_id").asc()]
 
@@ -68,12 +77,20 @@ def fetch_documents(documents: DataFrame, hits: DataFrame, max_hits: int | None
     """Attach stored title, body and create_at (as RFC 3339 text) to hits,
     in rank order. Hits whose doc_id is not stored are dropped.
 
-    ``max_hits`` is a known upper bound of the hit count (a requested limit);
-    within :data:`BROADCAST_HITS` the hits are broadcast so the document table
-    is read without a shuffle, beyond it the planner joins by shuffle."""
+    ``max_hits`` is a known upper bound of the hit count (a requested limit).
+    Within :data:`BROADCAST_HITS` the hits are broadcast, so that the document
+    table is read without a shuffle; beyond it the planner joins by shuffle.
+    Documents of a saved collection lie in partitions by id range (``part``):
+    there, so few hits are ranked at once, and only their partitions are
+    opened."""
     keys = [c for c in hits.columns if c in ("query_id", "rank", "doc_id", "score")]
     h = hits.select(*keys)
     if max_hits is not None and max_hits <= BROADCAST_HITS:
+        if "part" in documents.columns:
+            found = h.collect()
+            ids = sorted({r.doc_id for r in found})
+            documents = documents.where(F.col("part").isin(sorted({i // ID_RANGE for i in ids})) & F.col("doc_id").isin(ids))
+            h = h.sparkSession.createDataFrame(found, h.schema)
         h = F.broadcast(h)
     joined = documents.select("doc_id", "title", "body", "create_at").join(h, "doc_id")
     out = [c for c in keys if c != "doc_id"]

@@ -2,104 +2,67 @@
 
 Layout below the collection root::
 
-    documents/commit_id=<c>/      doc_id, title, body, create_at, batch_id (+ origin_id, origin_pos)
-    postings/commit_id=<c>/field=<f>/   term, doc_id, tf, positions, dl
-    term_stats/commit_id=<c>/     field, term, df
-    corpus_stats/commit_id=<c>/   field, n_docs, n_tokens
-    deletions/commit_id=<c>/      doc_id (tombstones of a deletion)
-    batches/commit_id=<c>/        batch_id, n_docs, max_doc_id, committed_at
-
-A batch is the unit a caller appends (an import, one pushed request); a
-commit is one write job and may hold many batches, so a push log with
-millions of requests still makes one directory per job, not per request.
-A commit's rows go to new ``commit_id`` partitions and its statistics are
-additive, so existing commits are never rewritten and readers sum the
-per-commit statistics. The ``batches`` rows are written last: readers only
-see committed work, which makes every batch all or nothing. Each attempt at
-a commit writes under an id of its own, ``<commit>@<attempt>``; the attempt
-committed last is the one that counts. So rerunning a commit replaces it as a
-whole, and what a failed attempt left behind is never read.
-
-Deleting in place (:meth:`Collection.delete_batch`) is append-only too: a
-deletion batch writes tombstones plus negative statistics deltas for the
-removed documents, so live statistics stay a plain sum over batches and a
-stream of deletions never rewrites the collection.
-
-Postings are stored by ranges of (term, doc_id), so that Parquet min/max
-statistics let a term lookup skip files and row groups.
-
-Documents get their index built from the written rows (read back), so doc
-ids and stamps are evaluated exactly once. A job never overwrites a path it
-reads: deletion writes the remaining collection to a new root.
+    documents/write_id=<w>/part=<p>/     doc_id, title, body, create_at (+ origin_id, origin_pos)
+    postings/index_id=<i>/field=<f>/     term, doc_id, tf, positions, dl
+    term_stats/index_id=<i>/             field, term, df
+    corpus_stats/index_id=<i>/           field, n_docs, n_tokens
+    requests/write_id=<w>/               request_id (pushed requests that were taken in)
+    deletions/deletion=<d>/              write_id, doc_id
+    batches/batch_id=<b>/                write_id, index_id, max_doc_id
+
+A batch is what a caller appends: an import, or a log of pushed requests. Its
+rows go to partitions of their own, and its row in ``batches`` is written last.
+Readers keep the rows that ``batches`` names, so a failed write is never seen,
+and a repeated batch replaces the earlier one as a whole.
+
+A deletion writes the ids that it removes; readers drop them by an anti-join.
+Nothing that a batch wrote is changed by it. Statistics are sums over the
+batches: of those that lost documents they are counted from the postings left,
+of all others they are read as written.
+
+Documents lie in partitions by ranges of ids, so that attaching texts to a few
+hits opens only the partitions of those hits. Postings are stored by ranges of
+(term, doc_id), so that a term lookup skips files and row groups.
+
+An :class:`Index` shows the collection as it was when it was opened; open it
+again after a write.
 """
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from textdex import schemas
 from textdex.functions.timefmt import ingest_time, parse_instant
 from textdex.functions.tokens import tokens
 from textdex.index import Index
 from textdex.operators.matching import check_instant
+from textdex.operators.ranking import id_range
 from textdex.plans.deletes import delete_pairs
 from textdex.session import ensure_checkpointing
 from textdex.sources.documents import normalize_documents, stamp_create_at
 from textdex.sources.jsonl import read_jsonl, read_line_files
 from textdex.sources.push import read_json_batches
 
-DOC_FILE = T.StructType(
-    [
-        *schemas.DOCUMENTS.fields,
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("origin_id", T.LongType()),
-        T.StructField("origin_pos", T.IntegerType()),
-        T.StructField("commit_id", T.StringType()),
-    ]
-)
-POSTINGS_FILE = T.StructType(
-    [
-        T.StructField("term", T.StringType()),
-        T.StructField("doc_id", T.LongType()),
-        T.StructField("tf", T.LongType()),
-        T.StructField("positions", T.ArrayType(T.IntegerType())),
-        T.StructField("dl", T.LongType()),
-        T.StructField("commit_id", T.StringType()),
-        T.StructField("field", T.StringType()),
-    ]
-)
-TERM_STATS_FILE = T.StructType([*schemas.TERM_STATS.fields, T.StructField("commit_id", T.StringType())])
-CORPUS_FILE = T.StructType(
-    [
-        T.StructField("field", T.StringType()),
-        T.StructField("n_docs", T.LongType()),
-        T.StructField("n_tokens", T.LongType()),
-        T.StructField("commit_id", T.StringType()),
-    ]
-)
-BATCHES_FILE = T.StructType(
-    [
-        T.StructField("batch_id", T.StringType()),
-        T.StructField("n_docs", T.LongType()),
-        T.StructField("max_doc_id", T.LongType()),
-        T.StructField("committed_at", T.TimestampType()),
-        T.StructField("commit_id", T.StringType()),
-    ]
-)
-
-DELETIONS_FILE = T.StructType([T.StructField("doc_id", T.LongType()), T.StructField("commit_id", T.StringType())])
-
+#: Schema and partition columns of each table.
 TABLES = {
-    "documents": (DOC_FILE, ["commit_id"]),
-    "postings": (POSTINGS_FILE, ["commit_id", "field"]),
-    "term_stats": (TERM_STATS_FILE, ["commit_id"]),
-    "corpus_stats": (CORPUS_FILE, ["commit_id"]),
-    "deletions": (DELETIONS_FILE, ["commit_id"]),
-    "batches": (BATCHES_FILE, ["commit_id"]),
+    "documents": (
+        "doc_id bigint, title string, body string, create_at timestamp, origin_id bigint, origin_pos int, "
+        "write_id string, part bigint",
+        ["write_id", "part"],
+    ),
+    "postings": (
+        "term string, doc_id bigint, tf bigint, positions array<int>, dl bigint, index_id string, field string",
+        ["index_id", "field"],
+    ),
+    "term_stats": ("field string, term string, df bigint, index_id string", ["index_id"]),
+    "corpus_stats": ("field string, n_docs bigint, n_tokens bigint, index_id string", ["index_id"]),
+    "requests": ("request_id bigint, write_id string", ["write_id"]),
+    "deletions": ("write_id string, doc_id bigint, deletion string", ["deletion"]),
+    "batches": ("write_id string, index_id string, max_doc_id bigint, batch_id string", ["batch_id"]),
 }
 
 
@@ -107,22 +70,6 @@ class CollectionError(RuntimeError):
     """No collection at a path, or a write that would break one."""
 
 
-def _attempt(commit_id: str) -> str:
-    return f"{commit_id}@{uuid.uuid4().hex[:12]}"
-
-
-def _commit_of(attempt: str = "commit_id") -> Column:
-    """The commit that an attempt belongs to."""
-    return F.substring_index(attempt, "@", 1)
-
-
-def _write(df: DataFrame, path: str, partition_by: list[str], replace_all: bool = False) -> None:
-    writer = df.write.mode("overwrite").partitionBy(*partition_by)
-    if not replace_all:
-        writer = writer.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path)
-
-
 class Collection:
     """A collection rooted at a path on a shared file system."""
 
@@ -134,19 +81,24 @@ class Collection:
         return f"{self.root}/{table}"
 
     def _read(self, table: str) -> DataFrame:
-        schema, _ = TABLES[table]
         try:
-            return self.spark.read.schema(schema).parquet(self.path(table))
+            return self.spark.read.schema(TABLES[table][0]).parquet(self.path(table))
         except Exception as err:  # a missing path is an AnalysisException
             raise CollectionError(f"no collection at {self.root}") from err
 
+    def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
+        """Add partitions to a table; ``overwrite`` replaces those that ``rows`` has."""
+        writer = rows.to(self._read(table).schema).write.mode(mode).partitionBy(*TABLES[table][1])
+        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+
     # -- lifecycle --------------------------------------------------------
     @classmethod
     def create(cls, spark: SparkSession, root: str) -> Collection:
         """Replace whatever collection is at ``root`` with an empty one,
         touching only this collection's own tables."""
         c = cls(spark, root)
-        c._write_empty()
+        for table, (schema, parts) in TABLES.items():
+            spark.createDataFrame([], schema).write.mode("overwrite").partitionBy(*parts).parquet(c.path(table))
         return c
 
     @classmethod
@@ -156,220 +108,142 @@ class Collection:
         c._read("batches").schema  # raises when absent
         return c
 
-    def _write_empty(self) -> None:
-        for table, (schema, parts) in TABLES.items():
-            _write(self.spark.createDataFrame([], schema), self.path(table), parts, replace_all=True)
-
     def delete_all(self) -> DataFrame:
         """Empty the collection, keeping it usable; returns its statistics."""
-        self._write_empty()
-        return self.index().corpus_stats
+        return Collection.create(self.spark, self.root).corpus_stats()
 
     # -- reading ----------------------------------------------------------
-    def committed(self) -> DataFrame:
-        """The batches of the attempts that count."""
-        rows = self._read("batches")
-        last = rows.groupBy(_commit_of()).agg(F.max(F.struct("committed_at", "commit_id")).alias("last"))
-        return rows.join(last.select("last.commit_id"), "commit_id", "left_semi")
-
-    def snapshot(self) -> tuple[list[str], list[str]]:
-        """The committed commit ids, and those of them that delete.
-
-        Like a table format's manifest, this metadata (one row per write
-        job, not per document or request) is read once on the driver, so
-        every table read prunes to committed partitions at planning time
-        instead of joining against the commit log."""
-        rows = (
-            self.committed()
-            .groupBy("commit_id")
-            .agg(F.max(F.col("max_doc_id").isNull() & (F.col("batch_id") == _commit_of())).alias("d"))
-            .collect()
-        )
-        return sorted(r["commit_id"] for r in rows), sorted(r["commit_id"] for r in rows if r["d"])
+    def _current(self, table: str) -> DataFrame:
+        """The rows of a table that belong to a batch, deleted documents included."""
+        key = TABLES[table][1][0]
+        return self._read(table).join(self._read("batches").select(key), key, "left_semi")
 
     def _live(self, table: str) -> DataFrame:
-        commits, deleting = getattr(self, "_pinned", None) or self.snapshot()
-        rows = self._read(table).filter(F.col("commit_id").isin(commits))
-        if table in ("documents", "postings") and deleting:
-            gone = self._read("deletions").filter(F.col("commit_id").isin(deleting)).select("doc_id")
-            rows = rows.join(gone, "doc_id", "left_anti")
-        return rows
+        """The rows of documents or postings whose document is not deleted."""
+        rows, deleted, key = self._current(table), self._read("deletions"), TABLES[table][1][0]
+        if deleted.isEmpty():
+            return rows
+        gone = deleted.join(self._read("batches"), "write_id").select(key, "doc_id")
+        return rows.join(gone, [key, "doc_id"], "left_anti")
 
     def documents(self, with_origin: bool = False) -> DataFrame:
-        cols = ["doc_id", "title", "body", "create_at"]
-        if with_origin:
-            cols += ["batch_id", "origin_id", "origin_pos", "commit_id"]
-        return self._live("documents").select(*cols)
+        origin = ["origin_id", "origin_pos"] if with_origin else []
+        return self._live("documents").select("doc_id", "title", "body", "create_at", *origin)
 
     def postings(self) -> DataFrame:
         return self._live("postings").select("field", "term", "doc_id", "tf", "positions", "dl")
 
+    def _statistics(self, table: str) -> DataFrame:
+        """Statistics by batch: as written where no document has gone since,
+        else counted from the rows left."""
+        written, deleted = self._current(table), self._read("deletions")
+        if deleted.isEmpty():
+            return written
+        lost = self._read("batches").join(deleted, "write_id", "left_semi").select("write_id", "index_id")
+        postings = self._live("postings").join(lost, "index_id", "left_semi")
+        counted = term_stats(postings) if table == "term_stats" else corpus_stats(self._live("documents").join(lost, "write_id"), postings)
+        return written.join(lost, "index_id", "left_anti").unionByName(counted)
+
     def term_stats(self) -> DataFrame:
-        return (
-            self._live("term_stats")
-            .groupBy("field", "term")
-            .agg(F.sum("df").cast("bigint").alias("df"))
-            .filter(F.col("df") > 0)
-        )
+        return self._statistics("term_stats").groupBy("field", "term").agg(F.sum("df").alias("df"))
 
     def corpus_stats(self) -> DataFrame:
-        per_batch = self._live("corpus_stats")
-        zeros = self.spark.createDataFrame(
-            [(f, 0, 0) for f in schemas.FIELDS], "field string, n_docs bigint, n_tokens bigint"
-        )
+        zeros = self.spark.createDataFrame([(f, 0, 0) for f in schemas.FIELDS], "field string, n_docs bigint, n_tokens bigint")
         return (
-            per_batch.select("field", "n_docs", "n_tokens")
+            self._statistics("corpus_stats")
+            .select("field", "n_docs", "n_tokens")
             .unionByName(zeros)
             .groupBy("field")
-            .agg(F.sum("n_docs").cast("bigint").alias("n_docs"), F.sum("n_tokens").cast("bigint").alias("n_tokens"))
+            .agg(F.sum("n_docs").alias("n_docs"), F.sum("n_tokens").alias("n_tokens"))
             .withColumn("avgdl", F.try_divide(F.col("n_tokens").cast("double"), F.col("n_docs").cast("double")))
         )
 
     def index(self) -> Index:
-        """The collection as a searchable :class:`Index` over its saved tables,
-        pinned to the commits visible now."""
-        snap = self.snapshot()
-        self._pinned = snap
-        try:
-            return Index(self.documents(), self.postings(), self.term_stats(), self.corpus_stats())
-        finally:
-            self._pinned = None
+        """The collection as a searchable :class:`Index` over its saved tables."""
+        documents = self._live("documents").select("doc_id", "title", "body", "create_at", "part")
+        return Index(documents, self.postings(), self.term_stats(), self.corpus_stats())
 
     def max_doc_id(self) -> int:
-        """The highest doc_id ever committed, replaced attempts included."""
-        row = self._read("batches").agg(F.max("max_doc_id").alias("m")).first()
-        return -1 if row is None or row["m"] is None else int(row["m"])
+        """The highest doc_id of any batch, deleted documents included."""
+        top = self._read("batches").agg(F.max("max_doc_id")).first()[0]
+        return -1 if top is None else top
 
-    def committed_batches(self, excluding_commit: str | None = None) -> DataFrame:
-        """batch_id of every committed batch (optionally ignoring one commit)."""
-        rows = self.committed()
-        if excluding_commit is not None:
-            rows = rows.filter(_commit_of() != excluding_commit)
-        return rows.select("batch_id")
+    def has_batch(self, batch_id: str) -> bool:
+        return not self._read("batches").where(F.col("batch_id") == batch_id).isEmpty()
 
     # -- writing ----------------------------------------------------------
-    def write_batches(self, docs: DataFrame, commit_id: str | None = None, stable: bool = False) -> DataFrame:
-        """Store documents that already carry doc_id, create_at, batch_id,
-        origin_id and origin_pos as one commit, index them and commit their
-        batches.
-
-        Generated ids and stamps are checkpointed first (to the session's
-        checkpoint folder), so they are evaluated once and nothing written
-        below depends on tables this job is changing; ``stable`` rows (given
-        values from another table) are indexed from the written files.
-        Returns the stored rows."""
-        name = commit_id or new_batch_id("commit")
-        commit_id = _attempt(name)
-        staged = docs.withColumn("commit_id", F.lit(commit_id)).select(*[f.name for f in DOC_FILE.fields])
-        if stable:
-            # Values are given, not generated: index straight from the
-            # written files instead of staging a copy.
-            _write(staged.sortWithinPartitions("doc_id"), self.path("documents"), ["commit_id"])
-            staged = self._read("documents").filter(F.col("commit_id") == commit_id)
-        else:
-            ensure_checkpointing(self.spark)
-            staged = staged.checkpoint(eager=True)
-            _write(staged.sortWithinPartitions("doc_id"), self.path("documents"), ["commit_id"])
-        if staged.isEmpty():
-            self._commit_without_documents(name, commit_id)
-            return staged
-        self._index_rows(staged)
-        commit = staged.groupBy("commit_id", "batch_id").agg(
-            F.count(F.lit(1)).alias("n_docs"),
-            F.max("doc_id").alias("max_doc_id"),
-            F.current_timestamp().alias("committed_at"),
-        )
-        _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), self.path("batches"), ["commit_id"])
-        return staged
-
-    def _commit_without_documents(self, name: str, commit_id: str) -> None:
-        commit = self.spark.createDataFrame([(name, 0, None, commit_id)], "batch_id string, n_docs bigint, max_doc_id bigint, commit_id string")
-        commit = commit.withColumn("committed_at", F.current_timestamp())
-        _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), self.path("batches"), ["commit_id"])
-
-    def delete_batch(self, doomed: DataFrame, commit_id: str) -> DataFrame:
-        """Remove the live documents whose doc_id is in ``doomed`` as one
-        deletion batch; returns the removed doc_ids.
-
-        Writes tombstones and negative df / n_docs / n_tokens deltas, counted
-        from the removed documents alone, then commits. Documents already
-        removed are skipped. A commit that is already there is not applied
-        again: a replay returns what it removed the first time."""
-        done = [c for c in self.snapshot()[0] if c.partition("@")[0] == commit_id]
-        if done:
-            return self._read("deletions").filter(F.col("commit_id").isin(done)).select("doc_id")
-        ensure_checkpointing(self.spark)
-        attempt = _attempt(commit_id)
-        removed = self.documents().join(doomed.select("doc_id").distinct(), "doc_id", "left_semi")
-        removed = removed.withColumn("commit_id", F.lit(attempt)).checkpoint(eager=True)
-        _write(removed.select("doc_id", "commit_id"), self.path("deletions"), ["commit_id"])
-        parts = [F.struct(F.lit(f).alias("field"), tokens(F.coalesce(f, F.lit(""))).alias("toks")) for f in schemas.FIELDS]
-        fields = removed.select("commit_id", F.inline(F.array(*parts)))
-        ts = fields.select("commit_id", "field", F.explode(F.array_distinct("toks")).alias("term"))
-        ts = ts.groupBy("commit_id", "field", "term").agg((-F.count(F.lit(1))).alias("df"))
-        _write(ts.select(*[f.name for f in TERM_STATS_FILE.fields]), self.path("term_stats"), ["commit_id"])
-        cs = fields.groupBy("commit_id", "field").agg(
-            (-F.count(F.lit(1))).alias("n_docs"), (-F.sum(F.size("toks"))).cast("bigint").alias("n_tokens")
-        )
-        _write(cs.select(*[f.name for f in CORPUS_FILE.fields]), self.path("corpus_stats"), ["commit_id"])
-        self._commit_without_documents(commit_id, attempt)
-        return removed.select("doc_id")
-
-    def _index_rows(self, written: DataFrame) -> None:
-        """Write postings, term_stats and corpus_stats for written documents.
+    def write_batch(self, docs: DataFrame, batch_id: str, pushed: bool = False) -> DataFrame:
+        """Store documents that carry doc_id and create_at (and may carry
+        origin_id and origin_pos) as one batch with its index, replacing an
+        earlier batch of that name. ``pushed`` documents have their request's
+        id in origin_id, which is listed as taken in.
+
+        Ids and stamps are evaluated once, when the documents are written; all
+        else is derived from the written rows, which are returned."""
+        write_id = uuid.uuid4().hex
+        origin = {c: F.lit(None) for c in ("origin_id", "origin_pos") if c not in docs.columns}
+        rows = docs.withColumns(origin | {"write_id": F.lit(write_id), "part": id_range()})
+        self._write(rows.sortWithinPartitions("doc_id"), "documents")
+        written = self._read("documents").where(F.col("write_id") == write_id)
+        if pushed:
+            self._write(written.select(F.col("origin_id").alias("request_id"), "write_id").distinct(), "requests")
+        self._write_index(written.withColumn("index_id", F.col("write_id")))
+        top = max(self.max_doc_id(), written.agg(F.coalesce(F.max("doc_id"), F.lit(-1))).first()[0])
+        marker = self.spark.createDataFrame([(write_id, write_id, top, batch_id)], TABLES["batches"][0])
+        self._write(marker, "batches", "overwrite")
+        return written
+
+    def _write_index(self, docs: DataFrame) -> None:
+        """Write postings and statistics of stored documents, by index_id.
 
         The documents are tokenized once: postings come from one shuffle on
-        (field, term, doc_id) after map-side partial aggregation, term_stats
-        are counted from the written postings, and corpus_stats take n_docs
-        from the documents and n_tokens from the postings."""
-        docs = written.select("doc_id", "title", "body", "commit_id")
-        parts = [F.struct(F.lit(f).alias("field"), F.col(f).alias("text")) for f in schemas.FIELDS]
-        rows = docs.select("doc_id", "commit_id", F.explode(F.array(*parts)).alias("f")).select(
-            "doc_id", "commit_id", F.col("f.field").alias("field"), F.col("f.text").alias("text")
+        (field, term, doc_id) after partial aggregation, and the statistics
+        are counted from the written postings."""
+        parts = [F.struct(F.lit(f).alias("field"), tokens(F.coalesce(f, F.lit(""))).alias("toks")) for f in schemas.FIELDS]
+        fields = docs.select("index_id", "doc_id", F.inline(F.array(*parts)))
+        positioned = fields.select(
+            "index_id", "doc_id", "field", F.size("toks").cast("bigint").alias("dl"), F.posexplode("toks").alias("pos", "term")
         )
-        tok = rows.select(
-            "doc_id", "commit_id", "field", tokens(F.coalesce(F.col("text"), F.lit(""))).alias("toks")
-        ).select("doc_id", "commit_id", "field", F.size("toks").cast("bigint").alias("dl"), "toks")
-        positioned = tok.select("doc_id", "commit_id", "field", "dl", F.posexplode("toks").alias("pos", "term"))
-        post = positioned.groupBy("commit_id", "field", "term", "doc_id", "dl").agg(
+        post = positioned.groupBy("index_id", "field", "term", "doc_id", "dl").agg(
             F.count(F.lit(1)).alias("tf"), F.array_sort(F.collect_list("pos")).alias("positions")
         )
-        commits = sorted(r[0] for r in written.select("commit_id").distinct().collect())
-        self.write_postings(post, commits)
-        self.write_corpus_stats(written, commits)
-
-    def write_postings(self, post: DataFrame, commits: list[str]) -> None:
-        """Write postings and the per-commit term_stats counted from them.
-
-        Each file holds one range of (term, doc_id), so that a term lookup
-        opens only the files with that term, and a frequent term spreads over
-        several files."""
-        by = ["commit_id", "field", "term", "doc_id"]
-        ordered = post.select(*[f.name for f in POSTINGS_FILE.fields]).repartitionByRange(*by).sortWithinPartitions(*by)
-        _write(ordered, self.path("postings"), ["commit_id", "field"])
-        written = self._read("postings").filter(F.col("commit_id").isin(commits))
-        ts = written.groupBy("commit_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
-        _write(ts.select(*[f.name for f in TERM_STATS_FILE.fields]), self.path("term_stats"), ["commit_id"])
-
-    def write_corpus_stats(self, docs: DataFrame, commits: list[str]) -> None:
-        """Per-commit n_docs (documents, empty fields included) and n_tokens
-        (sum of tf over the written postings) for both fields."""
-        n = docs.groupBy("commit_id").agg(F.count(F.lit(1)).alias("n_docs")).select(
-            "commit_id", "n_docs", F.explode(F.array(*[F.lit(f) for f in schemas.FIELDS])).alias("field")
-        )
-        t = (
-            self._read("postings")
-            .filter(F.col("commit_id").isin(commits))
-            .groupBy("commit_id", "field")
-            .agg(F.sum("tf").alias("n_tokens"))
-        )
-        cs = n.join(t, ["commit_id", "field"], "left").select(
-            "field",
-            F.col("n_docs").cast("bigint").alias("n_docs"),
-            F.coalesce(F.col("n_tokens"), F.lit(0)).cast("bigint").alias("n_tokens"),
-            "commit_id",
-        )
-        _write(cs, self.path("corpus_stats"), ["commit_id"])
+        self.write_postings(post)
+        written = self._read("postings").join(docs.select("index_id").distinct(), "index_id", "left_semi")
+        self._write(term_stats(written), "term_stats")
+        self.write_corpus_stats(docs, written)
+
+    def write_postings(self, postings: DataFrame) -> None:
+        """Write postings so that each file holds one range of (term, doc_id):
+        a term lookup opens few files, and a frequent term spreads over several."""
+        by = ["index_id", "field", "term", "doc_id"]
+        self._write(postings.repartitionByRange(*by).sortWithinPartitions(*by), "postings")
+
+    def write_corpus_stats(self, docs: DataFrame, postings: DataFrame) -> None:
+        self._write(corpus_stats(docs, postings), "corpus_stats")
+
+    def delete_batch(self, doomed: DataFrame, deletion: str) -> DataFrame:
+        """Remove the live documents whose doc_id is in ``doomed``; returns the
+        removed doc_ids. A deletion of that name that is already there is not
+        applied again: a replay returns what it removed the first time."""
+        named = F.col("deletion") == deletion
+        if self._read("deletions").where(named).isEmpty():
+            gone = self._live("documents").join(doomed.select("doc_id").distinct(), "doc_id", "left_semi")
+            self._write(gone.select("write_id", "doc_id", F.lit(deletion).alias("deletion")), "deletions")
+        return self._read("deletions").where(named).select("doc_id")
+
+
+def term_stats(postings: DataFrame) -> DataFrame:
+    """Documents with each term, by part of the index."""
+    return postings.groupBy("index_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
+
+
+def corpus_stats(docs: DataFrame, postings: DataFrame) -> DataFrame:
+    """Documents (those with an empty field included) and tokens of each
+    field, by part of the index."""
+    fields = F.explode(F.array(*[F.lit(f) for f in schemas.FIELDS])).alias("field")
+    counted = docs.groupBy("index_id").agg(F.count(F.lit(1)).alias("n_docs")).select("index_id", fields, "n_docs")
+    summed = postings.groupBy("index_id", "field").agg(F.sum("tf").alias("n_tokens"))
+    return counted.join(summed, ["index_id", "field"], "left").withColumn("n_tokens", F.coalesce("n_tokens", F.lit(0)))
 
 
 def new_batch_id(prefix: str = "batch") -> str:
@@ -393,37 +267,17 @@ def bulk_load(spark: SparkSession, root: str, docs: DataFrame, batch_id: str | N
 
 def append(coll: Collection, docs: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Append documents (title, body[, origin_id, origin_pos]) as one new
-    batch (and commit), stamped with one ingest time; duplicates are kept.
-    Rerunning with the same ``batch_id`` replaces that batch."""
-    batch_id = batch_id or new_batch_id()
-    first = coll.max_doc_id() + 1
-    cols = docs.columns
+    batch, stamped with one ingest time; duplicates are kept. Rerunning with
+    the same ``batch_id`` replaces that batch."""
     clean = stamp_create_at(normalize_documents(docs, keep=("origin_id", "origin_pos")))
-    staged = assign_ids(clean, first).select(
-        "doc_id",
-        "title",
-        "body",
-        "create_at",
-        (F.col("origin_id") if "origin_id" in cols else F.lit(None)).cast("bigint").alias("origin_id"),
-        (F.col("origin_pos") if "origin_pos" in cols else F.lit(None)).cast("int").alias("origin_pos"),
-        F.lit(batch_id).alias("batch_id"),
-    )
-    return coll.write_batches(staged, batch_id)
+    return coll.write_batch(assign_ids(clean, coll.max_doc_id() + 1), batch_id or new_batch_id())
 
 
 def import_documents(coll: Collection, docs: DataFrame, batch_id: str = "import") -> DataFrame:
     """Store documents that already have doc_id and create_at (an existing
     collection given as a table) as one batch, keeping their values."""
-    staged = docs.select(
-        "doc_id",
-        "title",
-        "body",
-        "create_at",
-        F.lit(None).cast("bigint").alias("origin_id"),
-        F.lit(None).cast("int").alias("origin_pos"),
-        F.lit(batch_id).alias("batch_id"),
-    )
-    return coll.write_batches(staged, batch_id, stable=True)
+    rows = docs.select("doc_id", "title", "body", "create_at")
+    return coll.write_batch(rows.repartitionByRange("doc_id"), batch_id)
 
 
 def import_line_files(spark: SparkSession, root: str, folder: str) -> DataFrame:
@@ -478,73 +332,59 @@ def restore(
 
 def reindex(coll: Collection) -> DataFrame:
     """Rebuild postings, term_stats and corpus_stats from the stored
-    documents, replacing earlier ones; returns corpus_stats read back.
-
-    Reads only ``documents`` and ``batches``; writes only the index tables."""
-    docs = coll.documents(with_origin=True)
-    for table in ("postings", "term_stats", "corpus_stats"):
-        schema, parts = TABLES[table]
-        _write(coll.spark.createDataFrame([], schema), coll.path(table), parts, replace_all=True)
-    coll._index_rows(docs)
+    documents; returns corpus_stats read back. Searches use the earlier index
+    until the new one is complete."""
+    index_id = F.concat_ws("-", "write_id", F.lit(uuid.uuid4().hex))
+    coll._write_index(coll._live("documents").withColumn("index_id", index_id))
+    batches = coll._read("batches").withColumn("index_id", index_id)
+    ensure_checkpointing(coll.spark)
+    coll._write(batches.checkpoint(), "batches", "overwrite")
     return coll.corpus_stats()
 
 
 def remove_documents(coll: Collection, doomed: DataFrame, out_root: str) -> Collection:
     """Write the collection without the doc_ids in ``doomed`` to a new root.
 
-    Postings of removed documents are dropped with an anti-join (nothing is
-    re-tokenized); term and corpus statistics are recomputed per commit from
-    what remains."""
+    Batches keep their names, and applied requests stay listed. Postings of
+    removed documents are dropped with an anti-join (nothing is tokenized
+    again); statistics are counted from what remains."""
     if out_root.rstrip("/") == coll.root:
         raise CollectionError("the remaining collection must go to a new location")
     out = Collection.create(coll.spark, out_root)
     ids = doomed.select("doc_id").distinct()
-    commits, _ = coll.snapshot()
-    docs = coll.documents(with_origin=True).join(ids, "doc_id", "left_anti")
-    _write(docs.select(*[f.name for f in DOC_FILE.fields]), out.path("documents"), ["commit_id"])
-    kept_docs = out._read("documents")
-    post = (
-        coll._live("postings")
-        .join(ids, "doc_id", "left_anti")
-        .select(*[f.name for f in POSTINGS_FILE.fields])
-    )
-    out.write_postings(post, commits)
-    out.write_corpus_stats(kept_docs, commits)
-    # Batches stay listed when all their documents are gone, so that none is taken in again and no id is used twice.
-    left = kept_docs.groupBy("commit_id", "batch_id").agg(F.count(F.lit(1)).alias("n_docs"))
-    commit = (
-        coll.committed()
-        .filter(F.col("max_doc_id").isNotNull())
-        .drop("n_docs")
-        .join(left, ["commit_id", "batch_id"], "left")
-        .withColumn("n_docs", F.coalesce("n_docs", F.lit(0).cast("bigint")))
-    )
-    _write(commit.select(*[f.name for f in BATCHES_FILE.fields]), out.path("batches"), ["commit_id"])
+    out._write(coll._live("documents").join(ids, "doc_id", "left_anti"), "documents")
+    out.write_postings(coll._live("postings").join(ids, "doc_id", "left_anti"))
+    batches, postings = coll._read("batches"), out._read("postings")
+    out._write(term_stats(postings), "term_stats")
+    out.write_corpus_stats(out._read("documents").join(batches.select("write_id", "index_id"), "write_id"), postings)
+    out._write(coll._current("requests"), "requests")
+    out._write(batches, "batches")
     return out
 
 
-def append_pushed(coll: Collection, batches: DataFrame, commit_id: str | None = None) -> DataFrame:
-    """Append every accepted request of a push log that the collection has
-    not committed yet, each request as its own batch ``push-<request_id>``.
-
-    A rejected request adds nothing; a redelivered one (same request_id, in
-    this log or already committed) adds nothing again. Returns the added
-    rows: request_id, element_index, doc_id, title, body, create_at."""
-    commit_id = commit_id or new_batch_id("push")
-    docs = read_json_batches(batches)
-    done = coll.committed_batches(excluding_commit=commit_id)
-    staged = docs.select(
+def append_pushed(coll: Collection, pushes: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """Append the documents of every accepted request of a push log that the
+    collection has not taken in yet.
+
+    A rejected request adds nothing. One delivered again (in this log, in a
+    later one, or after its documents were deleted) adds nothing either, as
+    the collection lists the requests it has applied. Neither does a log whose
+    ``batch_id`` is already there. Returns the added rows: request_id,
+    element_index, doc_id, title, body, create_at."""
+    batch_id = batch_id or new_batch_id("push")
+    if coll.has_batch(batch_id):
+        written = coll._read("batches").where(F.col("batch_id") == batch_id).select("write_id")
+        return pushed_rows(coll._live("documents").join(written, "write_id", "left_semi"))
+    docs = read_json_batches(pushes).join(coll._current("requests"), "request_id", "left_anti")
+    rows = assign_ids(docs, coll.max_doc_id() + 1).select(
+        "doc_id",
         "title",
         "body",
+        ingest_time().alias("create_at"),
         F.col("request_id").alias("origin_id"),
         F.col("element_index").alias("origin_pos"),
-        F.concat(F.lit("push-"), F.col("request_id").cast("string")).alias("batch_id"),
-    ).join(done, "batch_id", "left_anti")
-    rows = assign_ids(staged, coll.max_doc_id() + 1).select(
-        "doc_id", "title", "body", ingest_time().alias("create_at"), "batch_id", "origin_id", "origin_pos"
     )
-    written = coll.write_batches(rows, commit_id)
-    return pushed_rows(written)
+    return pushed_rows(coll.write_batch(rows, batch_id, pushed=True))
 
 
 def pushed_rows(docs: DataFrame) -> DataFrame:

@@ -37,8 +37,10 @@ def invalid_delete_requests(requests: DataFrame) -> DataFrame:
 def delete_pairs(index: Index, requests: DataFrame) -> DataFrame:
     """(request_id, doc_id) for every valid request and each document it removes.
 
-    Requests and documents meet on the second and the first token of one of
-    the key's literals; only then is the title searched for the whole literal.
+    Requests and documents meet on the second and on that token of a key's
+    literal which the fewest titles of the second hold, so a bulk load within
+    one second, or a common first word, brings no more titles together than
+    the literal needs. Only then is the title searched for the whole literal.
     Equal requests are resolved once."""
     checked = validate_delete_requests(requests).filter(F.col("valid"))
     reqs = requests.join(checked, "request_id").select("request_id", "title", "second")
@@ -47,17 +49,25 @@ def delete_pairs(index: Index, requests: DataFrame) -> DataFrame:
         .distinct()
         .select("title", "second", F.explode(literals(F.col("title"))).alias("literal"))
         .withColumn("phrase", tokens(F.col("literal")))
-        .withColumn("first", F.element_at("phrase", 1))
     )
     named = index.documents.select(
         "doc_id", F.date_trunc("second", F.col("create_at")).alias("second"), tokens(F.col("title")).alias("words")
     )
-    named = named.join(wanted.select("second").distinct(), "second", "left_semi")
-    named = named.select("doc_id", "second", "words", F.explode(F.array_distinct("words")).alias("first"))
+    sought = wanted.select("title", "second", "phrase", F.explode(F.array_distinct("phrase")).alias("token"))
+    held = named.select("doc_id", "second", "words", F.explode(F.array_distinct("words")).alias("token"))
+    held = held.join(sought.select("second", "token").distinct(), ["second", "token"], "left_semi")
+    titles = held.groupBy("second", "token").agg(F.count(F.lit(1)).alias("titles"))
+    rarest = (  # a token that no title of the second holds leaves its phrase without a match
+        sought.join(titles, ["second", "token"])
+        .groupBy("title", "second", "phrase")
+        .agg(F.min(F.struct("titles", "token")).alias("rarest"), F.count(F.lit(1)).alias("known"))
+        .where(F.col("known") == F.size(F.array_distinct("phrase")))
+        .select("title", "second", "phrase", "rarest.token")
+    )
     starts = F.sequence(F.lit(1), F.size("words") - F.size("phrase") + 1)
     holds = F.exists(starts, lambda i: F.slice("words", i, F.size("phrase")) == F.col("phrase"))
     found = (
-        named.join(wanted, ["second", "first"])
+        held.join(rarest, ["second", "token"])
         .where((F.size("words") >= F.size("phrase")) & F.when(F.size("words") >= F.size("phrase"), holds))
         .select("title", "second", "doc_id")
         .distinct()
