@@ -160,6 +160,13 @@ def test_document_frequencies_take_one_shuffle(spark, tables):
     assert plan.count("Exchange hashpartitioning") == 1
 
 
+def test_scoring_all_postings_tokenizes_the_corpus_once(spark, tables):
+    scores = jobs.bm25_score(spark, tables["small"])
+    scores.collect()
+    plan = scores._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("regexp_extract_all") == plan.count("FileScan") * 2 == 2  # one scan, title and body
+
+
 @pytest.mark.parametrize(
     "text, second",
     [

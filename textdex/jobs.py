@@ -134,8 +134,7 @@ def corpus_stats(spark, tables_dir):
 
 def bm25_score(spark, tables_dir):
     """BM25 weight of every posting."""
-    ix = index(spark, tables_dir)
-    return I.bm25_score(ix.postings, ix.term_stats, ix.corpus_stats)
+    return I.score_documents(documents(spark, tables_dir))
 
 
 def format_create_at_job(spark, tables_dir):

@@ -156,6 +156,18 @@ def bm25_score(postings_df: DataFrame, term_stats_df: DataFrame, corpus_stats_df
     )
 
 
+def score_documents(documents: DataFrame) -> DataFrame:
+    """:func:`bm25_score` straight from the documents. They are tokenized and
+    shuffled once: a row without a term tells each field's length, so postings,
+    frequencies and lengths all come from the same counts."""
+    terms = F.explode(F.concat(F.array(F.lit(None).cast("string")), "tokens")).alias("term")
+    rows = tokenized_fields(documents).select("doc_id", "field", "dl", terms)
+    # Rows are told apart by their counts, not their terms, so that Spark runs the shuffle once.
+    counts = rows.groupBy("field", "term", "doc_id", "dl").agg(F.count("term").alias("tf"))
+    found, lengths = counts.where("tf > 0"), counts.where("tf = 0")
+    return bm25_score(found, term_stats(found), corpus_stats_from_lengths(lengths))
+
+
 # Reference SQL (DuckDB) for the index tables over a ``kb_docs`` view, used
 # by the tests to check the DataFrame versions.
 TOKENS_CTE = r"""

@@ -160,23 +160,23 @@ def match_phrase_prefix(index: Index, field: str, literal: str) -> DataFrame:
     )
     nx = index.narrowed(head)
     exact = nx.postings.filter(F.col("field") == field)
-    head_rows = lit_toks.join(exact, ["field", "term"]).select(
-        "lit_id", "field", "doc_id", "dl", "token_pos", "positions"
-    )
-    expansions = (
-        index.postings_for(None, [field])
-        .filter((F.col("field") == field) & F.col("term").startswith(last))
-        .groupBy("field", "doc_id", "dl")
-        .agg(F.flatten(F.collect_list("positions")).alias("positions"))
-        .select(F.lit(0).alias("lit_id"), "field", "doc_id", "dl", F.lit(k - 1).alias("token_pos"), "positions")
+    heads = (
+        lit_toks.join(exact, ["field", "term"])
+        .groupBy("lit_id", "field", "doc_id", "dl")
+        .agg(F.collect_list(F.struct("token_pos", "positions")).alias("occ"))
+        .filter(F.size("occ") == k - 1)
+        .select("lit_id", "field", "doc_id", "dl", F.transform(phrase_starts(F.col("occ")), lambda p: p + (k - 1)).alias("ends"))
+        .filter(F.size("ends") > 0)
     )
+    # Expansions are looked at only where the complete tokens stand, each by itself: a position holds one term.
+    expansions = index.postings_for(None, [field]).filter((F.col("field") == field) & F.col("term").startswith(last))
     freqs = (
-        head_rows.unionByName(expansions)
+        expansions.select("doc_id", "positions")
+        .join(heads, "doc_id")
+        .select("lit_id", "field", "doc_id", "dl", F.size(F.array_intersect("ends", "positions")).alias("n"))
+        .filter(F.col("n") > 0)
         .groupBy("lit_id", "field", "doc_id", "dl")
-        .agg(F.collect_list(F.struct("token_pos", "positions")).alias("occ"))
-        .filter(F.size("occ") == k)
-        .select("lit_id", "field", "doc_id", "dl", F.size(phrase_starts(F.col("occ"))).alias("tf"))
-        .filter(F.col("tf") > 0)
+        .agg(F.sum("n").alias("tf"))
     )
     idfs = literal_idf(nx, lit_toks, ["lit_id"])
     return (
@@ -186,6 +186,20 @@ def match_phrase_prefix(index: Index, field: str, literal: str) -> DataFrame:
     )
 
 
+def first_at_least(positions: Column, value: Column) -> Column:
+    """Place (from 1) of the first of sorted positions that is not below
+    ``value``, found by halving."""
+
+    def halve(s: Column, _: Column) -> Column:
+        middle = F.floor((s["lo"] + s["hi"]) / 2).cast("int")
+        below = F.coalesce(F.try_element_at(positions, middle) < value, F.lit(False))
+        return F.struct(F.when(below, middle + 1).otherwise(s["lo"]).alias("lo"), F.when(below, s["hi"]).otherwise(middle).alias("hi"))
+
+    steps = F.sequence(F.lit(1), F.length(F.bin(F.size(positions))))
+    start = F.struct(F.lit(1).alias("lo"), (F.size(positions) + 1).alias("hi"))
+    return F.aggregate(steps, start, halve, lambda s: s["lo"])
+
+
 def proximity_starts(cands: Column, slop: int) -> Column:
     """Start positions p_0 that begin a match within ``slop`` moves.
 
@@ -194,17 +208,23 @@ def proximity_starts(cands: Column, slop: int) -> Column:
     assignments are enumerated token by token, keeping the running cost
     sum |d_(i+1) - d_i| (d_i = p_i - i) and the positions already used, so
     positions stay distinct; a candidate is only kept while the cost is
-    within the budget, which bounds every p_i to p_0 + i +- slop.
+    within the budget, which bounds every p_i to p_0 + i +- slop. Positions
+    are sorted, so those in reach are looked up, and a frequent token costs
+    no more than a rare one.
     """
     n = F.size(cands)
 
+    def in_reach(positions: Column, s: Column, i: Column) -> Column:
+        least = s["d"] + i - (F.lit(slop) - s["cost"])
+        return F.slice(positions, first_at_least(positions, least), F.lit(2 * slop + 1))
+
     def extend(states: Column, i: Column) -> Column:
         return F.flatten(
             F.transform(
                 states,
                 lambda s: F.transform(
                     F.filter(
-                        F.element_at(cands, i + 1),
+                        in_reach(F.element_at(cands, i + 1), s, i),
                         lambda p: (~F.array_contains(s["used"], p))
                         & ((s["cost"] + F.abs((p - i) - s["d"])) <= F.lit(slop)),
                     ),
