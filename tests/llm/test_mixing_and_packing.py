@@ -88,3 +88,11 @@ def test_evolution_beats_best_fit_where_it_can():
     best = packing.evolve_packing(lengths, 15, elite=[[4, 5, 6]], seed=1)
     assert len(best) == 6 and sorted(i for s in best for i in s) == list(range(len(lengths)))
     assert len(packing.best_fit(lengths, 15, [], list(range(len(lengths))))) > 6
+
+
+def test_long_white_space_gives_the_same_tokens():
+    coding = packing.byte_coding(RANKS)
+    tokenizer = Tokenizer.from_file(RANKS.replace(".tiktoken", ".json"))
+    for run in (" " * 2_000_000, "\n" * 2_000_000, " \u3000\r\n" * 5_000, "\x1c" * 20_000):
+        for text in (run, f"a{run}b", f"a {run}.\n{run}<|endoftext|>", f"{run}\n1"):
+            assert packing.token_ids(coding, text) == tokenizer.encode(text, add_special_tokens=False).ids

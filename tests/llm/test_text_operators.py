@@ -242,3 +242,10 @@ def test_answers_keep_their_questions(spark):
         windows = chat.chat_windows(turns, budget, history=50).collect()
         assert all(w.formatted.startswith("<|turn|>user") for w in windows if w.loss)
     assert max(len(w.formatted) for w in chat.chat_windows(turns, 600, history=50).collect()) <= 600
+
+
+def test_empty_sections_take_no_token():
+    ends = np.array([4, 6, 8, 10])
+    starts, stops = np.array([0, 5, 8]), np.array([3, 5, 10])
+    assert token_counts.assign_tokens(ends, starts, stops).tolist() == [0, -1, -1, 2]
+    assert token_counts.assign_tokens(ends, starts[1:2], stops[1:2]).tolist() == [-1] * 4

@@ -16,6 +16,7 @@ from __future__ import annotations
 import base64
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
@@ -44,6 +45,9 @@ ELITE = 500
 #: How the byte-level vocabularies split a text before merging bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: Runs of white space (as SPLIT knows it) too long for that pattern's backtracking.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{10000,}")
+
 
 def byte_coding(ranks_file: str, special: str = "<|endoftext|>") -> tiktoken.Encoding:
     """A tokenizer from a file of ranked byte strings. The special string has
@@ -53,6 +57,18 @@ def byte_coding(ranks_file: str, special: str = "<|endoftext|>") -> tiktoken.Enc
     return tiktoken.Encoding("bytes", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={special: len(ranks)})
 
 
+def token_ids(coding: tiktoken.Encoding, text: str) -> list[int]:
+    """The tokens of a text. Long runs of white space go past the split
+    pattern, which would take them whole but for a last character before more text."""
+    ids, at = [], 0
+    for run in LONG_SPACE.finditer(text):
+        end = run.end() - (run.end() < len(text))
+        ids += coding.encode(text[at : run.start()], allowed_special="all")
+        ids += coding._encode_single_piece(text[run.start() : end])
+        at = end
+    return ids + coding.encode(text[at:], allowed_special="all")
+
+
 def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end_id: int = 0) -> DataFrame:
     """Tokenize the whole texts and cut those that are too long: ``(doc_id,
     piece, start, length, ids_crc32, deal)``.
@@ -69,7 +85,7 @@ def token_pieces(docs: DataFrame, ranks_file: str, capacity: int = CAPACITY, end
         for batch in batches:
             rows = []
             for doc_id, text in zip(*(c.to_pylist() for c in batch.columns)):
-                ids = np.array([*coding.encode(text or "", allowed_special="all"), end_id], dtype="<u4")
+                ids = np.array([*token_ids(coding, text or ""), end_id], dtype="<u4")
                 first = (len(ids) - 1) % capacity + 1
                 bounds = [0, *range(first, len(ids) + 1, capacity)]
                 for piece, (start, end) in enumerate(zip(bounds, bounds[1:])):

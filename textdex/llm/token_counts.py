@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from textdex.llm.packing import byte_coding
+from textdex.llm.packing import byte_coding, token_ids
 from textdex.llm.tables import read_table
 
 
@@ -29,6 +29,9 @@ def assign_tokens(token_ends: np.ndarray, starts: np.ndarray, ends: np.ndarray)
     """The section of each token, -1 for tokens outside all. Tokens follow
     each other from byte 0; sections ascend and do not overlap."""
     token_starts = np.concatenate([[0], token_ends[:-1]]).astype(np.int64)
+    filled = np.flatnonzero(ends > starts)
+    if len(filled) < len(starts):  # empty sections take no token
+        return np.append(filled, -1)[assign_tokens(token_ends, starts[filled], ends[filled])]
     first = np.searchsorted(ends, token_starts, side="right")
     last = np.searchsorted(starts, token_ends, side="left") - 1
     found = np.where(first <= last, first, -1)
@@ -71,7 +74,7 @@ def count_section_tokens(docs: DataFrame, ranks_file: str, sections: str | None
                 else:
                     spans = np.array([(s["start"], s["end"]) for s in spans], dtype=np.int64).reshape(-1, 2)
                     starts, ends = place[np.clip(spans, 0, len(place) - 1)].T
-                ids = np.array(coding.encode(text, allowed_special="all"), dtype=np.int64)
+                ids = np.array(token_ids(coding, text), dtype=np.int64)
                 owner = assign_tokens(np.cumsum(widths[ids]), starts, ends)
                 counts = np.bincount(owner + 1, minlength=len(spans) + 1).tolist()
                 rows = list(range(len(spans)))
