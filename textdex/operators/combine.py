@@ -91,8 +91,29 @@ def combine(explain: DataFrame) -> DataFrame:
 
 def keyword_matches(index: Index, requests: DataFrame, fields: Column | Sequence[str] = FIELDS) -> DataFrame:
     """Matches of a table of requests (query_id, args, combiner):
-    query_id, doc_id, score. The combiner must already be valid."""
-    return combine(explain_requests(index, requests, fields))
+    query_id, doc_id, score. The combiner must already be valid.
+
+    Scores are added for each different key first, whichever requests ask for
+    it. A document then has one row for each key that it matches, so counting
+    rows tells whether it matches all of them."""
+    fcol = fields if isinstance(fields, Column) else F.array(*[F.lit(f) for f in fields])
+    asked = requests.select(
+        "query_id",
+        F.size("args").alias("n_keys"),
+        (F.col("combiner") == F.lit("AND")).alias("is_and"),
+        fcol.alias("_fields"),
+        F.posexplode("args").alias("key_pos", "key"),
+    )
+    keys = asked.groupBy("key", "_fields").agg(F.min(F.struct("query_id", "key_pos")).alias("key_id"))
+    parts = keys.select("key_id", "_fields", F.explode(literals(F.col("key"))).alias("phrase"))
+    parts = parts.select("key_id", "phrase", F.explode("_fields").alias("field"))
+    phrases = parts.select("field", "phrase", F.lit(False).alias("open_end")).distinct()
+    scored = score_phrases(index, phrases, misses=True).select("field", "phrase", "doc_id", "score")
+    by_key = parts.join(scored, ["field", "phrase"]).groupBy("key_id", "doc_id").agg(F.sum("score").alias("score"))
+    by_key = by_key.where("score > 0")  # every match scores
+    held = asked.join(keys, ["key", "_fields"]).select("query_id", "n_keys", "is_and", "key_id").join(by_key, "key_id")
+    sums = held.groupBy("query_id", "doc_id", "n_keys", "is_and").agg(F.sum("score").alias("score"), F.count(F.lit(1)).alias("_hit"))
+    return sums.filter(~F.col("is_and") | (F.col("_hit") == F.col("n_keys"))).select("query_id", "doc_id", "score")
 
 
 # -- single requests --------------------------------------------------------
