@@ -99,9 +99,10 @@ def choose_examples(examples: DataFrame, count: int) -> DataFrame:
     ``(lang, key, text)``. A text's hash decides, so reruns agree."""
     rows = examples.where("lang IS NOT NULL AND text IS NOT NULL").select("lang", F.xxhash64("text").alias("key"), "text")
     sizes = rows.groupBy("lang").agg(F.approx_count_distinct("key").alias("texts"))
+    sizes = sizes.orderBy(F.desc("texts"), "lang").limit(count)  # more languages than examples cannot be learnt
     shares = sizes.select("lang", (F.lit(count) / F.count("*").over(Window.partitionBy()) / F.col("texts")).alias("share"))
     return (
-        rows.join(shares, "lang")
+        rows.join(F.broadcast(shares), "lang")
         .where(F.pmod("key", F.lit(1 << 30)) < F.col("share") * (1 << 30))
         .groupBy("lang", "key")
         .agg(F.max("text").alias("text"))
