@@ -4,8 +4,6 @@ import hashlib
 import random
 import re
 
-import numpy as np
-
 from textdex.llm import periods, words
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
