@@ -59,20 +59,23 @@ def test_chi_square():
     assert quality.chi_square_quantile(0.5) == pytest.approx(4.35146, abs=1e-4)
 
 
-def test_nearest_examples_are_exact():
+@pytest.mark.parametrize("common", [1, 4, 1000])
+def test_nearest_examples_are_exact(monkeypatch, common):
+    monkeypatch.setattr(toxicity, "COMMON", common)
     rng = np.random.default_rng(0)
     counts = rng.poisson(0.15, (500, 40))
     counts[:20] = 0
     rows, terms = np.nonzero(counts)
     index = toxicity.NearestExamples(rows, terms, counts[rows, terms], rng.integers(0, 2, 500), np.arange(500), np.linspace(1, 3, 40))
-    dense = np.zeros((500, 40))
-    dense[index.rows, index.terms] = index.weights
+    dense = (counts > 0) * (1 + np.log(np.maximum(counts, 1))) * np.linspace(1, 3, 40)
+    dense /= np.maximum(np.linalg.norm(dense, axis=1, keepdims=True), 1e-9)
     for query in dense[rng.integers(0, 500, 100)]:
         used = np.flatnonzero(query)
         if len(used):
-            _, near = index.nearest(used, query[used], 15)
-            all_ = np.sort((dense @ query).round(12))[::-1]
-            assert near == pytest.approx(all_[all_ > 0][:15])
+            best, near = index.nearest(used, query[used], 15)
+            all_ = np.sort(dense @ query)[::-1]
+            assert near == pytest.approx(all_[all_ > 0][:15], abs=2e-6)
+            assert near == pytest.approx(dense[index.ids[best]] @ query, abs=2e-6)
 
 
 def test_toxicity_of_unseen_texts(spark):

@@ -1,21 +1,22 @@
 """Toxicity from the nearest labelled examples.
 
-Texts and examples are TF-IDF vectors over terms that tell toxic from other
-examples: words and their first letters, so that unseen endings of a known
-stem count too. A text is scored by the votes of its nearest examples by
+Texts and examples are TF-IDF vectors over all terms of the examples: words
+and their first letters, so that unseen endings of a known stem count too.
+The more clearly a term tells toxic from other examples, the heavier it is; no
+term is dropped. A text is scored by the votes of its nearest examples by
 cosine, each weighted by its similarity. The share of toxic examples that got
 the same vote turns it into a probability. The nearest examples are returned
 as evidence.
 
-The search is exact. Examples lie in blocks, and the index knows each term's
-largest weight in every block. That bounds the similarity of a whole block, so
-most are never opened.
+The search is exact. Terms that many examples share are compared at once, as a
+product of matrices. The others lie in an inverted index over blocks of
+examples, which knows each term's largest weight in every block. That bounds
+the similarity of a whole block, so blocks that are too far away stay closed.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -26,14 +27,15 @@ from textdex.llm import words
 from textdex.llm.tables import read_table, stored
 
 #: Labelled examples to learn from, at most.
-EXAMPLES = 10_000
-#: Terms of the vectors, at most, and the least evidence (log-likelihood ratio) that a term is linked to the label.
-TERMS = 4096
-LEAST_EVIDENCE = 30.0
-#: Letters of a word's beginning that are terms of their own, in UTF-8 bytes.
-STEMS = (4, 5, 6)
+EXAMPLES = 5_000
+#: Letters of a word's beginning that are a term of their own, in UTF-8 bytes.
+STEM = 5
 NEIGHBOURS = 15
 BLOCK = 64
+#: A term is common if more than one in this many examples has it.
+COMMON = 25
+#: Texts that are compared with the common terms at a time.
+BATCH = 256
 #: Score from which a text is called toxic.
 TOXIC_FROM = 0.3
 
@@ -43,127 +45,155 @@ def held_out(doc_id: str = "doc_id") -> Column:
     return F.coalesce(F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4 == 2, F.lit(False))
 
 
-def terms_of(part: words.Slice) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all terms of a slice, and the text each belongs to."""
+def term_counts(part: words.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, term (a hash) and frequency, in the order of texts and terms."""
     rows = part.word_rows()
-    found, owners = [part.hashes], [rows]
-    for size in STEMS:
-        longer = part.ends - part.starts > size
-        begin = part.starts[longer]
-        found.append(words.mix(part.hasher(begin, begin + size) ^ np.uint64(size)))
-        owners.append(rows[longer])
-    return np.concatenate(found), np.concatenate(owners)
-
-
-@dataclass
-class Vocabulary:
-    """The chosen terms: hashes in ascending order, and a quick test for them."""
-
-    hashes: np.ndarray
-
-    def __post_init__(self):
-        self._maybe = np.zeros(1 << 18, dtype=bool)
-        self._maybe[(self.hashes & np.uint64((1 << 18) - 1)).astype(np.int64)] = True
-
-    def counts(self, part: words.Slice) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text, term and frequency, in the order of texts and terms."""
-        hashes, rows = terms_of(part)
-        maybe = self._maybe[(hashes & np.uint64((1 << 18) - 1)).astype(np.int64)]
-        hashes, rows = hashes[maybe], rows[maybe]
-        if not len(self.hashes) or not len(hashes):
-            return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-        term = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        known = self.hashes[term] == hashes
-        pairs, counts = np.unique(rows[known] * len(self.hashes) + term[known], return_counts=True)
-        return pairs // len(self.hashes), pairs % len(self.hashes), counts
+    longer = part.ends - part.starts > STEM
+    begin = part.starts[longer]
+    stems = words.mix(part.hasher(begin, begin + STEM) ^ np.uint64(STEM))
+    hashes, rows = np.concatenate([part.hashes, stems]), np.concatenate([rows, rows[longer]])
+    order = np.argsort(hashes)
+    order = order[np.argsort(rows[order], kind="stable")]
+    hashes, rows = hashes[order], rows[order]
+    new = np.ones(len(hashes), dtype=bool)
+    new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
+    first = np.flatnonzero(new)
+    return rows[first], hashes[first], np.diff(first, append=len(hashes))
+
+
+def known_terms(vocabulary: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hashes are in the ascending vocabulary, and their places there."""
+    if not len(vocabulary):
+        return np.zeros(len(hashes), dtype=bool), np.zeros(0, np.int64)
+    places = np.minimum(np.searchsorted(vocabulary, hashes), len(vocabulary) - 1)
+    known = vocabulary[places] == hashes
+    return known, places[known]
+
+
+def label_evidence(terms: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """Log-likelihood ratio of each of ``size`` terms and the label. The term
+    and label of each pair of term and example are given; ``labels`` ends with
+    those of all examples."""
+    pairs, examples = labels[: len(terms)], labels[len(terms) :]
+    n, k = np.bincount(terms, minlength=size).astype(float), np.bincount(terms, pairs, minlength=size)
+    total, toxic = len(examples), examples.sum()
+    evidence = np.zeros(size)
+    for seen, row, column in ((k, n, toxic), (n - k, n, total - toxic), (toxic - k, total - n, toxic), (total - toxic - n + k, total - n, total - toxic)):
+        some = seen > 0
+        evidence[some] += 2 * seen[some] * np.log(seen[some] * total / (row[some] * column))
+    return np.maximum(evidence, 0)
 
 
 class NearestExamples:
-    """Block-max inverted index over the examples' vectors."""
+    """Block-max inverted index over the examples' vectors. All that it knows
+    is arrays, so ``vars()`` of it travels to workers that lack this module."""
 
-    def __init__(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, ids: np.ndarray, idf: np.ndarray):
+    def __init__(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, labels: np.ndarray, ids: np.ndarray, weight: np.ndarray):
         """``rows``, ``terms`` and ``counts`` are the examples' term frequencies,
-        ordered by row; ``labels`` and ``ids`` belong to the examples."""
-        self.idf = idf
+        ordered by row; ``labels`` and ``ids`` belong to the examples, ``weight``
+        to the terms."""
+        size = len(labels)
+        self.weight = weight
         weights = self._weigh(rows, terms, counts)
         # Examples with the same strongest term lie together, which keeps the bounds of blocks tight.
-        strongest = np.full(len(labels), -1)
+        strongest = np.full(size, -1)
         by_weight = np.argsort(weights, kind="stable")
         strongest[rows[by_weight]] = terms[by_weight]
-        self.order = np.argsort(strongest, kind="stable")
-        place = np.empty(len(labels), dtype=np.int64)
-        place[self.order] = np.arange(len(labels))
-        self.labels, self.ids = labels[self.order].astype(float), ids[self.order]
-        order = np.argsort(place[rows], kind="stable")
-        self.rows, self.terms, self.weights = place[rows][order], terms[order], weights[order]
-        blocks = -(-len(labels) // BLOCK)
-        self.bounds = np.searchsorted(self.rows, np.arange(blocks + 1) * BLOCK)
-        self.peaks = np.zeros((len(idf), blocks), dtype=np.float64)
-        np.maximum.at(self.peaks, (self.terms, self.rows // BLOCK), self.weights)
-        blank = np.bincount(rows, minlength=len(labels)) == 0
-        #: Share of toxic examples among those without any of the terms.
-        self.blank_vote = float(labels[blank].mean()) if blank.any() else float(labels.mean()) if len(labels) else 0.0
+        order = np.argsort(strongest, kind="stable")
+        place = np.empty(size, dtype=np.int64)
+        place[order] = np.arange(size)
+        self.labels, self.ids = labels[order].astype(float), ids[order]
+        spread = np.bincount(terms, minlength=len(weight))
+        #: Row of each common term in ``shared``, else -1.
+        self.common = np.where(spread * COMMON > size, np.cumsum(spread * COMMON > size) - 1, -1)
+        self.shared = np.zeros((int(self.common.max(initial=-1)) + 1, -(-size // BLOCK) * BLOCK), dtype=np.float32)
+        often = self.common[terms] >= 0
+        self.shared[self.common[terms[often]], place[rows[often]]] = weights[often]
+        # Postings of the other terms, and an entry for each term and block with its postings and largest weight.
+        order = np.flatnonzero(~often)[np.lexsort((place[rows[~often]], terms[~often]))]
+        self.posted, self.posted_weights = place[rows[order]].astype(np.int32), weights[order].astype(np.float32)
+        new = np.ones(len(order), dtype=bool)
+        blocks, terms_posted = self.posted // BLOCK, terms[order]
+        new[1:] = (blocks[1:] != blocks[:-1]) | (terms_posted[1:] != terms_posted[:-1])
+        first = np.flatnonzero(new)
+        self.entry_blocks, self.entry_bounds = blocks[first], np.append(first, len(order)).astype(np.int32)
+        self.entry_peaks = np.maximum.reduceat(self.posted_weights, first) if len(first) else np.zeros(0, np.float32)
+        self.term_bounds = np.searchsorted(terms_posted[first], np.arange(len(weight) + 1)).astype(np.int32)
+        blank = np.bincount(rows, minlength=size) == 0
+        #: Share of toxic examples among those without any term.
+        self.blank_vote = float(labels[blank].mean()) if blank.any() else float(labels.mean()) if size else 0.0
         self.knots = (np.array([0.0, 1.0]), np.array([0.0, 1.0]))
-        if len(labels):
-            votes = np.full(len(labels), self.blank_vote)
-            for i, (a, b) in enumerate(zip(*_bounds_of(self.rows, len(labels)))):
-                if a < b:
-                    votes[i] = self._vote(self.terms[a:b], self.weights[a:b], without=i)[0]
-            self.knots = rising_shares(votes, self.labels)
+        if size:
+            votes, _ = self._votes(rows, terms, weights, size, place)
+            self.knots = rising_shares(votes, labels.astype(float))
+
+    @classmethod
+    def of(cls, arrays: dict) -> NearestExamples:
+        """The index whose ``vars()`` are given."""
+        index = cls.__new__(cls)
+        vars(index).update(arrays)
+        return index
 
     def _weigh(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        weights = (1 + np.log(counts)) * self.weight[terms]
         norms = np.sqrt(np.bincount(rows, weights**2)) if len(rows) else np.zeros(0)
         return weights / norms[rows]
 
-    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
+    def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int, shared: np.ndarray | None = None, without: int = -1) -> tuple[np.ndarray, np.ndarray]:
         """Positions and similarities of the ``k`` nearest examples that share
-        a term. A block that can at best equal the last of them stays closed,
-        so which of equally near examples are found is up to the order of
-        blocks, the same in every run."""
-        query = np.zeros(len(self.idf))
-        query[terms] = weights
-        bounds = weights @ self.peaks[terms]
-        best, near = np.zeros(0, np.int64), np.zeros(0)
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 0 or (len(near) == k and bounds[block] <= near[-1] + 1e-12):
-                break
-            a, b = self.bounds[block], self.bounds[block + 1]
-            first = block * BLOCK
-            found = np.bincount(self.rows[a:b] - first, self.weights[a:b] * query[self.terms[a:b]], minlength=BLOCK)
-            found = found.round(12)
-            hits = np.flatnonzero(found > 0)
-            hits = hits[hits + first != without]
-            best, near = np.concatenate([best, hits + first]), np.concatenate([near, found[hits]])
-            keep = np.lexsort((best, -near))[:k]
-            best, near = best[keep], near[keep]
-        return best, near
-
-    def _vote(self, terms: np.ndarray, weights: np.ndarray, without: int = -1) -> tuple[float, np.ndarray]:
-        best, near = self.nearest(terms, weights, NEIGHBOURS, without)
-        if not len(best):
-            return self.blank_vote, best
-        return float(near @ self.labels[best] / near.sum()), best
+        a term; of equally near ones, those that come first. ``shared`` is
+        what the common terms add to the similarity with each example."""
+        if shared is None:
+            often = self.common[terms] >= 0
+            shared = weights[often].astype(np.float32) @ self.shared[self.common[terms[often]]]
+        near = shared.astype(float)
+        if without >= 0:
+            near[without] = -2.0
+        floor = np.partition(near, -k)[-k] if len(near) > k else 0.0  # the last of the k nearest is at least as near
+        entries, of = _ranges(self.term_bounds[terms], self.term_bounds[terms + 1])
+        bounds = np.bincount(self.entry_blocks[entries], self.entry_peaks[entries] * weights[of], minlength=len(near) // BLOCK)
+        opened = near.reshape(-1, BLOCK).max(axis=1) + bounds > floor - 1e-5
+        kept = opened[self.entry_blocks[entries]]
+        entries, of = entries[kept], of[kept]
+        places, entry = _ranges(self.entry_bounds[entries], self.entry_bounds[entries + 1])
+        near += np.bincount(self.posted[places], self.posted_weights[places] * weights[of[entry]], minlength=len(near))
+        near = near.round(6)  # what single precision can tell apart
+        least = max(np.partition(near, -k)[-k], 1e-6) if len(near) > k else 1e-6
+        best = np.flatnonzero(near >= least)
+        best = best[np.argsort(-near[best], kind="stable")][:k]
+        return best, near[best]
+
+    def _votes(self, rows: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int, without: np.ndarray | None = None) -> tuple[np.ndarray, list[list[int]]]:
+        votes, evidence = np.full(size, self.blank_vote), [[] for _ in range(size)]
+        edges = np.searchsorted(rows, np.arange(size + 1))
+        for first in range(0, size, BATCH):
+            last = min(first + BATCH, size)
+            part = slice(edges[first], edges[last])
+            often = self.common[terms[part]] >= 0
+            queries = np.zeros((last - first, len(self.shared)), dtype=np.float32)
+            queries[rows[part][often] - first, self.common[terms[part][often]]] = weights[part][often]
+            shared = queries @ self.shared
+            for i in range(first, last):
+                a, b = edges[i], edges[i + 1]
+                if a < b:
+                    best, near = self.nearest(terms[a:b], weights[a:b], NEIGHBOURS, shared[i - first], -1 if without is None else without[i])
+                    if len(best):
+                        votes[i], evidence[i] = near @ self.labels[best] / near.sum(), self.ids[best[:3]].tolist()
+        return votes, evidence
 
     def score(self, rows: np.ndarray, terms: np.ndarray, counts: np.ndarray, size: int) -> tuple[np.ndarray, list[list[int]]]:
         """Probability and evidence for each of ``size`` texts."""
-        votes, evidence = np.full(size, self.blank_vote), [[] for _ in range(size)]
-        if len(self.labels):
-            weights = self._weigh(rows, terms, counts)
-            seen: dict[bytes, tuple[float, list[int]]] = {}  # many texts have the same few terms
-            for i, (a, b) in enumerate(zip(*_bounds_of(rows, size))):
-                if a < b:
-                    vector = terms[a:b].tobytes() + counts[a:b].tobytes()
-                    if vector not in seen:
-                        vote, best = self._vote(terms[a:b], weights[a:b])
-                        seen[vector] = vote, self.ids[best[:3]].tolist()
-                    votes[i], evidence[i] = seen[vector]
+        if not len(self.labels):
+            return np.zeros(size), [[] for _ in range(size)]
+        votes, evidence = self._votes(rows, terms, self._weigh(rows, terms, counts), size)
         return np.interp(votes, *self.knots), evidence
 
 
-def _bounds_of(rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    edges = np.searchsorted(rows, np.arange(size + 1))
-    return edges[:-1], edges[1:]
+def _ranges(starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of the ranges, one range after the other, and the range each is from."""
+    sizes = (ends - starts).astype(np.int64)
+    of = np.repeat(np.arange(len(sizes)), sizes)
+    return np.arange(len(of)) + (starts - (np.cumsum(sizes) - sizes))[of], of
 
 
 def rising_shares(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -181,85 +211,49 @@ def rising_shares(votes: np.ndarray, labels: np.ndarray) -> tuple[np.ndarray, np
     return np.array([v for p in pools for v in p[2:]]), np.array([p[0] for p in pools for _ in range(2)])
 
 
-def learn(docs: DataFrame, labels: DataFrame) -> tuple[Vocabulary, NearestExamples]:
-    """Choose terms and index the examples. ``labels`` has ``doc_id`` and
-    ``label`` (0 or 1). At most :data:`EXAMPLES` labelled documents, drawn by
-    their ids, are learnt from; term weights rest on all of ``docs``."""
+def learn(docs: DataFrame, labels: DataFrame) -> tuple[np.ndarray, NearestExamples]:
+    """The terms of the examples, as ascending hashes, and the index of the
+    examples. ``labels`` has ``doc_id`` and ``label`` (0 or 1). At most
+    :data:`EXAMPLES` labelled documents, drawn by their ids, are learnt from;
+    how rare a term is rests on all of ``docs``."""
     labels = labels.where("label IS NOT NULL AND doc_id IS NOT NULL").groupBy("doc_id").agg(F.max("label").cast("int").alias("label"))
     drawn = labels.orderBy(F.xxhash64("doc_id"), "doc_id").limit(EXAMPLES)
-    examples = stored(docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), "examples")  # EXAMPLES rows
-    vocabulary = Vocabulary(_choose_terms(examples))
-    size = len(vocabulary.hashes)
+    examples = docs.select("doc_id", "text").join(F.broadcast(drawn), "doc_id")  # EXAMPLES rows
 
     def vectors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in words.slices(batch.column(1), lower=True, letters=True):
-                rows, terms, counts = vocabulary.counts(part)
+                rows, hashes, counts = term_counts(part)
                 edges = pa.array(np.searchsorted(rows, np.arange(len(part) + 1)), pa.int32())
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        batch.column(0).slice(part.first, len(part)),
-                        batch.column(2).slice(part.first, len(part)),
-                        pa.ListArray.from_arrays(edges, pa.array(terms)),
-                        pa.ListArray.from_arrays(edges, pa.array(counts)),
-                    ],
-                    ["doc_id", "label", "terms", "counts"],
-                )
-
-    found = examples.select("doc_id", "text", "label").mapInArrow(vectors, "doc_id long, label int, terms array<long>, counts array<long>")
-    found = found.orderBy("doc_id", "terms", "counts").toPandas()
+                lists = [pa.ListArray.from_arrays(edges, pa.array(values)) for values in (hashes.view(np.int64), counts)]
+                ids, found = (batch.column(i).slice(part.first, len(part)) for i in (0, 2))
+                yield pa.RecordBatch.from_arrays([ids, found, *lists], ["doc_id", "label", "terms", "counts"])
+
+    found = stored(examples.select("doc_id", "text", "label").mapInArrow(vectors, "doc_id long, label int, terms array<long>, counts array<long>"), "examples")
+    found = found.orderBy("doc_id", "terms", "counts").toArrow().combine_chunks()  # EXAMPLES rows, but for repeated ids
+    flat = lambda name: found[name].combine_chunks().flatten().to_numpy().astype(np.int64)
+    vocabulary, terms = np.unique(flat("terms").view(np.uint64), return_inverse=True)
+    rows = np.repeat(np.arange(len(found)), [len(t) for t in found["terms"]]).astype(np.int64)
+    size = len(vocabulary)
+    sent = docs.sparkSession.sparkContext.broadcast(vocabulary)  # the terms of EXAMPLES texts
 
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total, seen = np.zeros(size + 1, dtype=np.int64), 0
+        total = np.zeros(size + 1, dtype=np.int64)
         for batch in batches:
-            seen += batch.num_rows
+            total[size] += batch.num_rows
             for part in words.slices(batch.column(0), lower=True, letters=True):
-                total[:size] += np.bincount(vocabulary.counts(part)[1], minlength=size)
-        total[size] = seen
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(size + 1)), pa.array(total)], ["term", "texts"])
+                total[:size] += np.bincount(known_terms(sent.value, term_counts(part)[1])[1], minlength=size)
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["term", "texts"])
 
-    counted = docs.select("text").mapInArrow(frequencies, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts"))
+    counted = docs.select("text").mapInArrow(frequencies, "term long, texts long").groupBy("term").agg(F.sum("texts").alias("texts")).toPandas()
     texts = np.zeros(size + 1)
-    for row in counted.collect():  # one row per chosen term
-        texts[row["term"]] = row["texts"]
-    idf = np.log((1 + texts[size]) / (1 + texts[:size])) + 1
-    flat = lambda lists: np.concatenate([*lists, np.zeros(0)]).astype(np.int64)
-    rows = np.repeat(np.arange(len(found)), [len(t) for t in found["terms"]]).astype(np.int64)
-    index = NearestExamples(
-        rows, flat(found["terms"]), flat(found["counts"]), found["label"].to_numpy(np.int64), found["doc_id"].to_numpy(np.int64), idf
-    )
-    return vocabulary, index
-
-
-def _choose_terms(examples: DataFrame) -> np.ndarray:
-    """The terms most clearly linked to either label among the examples."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            labels = batch.column(1).to_numpy()
-            for part in words.slices(batch.column(0), lower=True, letters=True):
-                hashes, rows = terms_of(part)
-                order = np.lexsort((rows, hashes))
-                hashes, rows = hashes[order], rows[order]
-                new = np.ones(len(hashes), dtype=bool)
-                new[1:] = (hashes[1:] != hashes[:-1]) | (rows[1:] != rows[:-1])
-                found, inverse, texts = np.unique(hashes[new], return_inverse=True, return_counts=True)
-                toxic = np.bincount(inverse, labels[part.first + rows[new]], minlength=len(found)).astype(np.int64)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(texts), pa.array(toxic)], ["term", "n", "k"])
-
-    total = examples.agg(F.count("*").alias("n"), F.coalesce(F.sum("label"), F.lit(0)).alias("k")).first()
-    counts = examples.select("text", "label").mapInArrow(count, "term long, n long, k long")
-    counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("k").alias("k")).where("n >= 5")
-    n, k = F.col("n"), F.col("k")
-    cells = ((k, n, total["k"]), (n - k, n, total["n"] - total["k"]), (total["k"] - k, total["n"] - n, total["k"]),
-             (total["n"] - total["k"] - n + k, total["n"] - n, total["n"] - total["k"]))
-    evidence = F.lit(0.0)
-    for seen, row, column in cells:
-        expected = row * F.lit(column) / F.lit(max(total["n"], 1))
-        evidence = evidence + F.when(seen > 0, 2 * seen * F.log(seen / expected)).otherwise(0.0)
-    best = counts.withColumn("evidence", evidence).where(F.col("evidence") >= LEAST_EVIDENCE)
-    best = best.orderBy(F.desc("evidence"), "term").limit(TERMS).select("term")
-    return np.sort(np.array([row["term"] for row in best.collect()], dtype=np.int64).view(np.uint64))
+    texts[counted["term"].to_numpy(np.int64)] = counted["texts"]
+    rarity = np.log((1 + texts[size]) / (1 + texts[:size])) + 1
+    labelled = found["label"].to_numpy().astype(np.int64)
+    evidence = label_evidence(terms, np.concatenate([labelled[rows], labelled]), size)
+    weight = rarity * (0.01 + evidence)
+    return vocabulary, NearestExamples(rows, terms, flat("counts"), labelled, found["doc_id"].to_numpy().astype(np.int64), weight)
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
@@ -267,19 +261,23 @@ def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:
     evidence)``, one row per row.
 
     ``labels`` are those to learn from, as for :func:`learn`. ``score`` is the
-    estimated probability of label 1. Texts without any telling term, empty
+    estimated probability of label 1. Texts without any known term, empty
     and null ones too, get the share of toxic examples among such texts.
     ``evidence`` has the ids of up to three nearest examples. Without any
     labels all scores are 0.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    known = docs.sparkSession.sparkContext.broadcast(learn(docs, labels))
+    vocabulary, index = learn(docs, labels)
+    known = docs.sparkSession.sparkContext.broadcast((vocabulary, vars(index)))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, index = known.value
+        vocabulary, arrays = known.value
+        index = NearestExamples.of(arrays)
         for batch in batches:
             for part in words.slices(batch.column(1), lower=True, letters=True):
-                scores, evidence = index.score(*vocabulary.counts(part), len(part))
+                rows, hashes, counts = term_counts(part)
+                found, terms = known_terms(vocabulary, hashes)
+                scores, evidence = index.score(rows[found], terms, counts[found], len(part))
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(part.first, len(part)),
