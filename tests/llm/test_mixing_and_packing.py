@@ -33,7 +33,7 @@ def test_mix_meets_every_target(spark):
     rng = random.Random(5)
     rows = [(i, rng.choice(["a", "b", "B", "é", None, "", "hot", "hot", "hot"]), rng.randint(0, 50), "t") for i in range(800)]
     rows += [(7, "hot", 3, "t"), (7, "hot", 3, "t"), (None, "rare", 1, "t"), (900, "none", 0, "t")]
-    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, target string").drop("target")
+    docs = spark.createDataFrame(rows, "doc_id long, source string, size long, target string")
     found = mixing.mix_sources(docs).collect()
     sizes, taken = {}, {}
     for r in found:
@@ -49,13 +49,15 @@ def test_mix_meets_every_target(spark):
     assert sorted(map(repr, again)) == sorted(map(repr, found))
 
 
-def test_mixed_texts_repeat_and_cut_texts(spark):
-    rows = [(1, "a  b\nc", "x", 0), (2, "d e f g ", "x", 0), (3, None, "x", 0), (4, "h i j k l m n o p q", "y", 0)]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, taken int")
-    out = mixing.mixed_texts(docs, weights=(1, 1)).collect()  # 17 words: 8.5 of each source
-    words = lambda s: sum(len(r.text.split()) for r in out if r.source == s)
-    assert (words("x"), words("y")) in {(8, 8), (9, 9), (8, 9), (9, 8)}
-    assert all(any(t[1] and t[1].startswith(r.text) for t in rows if t[0] == r.doc_id) for r in out)
+def test_mixed_texts_are_whole_and_keep_their_columns(spark):
+    rows = [(1, "a  b\nc", "x", 0, "p"), (2, "d e f g ", "x", 1, "q"), (3, None, "x", 2, "r"), (4, "h i j k l m n o p q", "y", 3, "s")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, taken int, target string")
+    out = mixing.mixed_texts(docs, weights=(1, 1))  # 17 words: 8.5 of each source
+    assert out.columns == docs.columns
+    out = out.collect()
+    assert {tuple(r) for r in out} <= set(rows)
+    for source, longest in (("x", 4), ("y", 10)):
+        assert abs(sum(len(r.text.split()) for r in out if r.source == source) - 8.5) <= longest / 2 + 1
     assert mixing.mixed_texts(docs.limit(0)).collect() == []
 
 

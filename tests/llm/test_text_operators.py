@@ -54,6 +54,20 @@ def test_outliers_of_a_source_are_rejected(spark):
     assert quality.judge_quality(docs.limit(0)).collect() == []
 
 
+def test_a_single_feature_can_reject_and_columns_stay(spark):
+    """Two texts among many: one repeats just under half of its words, one comes from a source of its own."""
+    rng = random.Random(8)
+    word = lambda: "".join(rng.choice("abcdefgh") for _ in range(rng.randint(3, 7)))
+    texts = [" ".join(word() for _ in range(200)) for _ in range(302)]
+    phrase = [word() for _ in range(7)]
+    texts[0] = " ".join(phrase * 14 + [word() for _ in range(102)])
+    rows = [(i, t, "en", "own" if i == 1 else "a", -i, "x") for i, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_words int, distance string")
+    good = quality.good_texts(docs)
+    assert good.columns == docs.columns
+    assert sorted(map(tuple, good.collect())) == rows[1:]
+
+
 def test_chi_square():
     assert quality.chi_square_cdf(11.0705, 5) == pytest.approx(0.95, abs=1e-5)
     assert quality.chi_square_quantile(0.5) == pytest.approx(4.35146, abs=1e-4)

@@ -14,7 +14,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from textdex.llm.tables import read_table, stored
+from textdex.llm.tables import read_table, set_aside, stored
 
 #: Ranges of the random keys within a source, a power of two.
 RANGE_BITS = 10
@@ -57,12 +57,13 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epoc
     """Add to each document how much of it the mix takes.
 
     ``docs`` needs ``doc_id``, ``source`` and ``size``, its length in words;
-    other columns pass through. Adds ``source_size``, ``target`` (of its
+    other columns pass through, but for those with the names of added ones. Adds ``source_size``, ``target`` (of its
     source, see :func:`source_targets`) and ``taken``: the words that the mix
     takes, repeats counted. A source's words add up to its rounded target, so
     the last document of a source may be taken in part. Documents of size 0
     are taken 0 times. The same rows give the same mix in every run.
     """
+    docs = docs.drop("source_size", "target", "taken")
     key = F.xxhash64(F.lit(seed), "doc_id", "size")
     docs = docs.withColumn("_key", key).withColumn("_range", F.shiftrightunsigned("_key", 64 - RANGE_BITS))
     sums = docs.groupBy("source", "_range").agg(F.sum("size").alias("_sum"))
@@ -84,16 +85,12 @@ def mix_sources(docs: DataFrame, weights: Sequence[float] = (5, 2, 1), most_epoc
 
 def mixed_texts(docs: DataFrame, **options) -> DataFrame:
     """The mix itself: rows of ``docs`` with the columns they had, each as
-    often as the mix takes it. A document taken in part is cut after its last
-    word that belongs to the mix; there is at most one in a source."""
-    columns = docs.columns
-    mixed = mix_sources(docs.withColumn("size", word_count("text")), **options).where("taken > 0")
-    times = F.ceil(F.col("taken") / F.col("size"))
-    mixed = mixed.withColumn("_time", F.explode(F.sequence(F.lit(1).cast("long"), times)))
-    left = F.col("taken") - (F.col("_time") - 1) * F.col("size")
-    pieces = F.split("text", r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])")  # a word each, with the space before it
-    cut = F.array_join(F.slice(pieces, F.lit(1), left.cast("int")), "")
-    return mixed.withColumn("text", F.when(left < F.col("size"), cut).otherwise(F.col("text"))).select(*columns)
+    often as the mix takes it. Documents stay whole: the one in a source that
+    the mix takes in part is taken or left, whichever is nearer to the target."""
+    renamed, columns = set_aside(docs, "doc_id", "source", "text")
+    mixed = mix_sources(renamed.withColumn("size", word_count("text")), **options).where("taken > 0")
+    times = F.round(F.col("taken") / F.col("size")).cast("int")
+    return mixed.withColumn("_time", F.explode(F.array_repeat(F.lit(0), times))).select(*columns)
 
 
 def mix_documents(spark, tables_dir: str) -> DataFrame:

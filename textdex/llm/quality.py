@@ -8,7 +8,9 @@ Mahalanobis distance from the centre is too large are rejected.
 
 The estimates are found in concentration steps, each an aggregate over the
 statistics of all texts: measure distances, take the nearer half, estimate
-again from it.
+again from it. Several starts compete, and the one whose half has the smallest
+determinant of covariance goes on. A source of few texts leans on what its
+language has in common.
 """
 
 from __future__ import annotations
@@ -20,15 +22,15 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textdex.llm.tables import read_table, stored
+from textdex.llm.tables import read_table, set_aside, stored
 from textdex.llm.text_statistics import add_statistics
 
-#: Fewer texts of a source than this are judged with the other small sources of their language.
-LEAST_TEXTS = 200
+#: A source of this many texts counts as much as its language in its own estimate; a larger one counts for more.
+LANGUAGE_TEXTS = 200
 #: Share of the texts that the estimates rest on.
 CORE = 0.5
-#: Concentration steps; distances hardly change after a few.
-STEPS = 4
+#: Concentration steps for all starts, and further ones for the best; distances hardly change after a few.
+TRIAL_STEPS, STEPS = 2, 2
 #: A text is rejected if one in this many ordinary texts would lie as far out.
 ONE_IN = 1e7
 
@@ -42,7 +44,7 @@ def features() -> dict[str, tuple[Column, float]]:
         "word_length": (F.log(F.greatest("word_chars", F.lit(1)) / n), 0.07),
         "symbols": (F.col("n_symbols") / n, 0.04),
         "repeated_lines": (10 * F.col("n_dup_lines") / n, 0.1),
-        "repeated_words": (F.col("n_repeat_words") / n, 0.15),
+        "repeated_words": (F.col("n_repeat_words") / n, 0.075),
     }
 
 
@@ -63,11 +65,9 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     """
     counted = add_statistics(docs.select("lang", "source", "text")).where(~base_failed())
     facts = [f.alias(name) for name, (f, _) in features().items()]
-    facts = stored(counted.select(_place().alias("place"), *facts), "text-features")
-    groups = stored(_groups(facts), "text-groups")
-    estimates = _estimates(facts.join(groups, "place").drop("place"))
+    facts = stored(counted.select(_place().alias("place"), F.to_json(F.struct("lang")).alias("language"), *facts), "text-features")
     # Stored tables have a known size: Spark sends these few rows to the texts instead of dealing the texts by source.
-    known = stored(groups.join(estimates, "group").drop("group"), "text-estimates")
+    known = stored(_estimates(facts), "text-estimates")
 
     judged = add_statistics(docs.drop("base_failed", "distance", "kept")).withColumn("_place", _place())
     for name, (f, _) in features().items():
@@ -83,25 +83,73 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     )
 
 
-def _place() -> Column:
-    return F.struct("lang", "source")
+def good_texts(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that :func:`judge_quality` keeps, with the columns they had."""
+    renamed, columns = set_aside(docs, "lang", "source", "text")
+    return judge_quality(renamed).where("kept").select(*columns)
 
 
-def _groups(facts: DataFrame) -> DataFrame:
-    """The group that each language and source is judged in, as text: its own
-    if it has enough texts, else that of the small sources of its language."""
-    counts = facts.groupBy("place").agg(F.count("*").alias("texts"))
-    large = F.col("texts") >= LEAST_TEXTS
-    group = F.struct(F.col("place.lang").alias("lang"), F.when(large, F.col("place.source")).alias("source"), large.alias("own"))
-    return counts.select("place", F.to_json(group).alias("group"))
+def _place() -> Column:
+    """Language and source as text, in which nulls differ from all values."""
+    return F.to_json(F.struct("lang", "source"))
 
 
 def _estimates(facts: DataFrame) -> DataFrame:
-    """Centre and inverse covariance of each group."""
+    """Centre and inverse covariance for each place: ``(place, _centre, _inverse)``."""
     names = list(features())
+    ranges = facts.groupBy("place").agg(*[F.percentile_approx(c, [0.1, 0.25, 0.75, 0.9], 1000).alias(f"_{c}") for c in names])
+    # One start from the texts that are extreme in no feature, and one from the middle half of each feature.
+    ordinary = F.lit(True)
+    for c in names:
+        ordinary &= F.col(c).between(F.col(f"_{c}")[0], F.col(f"_{c}")[3])
+    starts = [ordinary] + [F.col(c).between(F.col(f"_{c}")[1], F.col(f"_{c}")[2]) for c in names]
+    starts = F.array_compact(F.array(*[F.when(inside, F.lit(i)) for i, inside in enumerate(starts)]))
+    started = facts.join(stored(ranges, "text-ranges"), "place").withColumn("start", F.explode(starts))
+    cores = stored(_moments(started), "text-cores")
+    for _ in range(TRIAL_STEPS):
+        cores = _concentrate(facts, cores)
+    best = _inverted(cores).groupBy("place").agg(F.min(F.struct("_determinant", "start")).alias("best"))
+    cores = stored(cores.join(best.select("place", F.col("best.start").alias("start")), ["place", "start"]), "text-cores")
+    for _ in range(STEPS):
+        cores = _concentrate(facts, cores)
+    return _inverted(_with_language(cores)).select("place", "_centre", "_inverse")
+
+
+def _products() -> list[tuple[int, int]]:
+    size = len(features())
+    return [(i, j) for i in range(size) for j in range(i, size)]
+
+
+def _moments(rows: DataFrame) -> DataFrame:
+    """Number of texts and means of the features and their products, for each place and start."""
+    names = list(features())
+    means = [F.avg(c).alias(f"m{i}") for i, c in enumerate(names)]
+    means += [F.avg(F.col(names[i]) * F.col(names[j])).alias(f"p{i}_{j}") for i, j in _products()]
+    return rows.groupBy("place", "language", "start").agg(F.count("*").alias("texts"), *means)
+
+
+def _concentrate(facts: DataFrame, cores: DataFrame) -> DataFrame:
+    """Moments of the texts nearest to the estimates from the given moments."""
+    known = stored(_inverted(cores).select("place", "start", "_centre", "_inverse"), "text-estimates")
+    far = facts.join(known, "place").withColumn("_far", _squared_distance(list(features()))).drop("_centre", "_inverse")
+    most = far.groupBy("place", "start").agg(F.percentile_approx("_far", CORE, 1000).alias("_most"))
+    return stored(_moments(far.join(stored(most, "text-limits"), ["place", "start"]).where("_far <= _most")), "text-cores")
+
+
+def _with_language(cores: DataFrame) -> DataFrame:
+    """Moments of each place mixed with those of all cores of its language:
+    the fewer texts a place has, the more its language counts."""
+    means = [c for c in cores.columns if c not in ("place", "language", "start", "texts")]
+    common = cores.groupBy("language").agg(*[(F.sum(F.col("texts") * F.col(c)) / F.sum("texts")).alias(f"_{c}") for c in means])
+    own = F.col("texts") / (F.col("texts") + CORE * LANGUAGE_TEXTS)
+    mixed = [(own * F.col(c) + (1 - own) * F.col(f"_{c}")).alias(c) for c in means]
+    return cores.join(common, "language").select("place", "start", *mixed)
+
+
+def _inverted(moments: DataFrame) -> DataFrame:
+    """Centre, inverse covariance and its determinant, from moments."""
     tolerances = np.diag([t**2 for _, t in features().values()])
-    size = len(names)
-    products = [(i, j) for i in range(size) for j in range(i, size)]
+    size, products = len(tolerances), _products()
     # The nearer part of a normal distribution spreads less than the whole by this factor.
     widen = CORE / chi_square_cdf(chi_square_quantile(CORE), size + 2)
 
@@ -110,29 +158,13 @@ def _estimates(facts: DataFrame) -> DataFrame:
         cov = np.zeros((len(rows), size, size))
         for i, j in products:
             cov[:, i, j] = cov[:, j, i] = rows[f"p{i}_{j}"] - centre[:, i] * centre[:, j]
-        inverse = np.linalg.inv(cov * widen + tolerances)
-        return pd.DataFrame({"group": rows["group"], "_centre": list(centre), "_inverse": list(inverse.reshape(-1, size**2))})
-
-    def estimate(rows: DataFrame) -> DataFrame:
-        means = [F.avg(c).alias(f"m{i}") for i, c in enumerate(names)]
-        means += [F.avg(F.col(names[i]) * F.col(names[j])).alias(f"p{i}_{j}") for i, j in products]
-        found = rows.groupBy("group").agg(*means).mapInPandas(
-            lambda batches: map(invert, batches), "group string, _centre array<double>, _inverse array<double>"
-        )
-        return stored(found, "text-estimates")
-
-    # Start from the texts that are extreme in no single feature.
-    ranges = stored(facts.groupBy("group").agg(*[F.percentile_approx(c, [0.1, 0.9], 1000).alias(f"_{c}") for c in names]), "text-ranges")
-    ordinary = F.lit(True)
-    for c in names:
-        ordinary &= F.col(c).between(F.col(f"_{c}")[0], F.col(f"_{c}")[1])
-    estimates = estimate(facts.join(ranges, "group").where(ordinary))
-    for _ in range(STEPS):
-        # A group without any such text starts from all it has.
-        far = facts.join(estimates, "group", "left").withColumn("_far", F.coalesce(_squared_distance(names), F.lit(0.0)))
-        core = stored(far.groupBy("group").agg(F.percentile_approx("_far", CORE, 1000).alias("_most")), "text-cores")
-        estimates = estimate(far.join(core, "group").where("_far <= _most"))
-    return estimates
+        cov = cov * widen + tolerances
+        inverse = np.linalg.inv(cov).reshape(-1, size**2)
+        found = {"_centre": list(centre), "_inverse": list(inverse), "_determinant": np.linalg.det(cov)}
+        return pd.DataFrame({"place": rows["place"], "start": rows["start"], **found})
+
+    schema = "place string, start int, _centre array<double>, _inverse array<double>, _determinant double"
+    return moments.mapInPandas(lambda batches: map(invert, batches), schema)
 
 
 def _squared_distance(names: list[str]) -> Column:
