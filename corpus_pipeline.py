@@ -10,19 +10,18 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from textdex.llm.exact_copies import drop_copies
 from textdex.llm.mixing import mixed_texts
 from textdex.llm.packing import pack_documents
-from textdex.llm.quality import judge_quality
+from textdex.llm.quality import good_texts
 from textdex.llm.shingle_join import drop_near_duplicates
 from textdex.llm.tables import read_table, stored
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return judge_quality(docs).where("kept").select(*docs.columns)
+    return good_texts(docs)
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -37,8 +36,7 @@ def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """The mix of sources; a document is repeated if its source's target asks for it."""
-    mixed = mixed_texts(docs)
-    return mixed.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else mixed
+    return mixed_texts(docs)
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
