@@ -2,6 +2,7 @@
 
 import collections
 import hashlib
+import itertools
 import os
 import random
 import re
@@ -141,6 +142,45 @@ def test_hosts_of_one_topic_are_blocked(spark):
     assert {r.host for r in url_filter.filter_urls(pages).collect() if r.verdict == "block"} == set(blocked)
 
 
+def test_ordinary_paths_and_encoded_terms(spark):
+    ordinary = ["adult-education/courses", "young-adult/books", "gambling-reform", "deals/free-shipping", "free/serial-port"]
+    unwanted = ["澳门赌场", "%E6%BE%B3%E9%97%A8%E8%B5%8C%E5%9C%BA", "%63asino", "adult/webcam"]
+    pages = spark.createDataFrame([(f"http://a.example.org/{p}",) for p in ordinary + unwanted], "url string")
+    found = {r.url.removeprefix("http://a.example.org/"): r.verdict for r in url_filter.filter_urls(pages).collect()}
+    assert found == dict.fromkeys(ordinary, "allow") | dict.fromkeys(unwanted, "block")
+
+
+def test_terms_equal_a_search_for_each():
+    terms = url_filter.vocabulary(["ab", "b-a"], ["a", "aba"])
+    for letters in itertools.product("ab-", repeat=7):
+        url = "".join(letters)
+        held = {t for t in ("ab", "b-a", "a", "aba") if re.search(rf"(?<![a-z]){t}(?![a-z])", url)}
+        assert url_filter.count_terms(terms, url) == (held & {"ab", "b-a"}, held & {"a", "aba"})
+
+
+def test_short_license_notices(spark):
+    cases = {
+        "/* SPDX-License-Identifier: BSD-3-Clause */": ["BSD-3-Clause"],
+        "SPDX-License-Identifier: GPL-2.0+": ["GPL-2.0-or-later"],
+        "SPDX-License-Identifier: (gpl-2.0 WITH Linux-syscall-note) OR EUPL-1.2": ["GPL-2.0-only", "EUPL-1.2"],
+        "This file is licensed under the MIT license": ["MIT"],
+        "Licensed under the MIT license (see LICENSE)": ["MIT"],
+        "The code is available under the MIT licence, and the data is not.": ["MIT"],
+        "Licensed under either of Apache License, Version 2.0 or MIT license at your option.": ["MIT", "Apache-2.0"],
+        "It is released under the GNU GPL v3 or later by its authors.": ["GPL-3.0-or-later"],
+        "Parts are distributed under the terms of the GNU Lesser General Public License version 2.1.": ["LGPL-2.1-only"],
+        "Photo: CC BY-SA 3.0": ["CC-BY-SA-3.0"],
+        "Published under a Creative Commons Attribution-NonCommercial 2.5 Generic license": ["CC-BY-NC-2.5"],
+        "name: tool\nlicense: MIT\n": ["MIT"],
+        "license: see below": None,
+        "It was never released under the MIT license.": None,
+        "He studied at: MIT. His licence expired.": None,
+        "CC BY-SA 3.0 is one of many licences": None,
+    }
+    docs = spark.createDataFrame([(t,) for t in cases], "text string")
+    assert {r.text: r.license for r in licenses.find_licenses(docs).collect()} == cases
+
+
 def test_licenses(spark):
     grant, notice = licenses.SENTENCES["mit-grant"][0], licenses.SENTENCES["mit-notice"][0]
     bsd = [licenses.SENTENCES[k][0] for k in ("bsd-use", "bsd-source", "bsd-binary", "bsd-names")]

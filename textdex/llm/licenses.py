@@ -4,6 +4,10 @@ Every sentence of a text is normalised and looked up among the known sentences
 of licences and notices. What is left of a text is a short sequence of
 sentence identifiers. A rule holds if its identifiers all occur, in the rule's
 order. A text has every licence whose rule holds.
+
+Short notices come in too many wordings for that. What follows "licensed under"
+and the like, inside any sentence, is therefore read as a list of licence names,
+and an SPDX line names its licences itself.
 """
 
 from __future__ import annotations
@@ -17,12 +21,11 @@ from pyspark.sql import functions as F
 from textdex.llm.tables import read_table
 
 
-
 def _named(spdx: str, *names: str) -> list[str]:
     """Sentences that put a work under a licence by its identifier or name."""
     openings = ("Licensed under", "Released under", "Distributed under", "This work is licensed under", "This project is licensed under",
                 "This software is licensed under")
-    return [f"SPDX-License-Identifier: {spdx}", *(f"{o} {n}" for o in openings for n in (spdx, *names))]
+    return [f"{o} {n}" for o in openings for n in (spdx, *names)]
 
 
 def _gnu_terms(license: str, version: str = "") -> str:
@@ -188,21 +191,108 @@ RULES = (
 )
 
 #: A text without any of these words holds none of the sentences.
-MARKERS = ("licen", "permission", "redistribut", "copyright", "free software", "cc0", "unencumbered", "released under", "distributed under")
+MARKERS = ("licen", "permission", "redistribut", "copyright", "free software", "cc0", "unencumbered", "released under", "distributed under", "available under", "published under", "cc by", "cc-by", "creative commons")
 
 #: Sentences end at these characters, if white space follows.
 SENTENCE_END = r"[.!?:;]+(?=\s|$)"
-#: What joins the licences of one SPDX line.
-SPDX_JOINT = r"\s(?:OR|AND)\s(?<=SPDX-License-Identifier:[^\n]{0,200})"
+#: The expression of an SPDX line, and the licences that it joins.
+SPDX_LINE = r"(?i)SPDX-License-Identifier:[ \t]*([A-Za-z0-9.+() \t-]+)"
+SPDX_JOINT = r"(?i)\s+(?:OR|AND)\s+|[()]"
+#: What comes before the names of licences: in a normalised text, and as a line of its own in the text itself.
+NOTICE = (
+    r"(?<!\bnot )(?<!\bnever )\b(?:licen[cs]ed|released|distributed|available|published) under"
+    r"(?: the terms of)?(?: either)?(?: of)?(?: the| an?)? ((?:[a-z0-9]+ ?){1,16})"
+)
+CC_LINE = r"(?:^|\x01) ?((?:cc|creative commons) (?:by|attribution)\b[^\x01]{0,60}? \d \d(?: unported| international)?(?: licen[cs]e)?) ?(?=\x01|$)"
+LICENSE_LINE = r"(?im)^\W{0,9}licen[cs]e:[ \t]*([^\r\n]{2,80})$"
+#: Long names and their usual short forms, in normalised texts.
+SHORT_NAMES = (
+    (r"licence", "license"),
+    (r"\bgnu ", ""),
+    (r"\blesser general public license\b", "lgpl"),
+    (r"\baffero general public license\b", "agpl"),
+    (r"\bgeneral public license\b", "gpl"),
+    (r"\bmozilla public license\b", "mpl"),
+    (r"\bcreative commons\b", "cc"),
+    (r"\battribution\b", "by"),
+    (r"\bnon ?commercial\b", "nc"),
+    (r"\bshare ?alike\b", "sa"),
+    (r"\bno ?deriv(?:ative)?s\b", "nd"),
+    (r" or (?=(?:at your option |\(?any )*later)", " "),
+)
+_VERSION = r" ?(?:version |v ?)?"
+_NEWER = r"(?: at your option)?(?: any)? later"
+#: Short names as they begin and the licences they stand for; $1 is the version.
+NAMES = (
+    (r"(?:mit|expat)(?: x11)?(?: style)?(?: license.*)?$", "MIT"),
+    (r"isc(?: license.*)?$", "ISC"),
+    (r"(?:bsd 3 clause|3 clause bsd|(?:new|modified|revised) bsd)\b", "BSD-3-Clause"),
+    (r"(?:bsd 2 clause|2 clause bsd|simplified bsd)\b", "BSD-2-Clause"),
+    (rf"apache(?: software)?(?: license)?{_VERSION}2\b", "Apache-2.0"),
+    (rf"mpl{_VERSION}2\b", "MPL-2.0"),
+    (r"unlicense\b", "Unlicense"),
+    (r"zlib license\b", "Zlib"),
+    (rf"boost software license{_VERSION}1\b", "BSL-1.0"),
+    (r"cc ?0\b", "CC0-1.0"),
+    *(
+        (rf"{family.lower()}{_VERSION}{digits}{newer}", f"{family}-{version}-{kind}")
+        for newer, kind in ((_NEWER, "or-later"), (r"\b", "only"))
+        for family, digits, version in (
+            ("LGPL", "2 1", "2.1"),
+            ("LGPL", "([23])(?: 0)?", "$1.0"),
+            ("AGPL", "([3])(?: 0)?", "$1.0"),
+            ("GPL", "([123])(?: 0)?", "$1.0"),
+        )
+    ),
+)
+CC_NAME = r"^cc by( nc)?( sa| nd)? (\d) (\d)\b.*$"
+
+
+def named_licenses(text: Column, plain: Column) -> Column:
+    """Licences that a text names itself: in SPDX lines, in lines that begin
+    with "License:" and after words like "licensed under". ``plain`` is the
+    normalised text, its sentences parted by \\x01."""
+    spdx = F.flatten(F.transform(F.regexp_extract_all(text, F.lit(SPDX_LINE), 1), lambda e: F.split(e, SPDX_JOINT)))
+    spdx = F.transform(spdx, lambda e: F.regexp_extract(e, r"^\s*([A-Za-z0-9][A-Za-z0-9.+-]*)", 1))
+    spdx = F.transform(F.filter(spdx, lambda e: (e != "") & ~F.upper(e).isin("NONE", "NOASSERTION")), _current_identifier)
+
+    lines = F.transform(F.regexp_extract_all(text, F.lit(LICENSE_LINE), 1), lambda e: F.regexp_replace(F.lower(e), r"[^a-z0-9]+", " "))
+    told = F.concat(lines, F.regexp_extract_all(plain, F.lit(NOTICE), 1), F.regexp_extract_all(plain, F.lit(CC_LINE), 1))
+
+    def short(name: Column) -> Column:
+        for long, brief in SHORT_NAMES:
+            name = F.regexp_replace(name, long, brief)
+        return F.split(name, r" (?:or|and)(?: the)? ")
+
+    def identifier(name: Column) -> Column:
+        cc = F.when(name.rlike(CC_NAME), F.replace(F.upper(F.regexp_replace(name, CC_NAME, "cc by$1$2 $3.$4")), F.lit(" "), F.lit("-")))
+        return F.coalesce(cc, *[F.when(name.rlike(f"^{n}"), F.regexp_replace(name, f"^{n}.*$", to)) for n, to in NAMES])
+
+    names = F.transform(F.flatten(F.transform(told, short)), lambda n: identifier(F.trim(n)))
+    return F.concat(spdx, F.array_compact(names))
+
+
+def _current_identifier(name: Column) -> Column:
+    """An SPDX identifier in its usual letters; the GNU licences' old forms say whether later versions count."""
+    usual = {license.lower(): license for license in [*(n for n, _ in RULES), *(n for _, n in NAMES if "$" not in n)]}
+    old = r"(?i)^([AL]?GPL-\d\.\d)"
+    new = F.when(name.rlike(old + r"\+$"), F.concat(F.upper(F.regexp_extract(name, old, 1)), F.lit("-or-later")))
+    new = new.when(name.rlike(old + "$"), F.concat(F.upper(name), F.lit("-only")))
+    table = F.create_map(*[F.lit(x) for pair in usual.items() for x in pair])
+    return F.coalesce(new, F.try_element_at(table, F.lower(name)), name)
 
 
 def normal(sentence: str) -> str:
     return re.sub(r"[^a-z0-9]+", " ", sentence.lower()).strip()
 
 
-def sentence_ids(text: str | Column, ends: str, known: Mapping[str, str]) -> Column:
-    """Identifiers of the known sentences in a text, in their order."""
-    plain = F.regexp_replace(F.regexp_replace(F.lower(text), ends, "\u0001"), r"[^a-z0-9\x01]+", " ")
+def plain_text(text: str | Column, ends: str) -> Column:
+    """A text in lower case, only letters, digits and single spaces, with \\x01 where sentences end."""
+    return F.regexp_replace(F.regexp_replace(F.lower(text), ends, "\u0001"), r"[^a-z0-9\x01]+", " ")
+
+
+def sentence_ids(plain: str | Column, known: Mapping[str, str]) -> Column:
+    """Identifiers of the known sentences in a normalised text, in their order."""
     table = F.create_map(*[F.lit(x) for pair in known.items() for x in pair])
     found = F.transform(F.split(plain, "\u0001"), lambda s: F.try_element_at(table, F.trim(s)))
     return F.filter(found, lambda i: i.isNotNull())
@@ -217,7 +307,8 @@ def find_licenses(
     Sentences count whether they are wrapped over lines or stand on a line
     without a full stop: the text is cut once at sentence ends and blank lines,
     and once at line ends too. ``license`` lists the licences of all rules that
-    hold, in the order of the rules, null if none does. Sentences that make up
+    hold and those that the text names, in the order of the rules, then those
+    without a rule; it is null if there are none. Sentences that make up
     one licence do not also count for another that needs only some of them.
     Null and empty texts have no sentences.
     """
@@ -227,10 +318,14 @@ def find_licenses(
         raise ValueError(f"these sentences have none of the words that texts are searched for: {unmarked}")
     marked = F.lower("text").rlike("|".join(MARKERS))
     none = F.array().cast("array<string>")
-    text = F.regexp_replace("text", SPDX_JOINT, ";\n")
-    whole = F.when(marked, sentence_ids(text, rf"{SENTENCE_END}|\n\s*\n", known)).otherwise(none)
-    lines = F.when(marked, sentence_ids(text, rf"{SENTENCE_END}|[\r\n]+", known)).otherwise(none)
-    docs = docs.withColumn("_whole", F.coalesce(whole, none)).withColumn("_lines", F.coalesce(lines, none))
+    cuts = {"_whole": rf"{SENTENCE_END}|\n\s*\n", "_lines": rf"{SENTENCE_END}|[\r\n]+"}
+    told = F.array(*[F.when(marked, plain_text("text", ends)) for ends in cuts.values()])
+    # A lambda variable holds each normalised text, so that it is made once.
+    read = F.transform(told, lambda p: F.struct(sentence_ids(p, known).alias("ids"), named_licenses(F.col("text"), p).alias("names")))
+    docs = docs.withColumn("_read", read)
+    for i, column in enumerate(cuts):
+        docs = docs.withColumn(column, F.coalesce(F.col("_read")[i]["ids"], none))
+    docs = docs.withColumn("_named", F.coalesce(F.concat(F.col("_read")[0]["names"], F.col("_read")[1]["names"]), none)).drop("_read")
     names = []
     for license, ids in rules:
         larger = [other for _, other in rules if set(ids) < set(other)]
@@ -246,9 +341,12 @@ def find_licenses(
                 covered = covered | (found.rlike(_pattern(other)) & ~here)
         names.append(F.when(holds & ~covered, F.lit(license)))
     some = (F.size("_whole") > 0) | (F.size("_lines") > 0)  # few texts need the rules at all
-    named = F.when(some, F.nullif(F.array_distinct(F.array_compact(F.array(*names))), none))
+    ruled = F.when(some, F.array_compact(F.array(*names))).otherwise(none)
+    held = F.concat(ruled, "_named")
+    order = F.array(*[F.lit(name) for name in dict.fromkeys(name for name, _ in rules)])
+    named = F.nullif(F.concat(F.array_intersect(order, held), F.array_except(held, order)), none)
     most = F.when(F.size("_whole") > F.size("_lines"), F.col("_whole")).otherwise(F.col("_lines"))
-    return docs.withColumn("license", named).withColumn("license_sentences", most).drop("_whole", "_lines")
+    return docs.withColumn("license", named).withColumn("license_sentences", most).drop("_whole", "_lines", "_named")
 
 
 def _pattern(ids: Sequence[str]) -> str:

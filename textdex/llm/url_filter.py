@@ -1,13 +1,18 @@
 """URL filter: host rules first, then a weighted vocabulary.
 
 One Aho-Corasick automaton finds all terms of the vocabulary in a single pass
-over a URL. A term counts only as a whole word, with no letter or digit next
-to it. One strict term blocks the URL, as do several different soft ones.
+over a URL, whose percent-encoded characters are decoded first. A term counts
+only as a whole word, with no letter or digit next to it; scripts written
+without spaces, like Chinese, have no such bounds. One strict term blocks the
+URL, as do several different soft ones. Topic terms are strict in the host,
+where they say what a site is about, and soft behind it.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable, Iterator, Mapping
+from urllib.parse import unquote
 
 import ahocorasick
 import pandas as pd
@@ -20,16 +25,20 @@ from textdex.llm.tables import read_table
 
 #: Terms of sites that are never wanted: adult content, gambling, pirated software, drugs sold by spam.
 STRICT_TERMS = (
-    "adult anal bangbros bdsm bigtits blowjob blowjobs bondage bukkake camgirl camgirls camsex chaturbate creampie"
-    " cuckold cumshot cumshots deepthroat dildo dildos erotic erotica erotik erotika erotique erotico erotismo"
-    " gangbang gloryhole handjob hardcore hentai hookers livesex milf milfs nsfw nudes"
-    " onlyfans orgy playboy porn porno pornhub pornos pornstar pornstars pornografia redtube rule34 sexcam sexcams"
-    " sexchat sexo sexshop sextape sextoys sexvideo sexvideos shemale softcore striptease threesome upskirt"
-    " voyeur webcamsex xhamster xnxx xvideos xxx youporn порно эротика 色情 アダルト 야동"
-    " baccarat blackjack bookmaker bookmakers casino casinos gambling jackpot jackpots kasino kazino onlinecasino"
+    "anal bangbros bdsm bigtits blowjob blowjobs bukkake camgirl camgirls camsex chaturbate creampie"
+    " cuckold cumshot cumshots deepthroat dildo dildos erotica erotik erotika erotique erotico erotismo"
+    " gangbang gloryhole handjob hentai livesex milf milfs nsfw"
+    " onlyfans porn porno pornhub pornos pornstar pornstars pornografia redtube rule34 sexcam sexcams"
+    " sexchat sexo sexshop sextape sextoys sexvideo sexvideos shemale softcore striptease upskirt"
+    " webcamsex xhamster xnxx xvideos xxx youporn порно эротика 色情 アダルト 야동"
+    " baccarat blackjack bookmaker bookmakers casino casinos kasino kazino onlinecasino"
     " sportsbook sportsbetting togel казино 赌场 博彩 カジノ 카지노"
     " crackz keygen keygens nulled serialz warez"
-    " cialis kamagra levitra viagra"
+    " cialis kamagra levitra"
+).split()
+#: Terms of the same topics that ordinary pages use too.
+TOPIC_TERMS = (
+    "adult bondage erotic gambling hardcore hookers jackpot jackpots nudes orgy playboy threesome viagra voyeur"
 ).split()
 #: Terms that are suspicious together.
 SOFT_TERMS = (
@@ -40,15 +49,18 @@ SOFT_TERMS = (
     " sex sexe sexy stripper tits webcam"
     " bet bets betting bingo gamble gambler lotto lottery poker roulette slot slots wager win winner winners"
     " apuestas paris-sportifs scommesse sportwetten tragamonedas wetten"
-    " bargain bonus cheap cheapest coupon coupons deal deals discount discounts free freebie giveaway gratis kostenlos"
-    " gratuit promo promos prize prizes replica replicas"
+    " bonus cheap cheapest free freebie giveaway gratis kostenlos"
+    " gratuit prize prizes replica replicas"
     " loan loans millionaire payday"
     " painkillers pharmacy pill pills potency steroids weightloss"
-    " crack cracks hack hacks pirate pirated serial torrent torrents"
+    " crack cracks hack hacks pirate pirated torrent torrents"
 ).split()
 #: Different soft terms that block a URL.
 SOFT_LIMIT = 2
 
+#: Characters of scripts without spaces between words: Thai, Lao, Burmese, Khmer, kana and Chinese.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff]")
+
 #: (host, path, verdict): example rules of a site list.
 HOST_RULES = (
     ("com", "/", "allow"),
@@ -59,26 +71,33 @@ HOST_RULES = (
 )
 
 
-def vocabulary(strict: Iterable[str], soft: Iterable[str]) -> ahocorasick.Automaton:
+def vocabulary(strict: Iterable[str], soft: Iterable[str], topic: Iterable[str] = ()) -> ahocorasick.Automaton:
     terms = ahocorasick.Automaton()
-    for term in soft:
-        terms.add_word(term.lower(), (term.lower(), False))
-    for term in strict:
-        terms.add_word(term.lower(), (term.lower(), True))
+    for kind, group in (("soft", soft), ("topic", topic), ("strict", strict)):
+        for term in group:
+            terms.add_word(term.lower(), (term.lower(), kind))
     terms.make_automaton()
     return terms
 
 
-def count_terms(terms: ahocorasick.Automaton, url: str) -> tuple[set[str], set[str]]:
-    """The different strict and soft terms in a URL."""
+def _joined(a: str, b: str) -> bool:
+    """Whether two neighbouring characters belong to one word."""
+    return a.isalnum() and b.isalnum() and not UNSPACED.match(a) and not UNSPACED.match(b)
+
+
+def count_terms(terms: ahocorasick.Automaton, url: str, host: str = "") -> tuple[set[str], set[str]]:
+    """The different strict and soft terms in a URL; ``host`` is its host."""
     strict, soft = set(), set()
     if not len(terms):
         return strict, soft
-    url = url.lower()
-    for last, (term, is_strict) in terms.iter(url):
+    start = url.find("://") + 3 if host else 0
+    site = unquote(url[: start + len(host)]).lower() if host else ""
+    url = site + unquote(url[start + len(host) :]).lower()
+    for last, (term, kind) in terms.iter(url):
         first = last - len(term) + 1
-        if not (first and url[first - 1].isalnum()) and not url[last + 1 : last + 2].isalnum():
-            (strict if is_strict else soft).add(term)
+        if first and _joined(url[first - 1], url[first]) or last + 1 < len(url) and _joined(url[last], url[last + 1]):
+            continue
+        (strict if kind == "strict" or kind == "topic" and last < len(site) else soft).add(term)
     return strict, soft
 
 
@@ -101,6 +120,7 @@ def filter_urls(
     strict: Iterable[str] = STRICT_TERMS,
     soft: Iterable[str] = SOFT_TERMS,
     soft_limit: int = SOFT_LIMIT,
+    topic: Iterable[str] = TOPIC_TERMS,
 ) -> DataFrame:
     """Judge the column ``url`` of each row: adds ``host``, ``path``, ``rule``,
     ``verdict`` (``allow`` or ``block``), ``strict_terms`` and ``soft_terms``;
@@ -116,7 +136,7 @@ def filter_urls(
     by_host: dict[str, list[tuple[str, str]]] = {}
     for host, path, verdict in rules:
         by_host.setdefault(host, []).append((path, verdict))
-    strict, soft = list(strict), list(soft)
+    strict, soft, topic = list(strict), list(soft), list(topic)
 
     after = F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", 1)
     path = F.regexp_extract("url", r"(?s)^.*?://([^/?#]*)([^?#]*)", 2)
@@ -128,12 +148,12 @@ def filter_urls(
     url_at = pages.columns.index("url")
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        terms = vocabulary(strict, soft)
+        terms = vocabulary(strict, soft, topic)
         for batch in batches:
             found = []
             for url, host, path in zip(*(batch.column(i).to_pylist() for i in (url_at, -2, -1))):
                 rule = find_rule(by_host, host, path)
-                hard, mild = count_terms(terms, url or "")
+                hard, mild = count_terms(terms, url or "", host)
                 verdict = rule[1] if rule else "block" if hard or len(mild) >= soft_limit else "allow"
                 found.append((rule and rule[0], verdict, sorted(hard), sorted(mild)))
             new = pd.DataFrame(found, columns=["rule", "verdict", "strict", "soft"])
