@@ -2,17 +2,18 @@
 term statistics, corpus statistics and BM25 weights.
 
 All of them are ordinary DataFrames. Every token of a document lives in the
-input row of that document, so its postings are built within the row and
-nothing crosses the network.
+input row of that document, so postings are built where the rows are read, from
+whole columns at once, and nothing crosses the network.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from textdex.functions.inverted import postings_of
 from textdex.functions.tokens import tokens
 from textdex.schemas import FIELDS
 
@@ -45,32 +46,6 @@ def tokenize_corpus(documents: DataFrame, fields: Iterable[str] = FIELDS) -> Dat
     )
 
 
-def let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once, however often it is named."""
-    return F.element_at(F.transform(F.array(value), use), 1)
-
-
-def term_positions(toks: Column) -> Column:
-    """The different tokens of an array, sorted, each with its ascending
-    positions (from 0): an array of (term, positions) structs."""
-    placed = F.sort_array(F.transform(toks, lambda t, i: F.struct(t.alias("term"), i.alias("pos"))))
-
-    def runs(terms: Column, places: Column) -> Column:
-        starts = F.transform(terms, lambda t, i: F.when(~t.eqNullSafe(F.get(terms, i - 1)), i))
-        return let(
-            F.filter(starts, lambda i: i.isNotNull()),
-            lambda firsts: F.transform(
-                firsts,
-                lambda i, k: F.struct(
-                    F.get(terms, i).alias("term"),
-                    F.slice(places, i + 1, F.coalesce(F.get(firsts, k + 1), F.size(places)) - i).alias("positions"),
-                ),
-            ),
-        )
-
-    return let(placed, lambda p: let(p["term"], lambda terms: let(p["pos"], lambda places: runs(terms, places))))
-
-
 def field_lengths(documents: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
     """Token count of each document field (0 for an empty one)."""
     parts = [
@@ -84,8 +59,11 @@ def field_lengths(documents: DataFrame, fields: Iterable[str] = FIELDS) -> DataF
 
 def postings(documents: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
     """Positional inverted index: field, term, doc_id, tf, positions, dl."""
-    held = tokenized_fields(documents, fields).select("doc_id", "field", "dl", F.inline(term_positions(F.col("tokens"))))
-    return held.select("field", "term", "doc_id", F.size("positions").cast("bigint").alias("tf"), "positions", "dl")
+    fields = list(fields)
+    texts = documents.select("doc_id", *[F.coalesce(f, F.lit("")).alias(f) for f in fields])
+    doc_id = texts.schema["doc_id"].dataType.simpleString()
+    schema = f"field string, term string, doc_id {doc_id}, tf bigint, positions array<int>, dl bigint"
+    return texts.mapInArrow(postings_of(fields), schema)
 
 
 def term_stats(postings_df: DataFrame) -> DataFrame:
