@@ -174,3 +174,11 @@ def test_stream_delete_equals_batch_delete(spark, tables):
     expected = CO.remove_documents(once, D.delete_pairs(once.index(), reqs), fresh()).documents()
     assert rows(coll.documents()) == rows(expected)
     same_index(coll, coll.documents())
+
+
+def test_saved_tables_are_compressed_with_zstd(spark, tmp_path):
+    coll = CO.Collection.create(spark, str(tmp_path / "small"))
+    CO.append(coll, spark.createDataFrame([("a title", "a body")], "title string, body string"))
+    for table in ("documents", "postings", "term_stats"):
+        files = [f.name for f in (tmp_path / "small" / table).glob("*=*/**/*.parquet")]
+        assert files and all(f.endswith(".zstd.parquet") for f in files)

@@ -93,7 +93,7 @@ class Collection:
     def _write(self, rows: DataFrame, table: str, mode: str = "append") -> None:
         """Add partitions to a table; ``overwrite`` replaces those that ``rows`` has."""
         writer = rows.to(self._read(table).schema).write.mode(mode).partitionBy(*TABLES[table][1])
-        writer.option("partitionOverwriteMode", "dynamic").parquet(self.path(table))
+        writer.option("partitionOverwriteMode", "dynamic").option("compression", "zstd").parquet(self.path(table))
 
     # -- lifecycle --------------------------------------------------------
     @classmethod
