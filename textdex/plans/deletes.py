@@ -12,10 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from textdex.functions.occurrences import last_removals
 from textdex.functions.timefmt import format_create_at, instant_second
 from textdex.functions.tokens import literals, tokens
 from textdex.index import Index
 
+#: Characters of titles of one second, and phrases, that meet at a time.
+BLOCK_CHARS = 4_000_000
+BLOCK_PHRASES = 500_000
+
 
 def validate_delete_requests(requests: DataFrame) -> DataFrame:
     """request_id, valid, second (the UTC second ts selects, when valid)."""
@@ -75,6 +80,40 @@ def delete_pairs(index: Index, requests: DataFrame) -> DataFrame:
     return reqs.join(found, ["title", "second"]).select("request_id", "doc_id")
 
 
+def deleted_documents(index: Index, requests: DataFrame) -> DataFrame:
+    """The documents that any valid request removes: doc_id, and ``asked``, the
+    latest ``asked_at`` of their requests in microseconds (0 without that column).
+
+    A bulk load puts all its documents into one second, and as many requests may
+    name it. So they are not paired: the different phrases of a second are searched
+    together in blocks of its titles, and a document leaves its block once."""
+    asked = F.unix_micros("asked_at") if "asked_at" in requests.columns else F.lit(0)
+    phrases = (
+        requests.select("title", instant_second(F.col("ts")).alias("second"), F.coalesce(asked, F.lit(0)).alias("asked"))
+        .where("second IS NOT NULL")
+        .select("second", F.explode(literals(F.col("title"))).alias("phrase"), "asked")
+        .groupBy("second", "phrase")
+        .agg(F.max("asked").alias("asked"))
+    )
+    titles = index.documents.select("doc_id", F.date_trunc("second", F.col("create_at")).alias("second"), "title").where("title != ''")
+    parts = phrases.groupBy("second").agg((1 + F.count(F.lit(1)) / BLOCK_PHRASES).cast("int").alias("parts"))
+    blocks = titles.groupBy("second").agg((1 + F.sum(F.length("title")) / BLOCK_CHARS).cast("int").alias("blocks"))
+    sizes = parts.join(blocks, "second")
+
+    def each(n: str):
+        return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+
+    def nth(key: str, n: str):
+        return F.pmod(F.xxhash64(key), F.col(n)).cast("int")
+
+    titles = titles.join(sizes, "second").select("second", nth("doc_id", "blocks").alias("block"), each("parts").alias("part"), "doc_id", "title")
+    phrases = phrases.join(sizes, "second").select("second", each("blocks").alias("block"), nth("phrase", "parts").alias("part"), "phrase", "asked")
+    titles, phrases = (t.groupBy("second", "block", "part") for t in (titles, phrases))
+    doc_id = index.documents.schema["doc_id"].dataType.simpleString()
+    found = titles.cogroup(phrases).applyInArrow(last_removals, f"doc_id {doc_id}, asked bigint")
+    return found.groupBy("doc_id").agg(F.max("asked").alias("asked"))
+
+
 def delete_preview(index: Index, requests: DataFrame) -> DataFrame:
     """request_id, doc_id, title, create_at (text) of every document each
     valid request would delete."""
@@ -86,5 +125,4 @@ def delete_preview(index: Index, requests: DataFrame) -> DataFrame:
 
 def remaining_documents(index: Index, requests: DataFrame) -> DataFrame:
     """The documents left after applying every valid request."""
-    doomed = delete_pairs(index, requests).select("doc_id").distinct()
-    return index.documents.join(doomed, "doc_id", "left_anti")
+    return index.documents.join(deleted_documents(index, requests), "doc_id", "left_anti")
