@@ -182,3 +182,14 @@ def test_saved_tables_are_compressed_with_zstd(spark, tmp_path):
     for table in ("documents", "postings", "term_stats"):
         files = [f.name for f in (tmp_path / "small" / table).glob("*=*/**/*.parquet")]
         assert files and all(f.endswith(".zstd.parquet") for f in files)
+
+
+def test_saved_postings_have_a_row_for_each_term_not_for_each_document(spark):
+    root = fresh()
+    coll = CO.Collection.create(spark, root)
+    texts = [("a b a", "问题"), ("b", ""), ("问 a", "问题 b")] * 20
+    stored = CO.append(coll, spark.createDataFrame(texts, "title string, body string").coalesce(1))
+    lists = spark.read.parquet(f"{root}/postings")
+    assert lists.count() < 20 < coll.postings().count()
+    assert rows(coll.postings()) == rows(I.postings(stored))
+    assert rows(lists.groupBy("field").sum("n_tokens")) == [("body", 120), ("title", 180)]

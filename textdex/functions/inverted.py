@@ -47,9 +47,8 @@ def slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
         first = last
 
 
-def invert(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
-    """The terms of texts in byte order, and for each term the texts that hold
-    it: term, text, ascending positions (from 0) and the text's token count."""
+def _by_term(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, np.ndarray, pa.Array, np.ndarray]:
+    """The different terms of texts in byte order, and :func:`invert` with their numbers."""
     starts = token_starts(data, bounds[:-1])
     tokens = pa.StringArray.from_buffers(
         len(starts), pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)
@@ -66,7 +65,14 @@ def invert(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray,
     places = (np.arange(len(starts)) - np.repeat(firsts[:-1], lengths)).astype(np.int32)[order]
     positions = pa.ListArray.from_arrays(np.append(heads, len(key)).astype(np.int32), places)
     term, text = np.divmod(key[heads], len(lengths))
-    return tokens.dictionary.take(by_term.take(pa.array(term))), text, positions, lengths[text]
+    return tokens.dictionary.take(by_term), term, text, positions, lengths[text]
+
+
+def invert(data: np.ndarray, bounds: np.ndarray) -> tuple[pa.Array, np.ndarray, pa.Array, np.ndarray]:
+    """The terms of texts in byte order, and for each term the texts that hold
+    it: term, text, ascending positions (from 0) and the text's token count."""
+    terms, term, *rest = _by_term(data, bounds)
+    return terms.take(pa.array(term)), *rest
 
 
 def postings_of(fields: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
@@ -84,3 +90,26 @@ def postings_of(fields: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], I
                     yield pa.RecordBatch.from_arrays(columns, names)
 
     return run
+
+
+def posting_lists_of(fields: Sequence[str]) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """Turns batches of documents (index_id, doc_id and the text ``fields``), sorted by
+    index_id, into lists: a row has the postings of one term in a slice of the documents."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = ["index_id", "field", "term", "n_tokens", "doc_ids", "dls", "positions"]
+        for batch in batches:
+            index = batch.column("index_id").dictionary_encode().indices.to_numpy()
+            cuts = [0, *(np.flatnonzero(index[1:] != index[:-1]) + 1).tolist(), len(index)]
+            for part in (batch.slice(a, b - a) for a, b in zip(cuts, cuts[1:]) if a < b):
+                for field in fields:
+                    for first, data, bounds in slices(part.column(field).cast(pa.string())):
+                        terms, term, text, positions, lengths = _by_term(data, bounds)
+                        heads = np.searchsorted(term, np.arange(len(terms) + 1)).astype(np.int32)
+                        ids = part.column("doc_id").take(pa.array(first + text))
+                        n_tokens = np.add.reduceat(positions.value_lengths().to_numpy().astype(np.int64), heads[:-1])
+                        lists = [pa.ListArray.from_arrays(heads, x) for x in (ids, pa.array(lengths.astype(np.int64)), positions)]
+                        ends = [pa.repeat(x, len(terms)) for x in (part.column("index_id")[0], field)]
+                        yield pa.RecordBatch.from_arrays([*ends, terms, pa.array(n_tokens), *lists], names)
+
+    return run

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from textdex.functions.inverted import postings_of
+from textdex.functions.inverted import posting_lists_of, postings_of
 from textdex.functions.tokens import tokens
 from textdex.schemas import FIELDS
 
@@ -66,6 +66,23 @@ def postings(documents: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
     return texts.mapInArrow(postings_of(fields), schema)
 
 
+def posting_lists(documents: DataFrame, fields: Iterable[str] = FIELDS) -> DataFrame:
+    """The postings of documents (index_id, doc_id and texts), which are sorted by
+    index_id, with a row for each term of some thousand documents: index_id, field,
+    term, its ``n_tokens`` there, and the lists doc_ids, dls and positions."""
+    fields = list(fields)
+    texts = documents.select("index_id", "doc_id", *[F.coalesce(f, F.lit("")).alias(f) for f in fields])
+    schema = "index_id string, field string, term string, n_tokens bigint, doc_ids array<bigint>, dls array<bigint>, positions array<array<int>>"
+    return texts.mapInArrow(posting_lists_of(fields), schema)
+
+
+def listed_postings(lists: DataFrame) -> DataFrame:
+    """The single postings of :func:`posting_lists`: index_id, field, term, doc_id, tf, positions, dl."""
+    each = F.inline(F.arrays_zip("doc_ids", "dls", "positions")).alias("doc_id", "dl", "positions")
+    tf = F.size("positions").cast("bigint").alias("tf")
+    return lists.select("index_id", "field", "term", each).select("index_id", "field", "term", "doc_id", tf, "positions", "dl")
+
+
 def term_stats(postings_df: DataFrame) -> DataFrame:
     """Document frequency of each term per field (partial aggregation makes
     hot terms cheap: each map task sends one count per term)."""

@@ -3,7 +3,7 @@
 Layout below the collection root::
 
     documents/write_id=<w>/part=<p>/     doc_id, title, body, create_at (+ origin_id, origin_pos)
-    postings/index_id=<i>/field=<f>/     term, doc_id, tf, positions, dl
+    postings/index_id=<i>/field=<f>/     term, n_tokens, doc_ids, dls, positions
     term_stats/index_id=<i>/             field, term, df
     corpus_stats/index_id=<i>/           field, n_docs, n_tokens
     requests/write_id=<w>/               request_id (pushed requests that were taken in)
@@ -24,6 +24,8 @@ Documents lie in partitions by ranges of ids, so that attaching texts to a few
 hits opens only the partitions of those hits. Postings are stored in segments:
 a file holds those of a range of documents, sorted by term, so that an index is
 written without moving postings between tasks and a term lookup skips row groups.
+A row lists the postings of a term in some thousand documents, as a row for each
+posting takes most of the time of a write.
 
 An :class:`Index` shows the collection as it was when it was opened; open it
 again after a write.
@@ -39,7 +41,7 @@ from pyspark.sql import functions as F
 from textdex import schemas
 from textdex.functions.timefmt import ingest_time, parse_instant
 from textdex.index import Index
-from textdex.operators.indexing import postings
+from textdex.operators.indexing import listed_postings, posting_lists
 from textdex.operators.matching import check_instant
 from textdex.operators.ranking import id_range
 from textdex.plans.deletes import delete_pairs
@@ -56,7 +58,8 @@ TABLES = {
         ["write_id", "part"],
     ),
     "postings": (
-        "term string, doc_id bigint, tf bigint, positions array<int>, dl bigint, index_id string, field string",
+        "term string, n_tokens bigint, doc_ids array<bigint>, dls array<bigint>, positions array<array<int>>, "
+        "index_id string, field string",
         ["index_id", "field"],
     ),
     "term_stats": ("field string, term string, df bigint, index_id string", ["index_id"]),
@@ -125,6 +128,7 @@ class Collection:
     def _live(self, table: str) -> DataFrame:
         """The rows of documents or postings whose document is not deleted."""
         rows, deleted, key = self._current(table), self._read("deletions"), TABLES[table][1][0]
+        rows = listed_postings(rows) if table == "postings" else rows
         if deleted.isEmpty():
             return rows
         gone = deleted.join(self._read("batches"), "write_id").select(key, "doc_id")
@@ -144,7 +148,7 @@ class Collection:
         if deleted.isEmpty():
             return written
         lost = self._read("batches").join(deleted, "write_id", "left_semi").select("write_id", "index_id")
-        postings = self._live("postings").join(lost, "index_id", "left_semi")
+        postings = self._live("postings").join(lost, "index_id", "left_semi").withColumns({"n_docs": F.lit(1), "n_tokens": F.col("tf")})
         counted = term_stats(postings) if table == "term_stats" else corpus_stats(self._live("documents").join(lost, "write_id"), postings)
         return written.join(lost, "index_id", "left_anti").unionByName(counted)
 
@@ -208,10 +212,9 @@ class Collection:
         cores = self.spark.sparkContext.defaultParallelism
         segments = 1 + chars // min(SEGMENT_CHARS, max(chars // cores, SEGMENT_CHARS // 100))
         texts = docs.select("index_id", "doc_id", "title", "body").repartitionByRange(segments, "index_id", "doc_id")
-        post = postings(texts.withColumn("doc_id", F.struct("index_id", "doc_id")))
-        post = post.select("doc_id.index_id", "field", "term", "doc_id.doc_id", "tf", "positions", "dl")
-        self._write(post.sortWithinPartitions("index_id", "field", "term", "doc_id"), "postings")
-        written = self._read("postings").where(new)
+        lists = posting_lists(texts.sortWithinPartitions("index_id", "doc_id"))
+        self._write(lists.sortWithinPartitions("index_id", "field", "term"), "postings")
+        written = self._read("postings").where(new).withColumn("n_docs", F.size("doc_ids"))
         self._write(term_stats(written), "term_stats")
         self.write_corpus_stats(docs, written)
 
@@ -230,8 +233,9 @@ class Collection:
 
 
 def term_stats(postings: DataFrame) -> DataFrame:
-    """Documents with each term, by part of the index."""
-    return postings.groupBy("index_id", "field", "term").agg(F.count(F.lit(1)).alias("df"))
+    """Documents with each term, by part of the index. Rows of ``postings``
+    tell their ``n_docs`` and ``n_tokens``."""
+    return postings.groupBy("index_id", "field", "term").agg(F.sum("n_docs").alias("df"))
 
 
 def corpus_stats(docs: DataFrame, postings: DataFrame) -> DataFrame:
@@ -239,7 +243,7 @@ def corpus_stats(docs: DataFrame, postings: DataFrame) -> DataFrame:
     field, by part of the index."""
     fields = F.explode(F.array(*[F.lit(f) for f in schemas.FIELDS])).alias("field")
     counted = docs.groupBy("index_id").agg(F.count(F.lit(1)).alias("n_docs")).select("index_id", fields, "n_docs")
-    summed = postings.groupBy("index_id", "field").agg(F.sum("tf").alias("n_tokens"))
+    summed = postings.groupBy("index_id", "field").agg(F.sum("n_tokens").alias("n_tokens"))
     return counted.join(summed, ["index_id", "field"], "left").withColumn("n_tokens", F.coalesce("n_tokens", F.lit(0)))
 
 
