@@ -193,3 +193,19 @@ def test_saved_postings_have_a_row_for_each_term_not_for_each_document(spark):
     assert lists.count() < 20 < coll.postings().count()
     assert rows(coll.postings()) == rows(I.postings(stored))
     assert rows(lists.groupBy("field").sum("n_tokens")) == [("body", 120), ("title", 180)]
+
+
+def test_streamed_hits_hold_a_long_text_once(spark, tmp_path):
+    coll = CO.Collection.create(spark, fresh())
+    # A made-up body that is longer than what fast compression looks back.
+    body = "word " + "".join(chr(0x4E00 + (i * i * 7919 + i // 251) % 20_000) for i in range(40_000))
+    CO.append(coll, spark.createDataFrame([("word", body)], "title string, body string"))
+    asked = [(i, None, ["word"] * (1 + i % 2), "OR", 5) for i in range(20)]
+    schema = "query_id long, asked_at timestamp, args array<string>, combiner string, limit long"
+    spark.createDataFrame(asked, schema).coalesce(1).write.parquet(str(tmp_path / "asked"))
+    stream = ST.read_stream(spark, str(tmp_path / "asked"), spark.createDataFrame([], schema).schema)
+    out = tmp_path / "hits"
+    ST.search_stream(coll, stream, str(out), fresh(), True).awaitTermination()
+    assert ST.read_search_output(spark, str(out)).where(F.col("body") == body).count() == 20
+    files = list(out.glob("epoch=*/*.parquet"))
+    assert files and all(f.name.endswith(".zstd.parquet") for f in files)
