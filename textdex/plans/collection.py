@@ -44,7 +44,7 @@ from textdex.index import Index
 from textdex.operators.indexing import listed_postings, posting_lists
 from textdex.operators.matching import check_instant
 from textdex.operators.ranking import id_range
-from textdex.plans.deletes import delete_pairs
+from textdex.plans.deletes import deleted_documents
 from textdex.session import ensure_checkpointing
 from textdex.sources.documents import normalize_documents, stamp_create_at
 from textdex.sources.jsonl import read_jsonl, read_line_files
@@ -317,15 +317,9 @@ def restore(
     docs = docs.unionByName(
         stamp_create_at(pushed, F.date_trunc("millisecond", "since")).select("doc_id", "title", "body", "create_at", "since")
     ).checkpoint()
-    # Of equal deletions the latest removes all that the earlier ones do.
-    asked = deletes.where(F.col("asked_at") <= until).groupBy("title", "ts")
-    asked = asked.agg(F.max("asked_at").alias("asked_at"), F.min("request_id").alias("request_id"))
-    removed = (
-        delete_pairs(Index.from_documents(docs), asked)
-        .join(asked.select("request_id", "asked_at"), "request_id")
-        .join(docs.select("doc_id", "since"), "doc_id")
-        .where("since <= asked_at")
-    )
+    # The latest deletion of a document removes all that the earlier ones do.
+    removed = deleted_documents(Index.from_documents(docs), deletes.where(F.col("asked_at") <= until))
+    removed = removed.join(docs.select("doc_id", "since"), "doc_id").where(F.unix_micros("since") <= F.col("asked"))
     coll = Collection.create(spark, root)
     import_documents(coll, docs.join(removed, "doc_id", "left_anti"), "restore")
     return coll
